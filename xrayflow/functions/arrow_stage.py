@@ -37,35 +37,54 @@ def _column(values: list, field: pa.Field) -> pa.Array:
     return pa.array(values, type=kind)
 
 
-def map_rows(df: DataFrame, kernel: Callable[[dict], Iterable[dict]], schema: str | StructType) -> DataFrame:
-    """Apply ``kernel`` to every row of ``df`` inside Spark tasks.
+def map_partitions(df: DataFrame, fn: Callable[[Iterator[dict]], Iterable[dict]],
+                   schema: str | StructType) -> DataFrame:
+    """Apply ``fn`` to the rows of each partition inside Spark tasks.
 
-    ``kernel`` takes a row as a dict of Python values and yields zero or more output rows as
-    dicts keyed by the names of ``schema``. List-typed outputs may be NumPy arrays.
+    ``fn`` takes an iterator of input rows (dicts of Python values) and yields output rows
+    as dicts keyed by the names of ``schema``; list-typed outputs may be NumPy arrays. It
+    may keep state across the rows of its partition, for example a partial aggregate.
     """
     out_schema = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
     arrow_schema = to_arrow_schema(out_schema)
     names = out_schema.fieldNames()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buffer = {n: [] for n in names}
-        count = 0
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             columns = batch.to_pydict()
             keys = list(columns)
             for i in range(batch.num_rows):
-                row = {k: columns[k][i] for k in keys}
-                for out in kernel(row):
-                    for n in names:
-                        buffer[n].append(out.get(n))
-                    count += 1
-                    if count >= OUTPUT_BATCH_ROWS:
-                        yield pa.RecordBatch.from_arrays(
-                            [_column(buffer[n], arrow_schema.field(n)) for n in names], schema=arrow_schema)
-                        buffer = {n: [] for n in names}
-                        count = 0
+                yield {k: columns[k][i] for k in keys}
+
+    def emit(buffer):
+        return pa.RecordBatch.from_arrays([_column(buffer[n], arrow_schema.field(n)) for n in names],
+                                          schema=arrow_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buffer = {n: [] for n in names}
+        count = 0
+        for out in fn(rows_of(batches)):
+            for n in names:
+                buffer[n].append(out.get(n))
+            count += 1
+            if count >= OUTPUT_BATCH_ROWS:
+                yield emit(buffer)
+                buffer = {n: [] for n in names}
+                count = 0
         if count:
-            yield pa.RecordBatch.from_arrays(
-                [_column(buffer[n], arrow_schema.field(n)) for n in names], schema=arrow_schema)
+            yield emit(buffer)
 
     return df.mapInArrow(run, out_schema)
+
+
+def map_rows(df: DataFrame, kernel: Callable[[dict], Iterable[dict]], schema: str | StructType) -> DataFrame:
+    """Apply ``kernel`` to every row of ``df`` inside Spark tasks.
+
+    ``kernel`` takes a row as a dict of Python values and yields zero or more output rows
+    as dicts keyed by the names of ``schema``.
+    """
+    def fn(rows):
+        for row in rows:
+            yield from kernel(row)
+
+    return map_partitions(df, fn, schema)
