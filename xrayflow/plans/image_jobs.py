@@ -276,3 +276,22 @@ def scan_records(spark: SparkSession, tables: str, phase: str = "train", output:
     records = read_records(spark, f"{out}/records/{name}_{phase}*.tfrecord",
                            "`image/encoded` binary, `image/class/id` long")
     return records.select(F.col("`image/encoded`").alias("encoded"), F.col("`image/class/id`").alias("class_id"))
+
+
+def score_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run: scores, scored images, and scored images whose file is missing or broken.
+
+    Scores are reduced to distinct ``(run, image)`` pairs before the join, so an image
+    scored very often meets the file table once per run; the file side decodes each file
+    once to test it.
+    """
+    scores = read_table(spark, tables, "class_logits").select("score_id", "run_id", "image_path")
+    per_run = scores.groupBy("run_id").agg(F.count_distinct("score_id").alias("n_scores"))
+    pairs = scores.select("run_id", "image_path").distinct()
+    probed = I.probe(_images(spark, tables)).select(F.col("path").alias("image_path"), "decoded")
+    status = (pairs.join(probed, "image_path", "left")
+              .groupBy("run_id")
+              .agg(F.count(F.lit(1)).alias("n_images"),
+                   F.count_if(F.col("decoded").isNull()).alias("n_missing"),
+                   F.count_if(~F.col("decoded")).alias("n_broken")))
+    return per_run.join(status, "run_id").select("run_id", "n_scores", "n_images", "n_missing", "n_broken")
