@@ -3,7 +3,8 @@
 Reading: ``spark.read.format("tfrecord").schema(schema).load(pattern)``. Each file is one
 input partition; every schema field names a feature, read as a scalar (exactly one value)
 or as an array. A truncated frame, a bad checksum or a missing feature fails the task.
-The optional column ``_file`` carries the source file name.
+The optional column ``_file`` carries the source file name. A nullable scalar field
+with no values reads as null, which is how a null is written.
 
 Writing: ``df.write.format("tfrecord").option("path", folder).save()``. The column
 ``_file`` names each row's target file below the folder; all other columns become
@@ -83,7 +84,7 @@ def _kind(data_type) -> str:
     raise TypeError(f"unsupported record field type {data_type}")
 
 
-def _convert(values: list, data_type):
+def _convert(values: list, data_type, nullable: bool = False):
     element = data_type.elementType if isinstance(data_type, ArrayType) else data_type
     if isinstance(element, StringType):
         values = [v.decode("utf-8") for v in values]
@@ -95,6 +96,8 @@ def _convert(values: list, data_type):
         values = [bytes(v) for v in values]
     if isinstance(data_type, ArrayType):
         return values
+    if not values and nullable:
+        return None
     if len(values) != 1:
         raise RecordError(f"expected one value, found {len(values)}")
     return values[0]
@@ -127,7 +130,7 @@ class RecordReader(DataSourceReader):
                     continue
                 if f.name not in example:
                     raise RecordError(f"{partition.path}: missing feature {f.name}")
-                row.append(_convert(example[f.name][1], f.dataType))
+                row.append(_convert(example[f.name][1], f.dataType, f.nullable))
             yield tuple(row)
 
 
@@ -169,8 +172,9 @@ class RecordWriter(DataSourceWriter):
                 for name, kind in kinds.items():
                     v = values[name]
                     if v is None:
-                        raise RecordError(f"feature {name} is null")
-                    features[name] = (kind, list(v) if is_array[name] else [v])
+                        features[name] = (kind, [])
+                    else:
+                        features[name] = (kind, list(v) if is_array[name] else [v])
                 stream.write(frame(encode_example(features)))
         finally:
             if stream is not None:
