@@ -72,6 +72,6 @@ def repeat_epochs(df: DataFrame, key: str, seed, epochs: int, buckets: int = DEF
     return seeded_positions(repeated, key, seed, by=["epoch"], buckets=buckets, salt=[F.col("epoch")])
 
 
-def coin(seed, key: str, purpose: str, p: float = 0.5) -> Column:
-    """A reproducible Bernoulli(p) draw per key."""
+def coin(seed, key, purpose: str, p: float = 0.5) -> Column:
+    """A reproducible Bernoulli(p) draw per key (a column name or a Column)."""
     return seeded_hash(seed, F.lit(purpose), key) < F.lit(int(p * (1 << 60)))

@@ -3,7 +3,8 @@
 Reading: ``spark.read.format("tfrecord").schema(schema).load(pattern)``. Each file is one
 input partition; every schema field names a feature, read as a scalar (exactly one value)
 or as an array. A truncated frame, a bad checksum or a missing feature fails the task.
-The optional column ``_file`` carries the source file name. A nullable scalar field
+The optional columns ``_file`` and ``_index`` (long) carry the source file name and the
+record's position in it. A nullable scalar field
 with no values reads as null, which is how a null is written.
 
 Writing: ``df.write.format("tfrecord").option("path", folder).save()``. The column
@@ -30,6 +31,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, DoubleType, FloatType, Int
 from xrayflow.sources.records import RecordError, decode_example, encode_example, frame, read_frames
 
 FILE_COLUMN = "_file"
+INDEX_COLUMN = "_index"
 TEMP_FOLDER = "_temporary"
 
 
@@ -121,13 +123,16 @@ class RecordReader(DataSourceReader):
         with filesys.open_input_stream(partition.path) as stream:
             data = stream.read()
         fields = self.schema.fields
-        for payload in read_frames(data):
+        for index, payload in enumerate(read_frames(data)):
             example = decode_example(payload)
             row = []
             for f in fields:
                 if f.name == FILE_COLUMN:
                     row.append(posixpath.basename(partition.path))
                     continue
+                if f.name == INDEX_COLUMN:
+                    row.append(index)
+                    continue
                 if f.name not in example:
                     raise RecordError(f"{partition.path}: missing feature {f.name}")
                 row.append(_convert(example[f.name][1], f.dataType, f.nullable))
