@@ -67,7 +67,7 @@ def flip_left_right(img: np.ndarray) -> np.ndarray:
 
 def normalize_channels(img01: np.ndarray) -> np.ndarray:
     """``(v - mean[c]) / std[c]`` with the fixed dataset statistics, for 3-channel input."""
-    if img01.shape[2] != len(CHANNEL_MEANS_255):
+    if img01.shape[-1] != len(CHANNEL_MEANS_255):
         raise ValueError("normalisation needs 3 channels")
     means = np.asarray(CHANNEL_MEANS_255) / 255.0
     stds = np.asarray(CHANNEL_STDS_255) / 255.0
