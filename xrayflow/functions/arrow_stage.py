@@ -45,6 +45,8 @@ def map_partitions(df: DataFrame, fn: Callable[[Iterator[dict]], Iterable[dict]]
     as dicts keyed by the names of ``schema``; list-typed outputs may be NumPy arrays. It
     may keep state across the rows of its partition, for example a partial aggregate.
     """
+    from xrayflow.session import ship_package
+    ship_package(df.sparkSession)
     out_schema = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
     arrow_schema = to_arrow_schema(out_schema)
     names = out_schema.fieldNames()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from xrayflow.functions import html_text
+from xrayflow.session import ship_package
 from xrayflow.tables import read_table
 
 
@@ -24,6 +25,7 @@ def visible_text(html):
 
 def clean_html(spark: SparkSession, tables: str) -> DataFrame:
     """Visible text of each stored page: no scripts, styles, comments or tags, references decoded."""
+    ship_package(spark)
     pages = read_table(spark, tables, "pages").select("page_id", "html")
     return pages.select("page_id", visible_text(F.col("html")).alias("text"))
 
@@ -58,6 +60,7 @@ def extract_sections(pages: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     Rules are configuration (a short list), sent with the function; each page is parsed
     once, and only the rules whose site and title fit it are kept.
     """
+    ship_package(pages.sparkSession)
     rules = tuple(rules)
     selectors = [(r.tag, r.attribute, r.value) for r in rules]
 

@@ -20,6 +20,7 @@ from xrayflow.operators import labels as L
 from xrayflow.operators import ordering as O
 from xrayflow.plans.bone_tree import composite_labels
 from xrayflow.plans.common import output_folder
+from xrayflow.session import ship_package
 from xrayflow.sources.record_source import read_records
 from xrayflow.tables import read_table
 
@@ -74,6 +75,7 @@ def score_images(images: DataFrame, make_predict_fn: Callable, names: list[tuple
     logits ``(n, classes)``; Spark calls it once per Python worker and feeds it Arrow
     batches of ``batch_size`` preprocessed images.
     """
+    ship_package(images.sparkSession)
     predict = predict_batch_udf(make_predict_fn, return_type=ArrayType(FloatType()), batch_size=batch_size,
                                 input_tensor_shapes=[[size * size * 3]])
     scored = preprocess_column(images, size).select("path", predict(F.col("data")).alias("logits"))

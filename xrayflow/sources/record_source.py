@@ -226,6 +226,8 @@ class RecordDataSource(DataSource):
 
 
 def register(spark) -> None:
+    from xrayflow.session import ship_package
+    ship_package(spark)
     spark.dataSource.register(RecordDataSource)
 
 
