@@ -35,26 +35,35 @@ def argmax(z: Column) -> Column:
     return (F.array_position(z, F.array_max(z)) - 1).cast("bigint")
 
 
-def log_sum_exp(z: Column) -> Column:
-    """``log(sum(exp(z)))`` computed stably by subtracting the maximum first (double)."""
+def _exp_shifted(z: Column) -> tuple[Column, Column, Column]:
+    """``(m, e, total)``: the maximum, ``exp(z - m)`` per element and its sum.
+
+    Row-level values enter element-wise work through ``zip_with`` with a repeated array,
+    never as outer references inside a lambda, which would be evaluated once per element.
+    """
     zd = z.cast("array<double>")
     m = F.array_max(zd)
-    return m + F.log(F.aggregate(zd, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
+    e = F.zip_with(zd, F.array_repeat(m, F.size(zd)), lambda x, top: F.exp(x - top))
+    total = F.aggregate(e, F.lit(0.0), lambda acc, x: acc + x)
+    return m, e, total
+
+
+def log_sum_exp(z: Column) -> Column:
+    """``log(sum(exp(z)))`` computed stably by subtracting the maximum first (double)."""
+    m, _, total = _exp_shifted(z)
+    return m + F.log(total)
 
 
 def softmax(z: Column) -> Column:
     """Softmax probabilities as ``array<double>``, finite for logits of any magnitude."""
-    zd = z.cast("array<double>")
-    m = F.array_max(zd)
-    total = F.aggregate(zd, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))
-    return F.transform(zd, lambda x: F.exp(x - m) / total)
+    _, e, total = _exp_shifted(z)
+    return F.zip_with(e, F.array_repeat(total, F.size(e)), lambda x, s: x / s)
 
 
 def max_softmax(z: Column) -> Column:
     """The largest softmax probability: ``1 / sum(exp(z - max z))``."""
-    zd = z.cast("array<double>")
-    m = F.array_max(zd)
-    return F.lit(1.0) / F.aggregate(zd, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))
+    _, _, total = _exp_shifted(z)
+    return F.lit(1.0) / total
 
 
 def softmax_cross_entropy(z: Column, label: Column) -> Column:

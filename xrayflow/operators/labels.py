@@ -72,4 +72,6 @@ def labels_known(pieces: Column, names: list[str]) -> Column:
 def multi_hot(pieces: Column, names: list[str]) -> Column:
     """``len(names)`` floats in name order: 1.0 where the name occurs (repeats once)."""
     vocab = F.array(*[F.lit(n) for n in names])
-    return F.transform(vocab, lambda n: F.when(F.array_contains(pieces, n), F.lit(1.0)).otherwise(F.lit(0.0)).cast("float"))
+    # The row's pieces enter through zip_with so that they are computed once per row.
+    return F.zip_with(vocab, F.array_repeat(pieces, len(names)),
+                      lambda n, p: F.when(F.array_contains(p, n), F.lit(1.0)).otherwise(F.lit(0.0)).cast("float"))

@@ -18,8 +18,13 @@ NUM_CLASSES = 14
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
-    """One row per ``score_id``; copies are identical so any copy will do."""
-    return scores.dropDuplicates(["score_id"])
+    """One row per ``score_id``.
+
+    Copies of a score are identical, so distinct rows of the (already narrowed) projection
+    are distinct scores; this keeps the deduplication a hash aggregate with map-side
+    combining, with no per-column buffers.
+    """
+    return scores.distinct()
 
 
 def labelled_scores(scores: DataFrame, columns=("run_id", "split", "epoch", "batch_id", "image_path", "label_id"),
@@ -38,7 +43,7 @@ def labelled_scores(scores: DataFrame, columns=("run_id", "split", "epoch", "bat
                     argmax(z).alias("pred"),
                     softmax_cross_entropy(z, label).alias("loss"))
             .withColumn("correct", F.col("pred") == F.col("label_id"))
-            .dropDuplicates(["score_id"]))
+            .distinct())
 
 
 def accuracy_by(scored: DataFrame, keys: list[str]) -> DataFrame:
@@ -183,6 +188,4 @@ def epoch_times(scores: DataFrame) -> DataFrame:
 
 def deduplicate(scores: DataFrame) -> DataFrame:
     """One row per ``score_id`` with all its columns and ``copies``, the stored row count."""
-    others = [c for c in scores.columns if c != "score_id"]
-    return (scores.groupBy("score_id")
-            .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")))
+    return scores.groupBy(*scores.columns).agg(F.count(F.lit(1)).alias("copies"))

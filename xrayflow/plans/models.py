@@ -7,6 +7,8 @@ save the fitted models and report per-split quality.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -82,7 +84,7 @@ def chest_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fit_multilabel(spark: SparkSession, tables: str, output: str | None = None, reg_param: float = 0.0,
-                   max_iter: int = 100) -> DataFrame:
+                   max_iter: int = 100, parallel_fits: int = 4) -> DataFrame:
     """15 independent sigmoid outputs on per-image intensity features, with a seeded holdout.
 
     One binomial model per finding is fitted on the cached training features and saved
@@ -96,12 +98,20 @@ def fit_multilabel(spark: SparkSession, tables: str, output: str | None = None,
             .persist(StorageLevel.MEMORY_AND_DISK))
     train = data.where(F.col("split") == "train")
     k = 15
-    scored = data
-    for i in range(k):
+
+    def fit(i: int):
         label = F.element_at("labels", i + 1).cast("double").alias("label")
         model = LogisticRegression(family="binomial", regParam=reg_param, maxIter=max_iter).fit(
             train.select("features", label))
         model.write().overwrite().save(f"{out}/models/{i}")
+        return model
+
+    # The fits are independent Spark jobs over the cached features; running a few at once
+    # keeps the cluster busy while each job's small final stages finish.
+    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+        models = list(pool.map(fit, range(k)))
+    scored = data
+    for i, model in enumerate(models):
         scored = (model.setProbabilityCol(f"_p{i}").setPredictionCol(f"_y{i}").setRawPredictionCol(f"_r{i}")
                   .transform(scored).withColumn(f"p{i}", vector_to_array(F.col(f"_p{i}"))[1])
                   .drop(f"_p{i}", f"_y{i}", f"_r{i}"))

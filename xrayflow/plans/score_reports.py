@@ -27,8 +27,9 @@ FROM v
 """
 
 
-def _labelled(spark: SparkSession, tables: str) -> DataFrame:
-    return S.labelled_scores(read_table(spark, tables, "class_logits"))
+def _labelled(spark: SparkSession, tables: str, *extra: str) -> DataFrame:
+    """Labelled distinct scores carrying only run, split and the ``extra`` columns."""
+    return S.labelled_scores(read_table(spark, tables, "class_logits"), columns=("run_id", "split", *extra))
 
 
 def accuracy_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,7 +99,7 @@ SELECT run_id, split, label_id, pred::BIGINT AS pred, count(*)::BIGINT AS n FROM
 
 def run_epoch_metrics_report(spark: SparkSession, tables: str) -> DataFrame:
     """Count, accuracy and mean loss per run, split and epoch, for learning curves."""
-    return S.epoch_metrics(_labelled(spark, tables))
+    return S.epoch_metrics(_labelled(spark, tables, "epoch"))
 
 
 RUN_EPOCH_METRICS_SQL = f"""
@@ -110,7 +111,7 @@ FROM t GROUP BY ALL
 
 def best_epoch_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per run, the evaluation epoch with the highest accuracy, with its count and loss."""
-    metrics = S.epoch_metrics(_labelled(spark, tables)).where(F.col("split") == "eval")
+    metrics = S.epoch_metrics(_labelled(spark, tables, "epoch")).where(F.col("split") == "eval")
     return S.best_epoch(metrics).select("run_id", "epoch", "n", "accuracy", "loss")
 
 
@@ -158,7 +159,7 @@ GROUP BY ALL
 
 def running_metrics_report(spark: SparkSession, tables: str) -> DataFrame:
     """Cumulative accuracy, precision and recall of each run's training scores by batch."""
-    scored = _labelled(spark, tables).where(F.col("split") == "train")
+    scored = _labelled(spark, tables, "epoch", "batch_id").where(F.col("split") == "train")
     return S.running_metrics(scored)
 
 
@@ -271,7 +272,7 @@ QUALIFY row_number() OVER (PARTITION BY run_id, image_path ORDER BY epoch DESC,
 
 def sequence_loss_report(spark: SparkSession, tables: str) -> DataFrame:
     """Mean softmax cross-entropy over the labelled steps of each image's sequence in a run."""
-    return S.sequence_loss(_labelled(spark, tables))
+    return S.sequence_loss(_labelled(spark, tables, "image_path"))
 
 
 SEQUENCE_LOSS_SQL = f"""
