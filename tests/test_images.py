@@ -196,3 +196,16 @@ def test_random_draws_are_reproducible_and_fair(spark, sf001):
     assert a == b
     flips = [r.flipped for r in J.random_flip(spark, sf001).collect()]
     assert 0.3 < sum(flips) / len(flips) < 0.7
+
+
+def test_requested_shard_count_is_honoured(spark, sf001, tmp_path):
+    import os
+    from xrayflow.sources.record_source import read_records
+    out = str(tmp_path / "sharded")
+    rows = J.build_folder_dataset(spark, sf001, output=out, shards=3)
+    names = sorted(f for f in os.listdir(os.path.join(out, "records")) if f.endswith(".tfrecord"))
+    assert names == sorted(f"bone_{s}_{i:05d}-of-00003.tfrecord" for s in ("train", "eval") for i in range(3))
+    back = read_records(spark, os.path.join(out, "records", "bone_*.tfrecord"), "`image/class/id` long")
+    assert back.count() == rows.count()
+    stats = read_records(spark, os.path.join(out, "stats", "*.tfrecord"), "`image/stats/gen_mean` float")
+    assert stats.count() == rows.count()

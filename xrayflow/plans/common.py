@@ -41,3 +41,34 @@ def position_of(value, names: list[str]):
     """Zero-based index of ``value`` in ``names``, or null."""
     lookup = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i).cast("bigint"))])
     return F.try_element_at(lookup, value)
+
+
+# Target size of one record shard when the shard count is chosen from the data.
+TARGET_SHARD_BYTES = 256 << 20
+
+
+def shard_counts(df: DataFrame, splits: list[str], shards, size_col: str = "length",
+                 split_col: str = "split", target_bytes: int = TARGET_SHARD_BYTES) -> dict[str, int]:
+    """Shards per split: the requested count, or for ``"auto"`` one per ``target_bytes`` of
+    stored bytes (one small aggregate, one row per split)."""
+    if shards != "auto":
+        return {s: int(shards) for s in splits}
+    sizes = {r[0]: r[1] or 0 for r in df.groupBy(split_col).agg(F.sum(size_col)).collect()}
+    return {s: max(1, -(-int(sizes.get(s, 0)) // target_bytes)) for s in splits}
+
+
+def shard_file_column(name: str, counts: dict[str, int], key: str = "path", split_col: str = "split"):
+    """Target file per row: ``{name}_{split}.tfrecord`` for a one-shard split, else
+    ``{name}_{split}_{shard:05d}-of-{n:05d}.tfrecord`` with the shard from a hash of ``key``."""
+    n = F.element_at(F.create_map(*[x for s, c in counts.items() for x in (F.lit(s), F.lit(c))]), F.col(split_col))
+    shard = F.pmod(F.xxhash64(F.col(key)), n).cast("int")
+    return (F.when(n == 1, F.concat(F.lit(f"{name}_"), F.col(split_col), F.lit(".tfrecord")))
+            .otherwise(F.format_string(f"{name}_%s_%05d-of-%05d.tfrecord", F.col(split_col), shard, n)))
+
+
+def shard_file_names(name: str, counts: dict[str, int]) -> list[str]:
+    out = []
+    for split, n in counts.items():
+        out += [f"{name}_{split}.tfrecord"] if n == 1 else [f"{name}_{split}_{i:05d}-of-{n:05d}.tfrecord"
+                                                            for i in range(n)]
+    return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xrayflow.plans.common import DOCS_ROOT, output_folder, stage
+from xrayflow.plans.common import DOCS_ROOT, output_folder, shard_counts, shard_file_column, shard_file_names, stage
 from xrayflow.sources.record_source import write_records
 from xrayflow.tables import read_table
 
@@ -56,10 +56,11 @@ FROM p LEFT JOIN f USING (path) LEFT JOIN t USING (path) LEFT JOIN v USING (path
 
 
 def build_document_records(spark: SparkSession, tables: str, output: str | None = None,
-                           name: str = "documents") -> DataFrame:
+                           name: str = "documents", shards="auto") -> DataFrame:
     """One document record per file with exactly one tag version; rejects with a reason.
 
-    Writes ``records/{name}.tfrecord`` (bytes, four tags, URL as the file name feature),
+    Writes ``records/{name}_all.tfrecord`` (bytes, four tags, URL as the file name feature;
+    sharded by size with ``"auto"``),
     ``rejects`` (path and reason) and returns the accepted rows.
     """
     out = output_folder(spark, output, "document_records")
@@ -74,10 +75,13 @@ def build_document_records(spark: SparkSession, tables: str, output: str | None
     labelled.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(
         f"{out}/rejects")
     accepted = labelled.where(F.col("reason").isNull())
-    write_records(accepted.select(F.lit(f"{name}.tfrecord").alias("_file"), F.col("content").alias("image/encoded"),
+    counts = shard_counts(accepted.withColumn("split", F.lit("all")), ["all"], shards)
+    target = shard_file_column(name, counts, split_col="split")
+    write_records(accepted.withColumn("split", F.lit("all")).select(target.alias("_file"),
+                                  F.col("content").alias("image/encoded"),
                                   *[F.col(c).alias(f"image/class/{c}") for c in ("repo", "typo", "spec", "origin")],
                                   F.col("url").alias("image/filename"), "path"),
-                  f"{out}/records", expected_files=[f"{name}.tfrecord"], order_by=["path"])
+                  f"{out}/records", expected_files=shard_file_names(name, counts), order_by=["path"])
     return accepted.select("path", *TAG_COLUMNS, "length")
 
 

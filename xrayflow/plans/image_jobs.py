@@ -10,8 +10,8 @@ from xrayflow.operators import files as FL
 from xrayflow.operators import images as I
 from xrayflow.operators import labels as L
 from xrayflow.operators import ordering as O
-from xrayflow.plans.common import BONE_ROOT, CHEST_IMAGES, output_folder, stage
-from xrayflow.plans.bone_tree import record_file_name
+from xrayflow.plans.common import (BONE_ROOT, CHEST_IMAGES, output_folder, shard_counts, shard_file_column,
+                                   shard_file_names, stage)
 from xrayflow.sources.record_source import write_records
 from xrayflow.tables import read_table
 
@@ -197,16 +197,18 @@ def folder_labels(files: DataFrame, dictionary: DataFrame, root: str = BONE_ROOT
     label_id = L.id_of(parts["label_name"], binary)
     reason = F.when(split.isNull(), F.lit("unknown_split")).when(label_id.isNull(), F.lit("unknown_label"))
     return (files.where(F.col("path").startswith(root))
-            .select("path", "content", split.alias("split"), parts["label_name"].alias("label_name"),
+            .select("path", "length", "content", split.alias("split"), parts["label_name"].alias("label_name"),
                     label_id.alias("label_id"), reason.alias("reason")))
 
 
 def build_folder_dataset(spark: SparkSession, tables: str, output: str | None = None, name: str = "bone",
-                         shards: int = 1) -> DataFrame:
+                         shards="auto") -> DataFrame:
     """Binary-labelled train and eval records with eight statistics per image.
 
-    Writes ``records`` (encoded bytes and label id, ``shards`` files per split),
-    ``stats/{name}_{split}_stats.tfrecord`` (one statistics record per image), ``rejects``
+    Writes ``records`` (encoded bytes and label id; ``shards`` files per split, or about
+    one per 256 MB of images with ``"auto"``; one shard keeps the unsharded name),
+    ``stats/{name}_{split}_stats[_{shard}-of-{n}].tfrecord`` (one statistics record per
+    image, sharded like the images), ``rejects``
     (path and reason) and ``rows``; returns the rows.
     """
     out = output_folder(spark, output, "folder_dataset")
@@ -220,28 +222,22 @@ def build_folder_dataset(spark: SparkSession, tables: str, output: str | None =
                .select("path", F.coalesce(F.col("reason"), F.lit("undecodable")).alias("reason")))
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     accepted = known.join(rows.select("path"), "path", "left_semi")
-    splits = ["train", "eval"]
-    if shards == 1:
-        target = record_file_name(name, F.col("split"))
-        expected = [f"{name}_{s}.tfrecord" for s in splits]
-        ranked = accepted
-    else:
-        ranked = O.seeded_positions(accepted, "path", 0, by=["split"])
-        target = record_file_name(name, F.col("split"), O.shard_of(F.col("pos"), F.col("group_size"), shards), shards)
-        expected = [f"{name}_{s}_{i:05d}-of-{shards:05d}.tfrecord" for s in splits for i in range(shards)]
-    write_records(ranked.select(target.alias("_file"), F.col("content").alias("image/encoded"),
-                                F.col("label_id").alias("image/class/id"), "path"),
-                  f"{out}/records", expected_files=expected, order_by=["path"])
+    counts = shard_counts(accepted, ["train", "eval"], shards)
+    write_records(accepted.select(shard_file_column(name, counts).alias("_file"),
+                                  F.col("content").alias("image/encoded"),
+                                  F.col("label_id").alias("image/class/id"), "path"),
+                  f"{out}/records", expected_files=shard_file_names(name, counts), order_by=["path"])
     # The statistics file keeps the historical feature names; gen_stddev holds the variance.
     stat_features = rows.select(
-        F.concat(F.lit(f"{name}_"), F.col("split"), F.lit("_stats.tfrecord")).alias("_file"),
+        F.regexp_replace(shard_file_column(name, counts), f"^({name}_(?:train|eval))", "$1_stats").alias("_file"),
         F.col("label_name").alias("image/class/str"), F.col("label_id").alias("image/class/label"),
         F.col("gen_mean").cast("float").alias("image/stats/gen_mean"),
         F.col("gen_var").cast("float").alias("image/stats/gen_stddev"),
         *[F.col(f"{c}_{m}").cast("float").alias(f"image/stats/{c}_{m}") for c in "rgb" for m in ("mean", "stddev")],
         "path")
-    write_records(stat_features, f"{out}/stats", expected_files=[f"{name}_{s}_stats.tfrecord" for s in splits],
-                  order_by=["path"])
+    stat_files = [f.replace(f"{name}_train", f"{name}_train_stats", 1).replace(f"{name}_eval", f"{name}_eval_stats", 1)
+                  for f in shard_file_names(name, counts)]
+    write_records(stat_features, f"{out}/stats", expected_files=stat_files, order_by=["path"])
     return rows
 
 
