@@ -47,6 +47,15 @@ def test_every_filter_type_decodes(channels):
     assert np.array_equal(decode_png(encode_png(img)), img)
 
 
+@pytest.mark.parametrize("channels,kinds", [(1, [4]), (3, [3]), (2, [0, 1, 2, 3, 4]), (4, [2, 4, 1, 3])])
+def test_large_images_decode_by_diagonal_sweep(channels, kinds):
+    from xrayflow.functions import png
+    rng = np.random.default_rng(10 + channels)
+    img = rng.integers(0, 256, size=(72, 60 + channels, channels), dtype=np.uint8)
+    assert img.size >= png.SWEEP_FROM_BYTES
+    assert np.array_equal(decode_png(filtered_png(img, kinds)), img)
+
+
 def test_damaged_bytes_do_not_decode():
     good = encode_png(np.zeros((4, 4, 3), dtype=np.uint8))
     assert try_decode_png(good) is not None

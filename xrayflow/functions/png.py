@@ -49,6 +49,11 @@ def _chunks(data: bytes):
         pos = end
 
 
+# Images with at least this many filtered bytes undo left-dependent filters with the
+# diagonal sweep below; smaller ones are cheaper row by row.
+SWEEP_FROM_BYTES = 4096
+
+
 def _unfilter(raw: memoryview, offset: int, height: int, width: int, bpp: int) -> tuple[np.ndarray, int]:
     """Undo the per-row filters of one (sub-)image; returns rows of samples and the next offset."""
     stride = width * bpp
@@ -60,6 +65,10 @@ def _unfilter(raw: memoryview, offset: int, height: int, width: int, bpp: int) -
     data = rows[:, 1:]
     if not kinds.any():
         return data.copy(), offset + need
+    if int(kinds.max()) > 4:
+        raise PngError("unknown filter type")
+    if height * stride >= SWEEP_FROM_BYTES and ((kinds == 3) | (kinds == 4)).any():
+        return _unfilter_sweep(data, kinds, width, bpp), offset + need
     out = np.empty((height, stride), dtype=np.uint8)
     prev = np.zeros(stride, dtype=np.uint8)
     for r in range(height):
@@ -71,10 +80,8 @@ def _unfilter(raw: memoryview, offset: int, height: int, width: int, bpp: int) -
             cur = np.cumsum(line.reshape(width, bpp), axis=0, dtype=np.uint8).reshape(stride)
         elif kind == 2:
             cur = line + prev
-        elif kind in (3, 4):
-            cur = _sequential_row(kind, line.tolist(), prev.tolist(), bpp)
         else:
-            raise PngError("unknown filter type")
+            cur = _sequential_row(kind, line.tolist(), prev.tolist(), bpp)
         out[r] = cur
         prev = out[r]
     return out, offset + need
@@ -97,6 +104,49 @@ def _sequential_row(kind: int, line: list, up: list, bpp: int) -> np.ndarray:
     return np.asarray(cur, dtype=np.uint8)
 
 
+def _unfilter_sweep(data: np.ndarray, kinds: np.ndarray, width: int, bpp: int) -> np.ndarray:
+    """Undo any mix of row filters, one anti-diagonal of pixels at a time.
+
+    A reconstructed pixel depends only on its left, upper and upper-left neighbours, so all
+    pixels with the same ``row + column`` are independent and are reconstructed together in
+    NumPy: ``height + width - 1`` vector steps instead of one Python step per byte. Pixels
+    are held in a skewed layout, pixel ``(r, x)`` at ``[r + 1, r + x + 2]``, so that each
+    diagonal and its neighbours are plain slices; the never-written cells left of each row and
+    the first row are the zeros the filters assume outside the image.
+    """
+    height = data.shape[0]
+    filtered = data.reshape(height, width, bpp)
+    diagonals = height + width - 1
+    r_idx = np.arange(height)[:, None]
+    x_idx = np.arange(width)[None, :]
+    skew_in = np.zeros((height, diagonals, bpp), dtype=np.uint8)
+    skew_in[r_idx, r_idx + x_idx] = filtered
+    skew = np.zeros((height + 1, diagonals + 2, bpp), dtype=np.int16)
+    present = set(np.unique(kinds).tolist())
+    # One filter for the whole image (3 or 4, as only those reach here) needs no per-row choice.
+    single = present.pop() if len(present) == 1 else None
+    kind_of_row = kinds.astype(np.int16)[:, None]
+    for d in range(diagonals):
+        r0, r1 = max(0, d - width + 1), min(height - 1, d) + 1
+        a = skew[r0 + 1:r1 + 1, d + 1]
+        b = skew[r0:r1, d + 1]
+        if single is None or single == 4:
+            c = skew[r0:r1, d]
+            p = a + b - c
+            pa, pb, pc = np.abs(p - a), np.abs(p - b), np.abs(p - c)
+            paeth = np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
+        if single is None:
+            k = kind_of_row[r0:r1]
+            pred = np.select([k == 1, k == 2, k == 3, k == 4], [a, b, (a + b) >> 1, paeth], 0)
+        elif single == 4:
+            pred = paeth
+        else:
+            pred = (a + b) >> 1
+        skew[r0 + 1:r1 + 1, d + 2] = (skew_in[r0:r1, d] + pred) & 0xFF
+    out = skew[r_idx + 1, r_idx + x_idx + 2].astype(np.uint8)
+    return out.reshape(height, width * bpp)
+
+
 def decode_png(data: bytes) -> np.ndarray:
     """Pixels of a complete 8-bit PNG as a ``(height, width, channels)`` uint8 array.
 
