@@ -28,7 +28,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWrit
 from pyspark.sql.types import (ArrayType, BinaryType, DoubleType, FloatType, IntegerType, LongType, StringType,
                                StructType)
 
-from xrayflow.sources.records import RecordError, decode_example, encode_example, frame, read_frames
+from xrayflow.sources.records import RecordError, decode_example, encode_example, frame, stream_frames
 
 FILE_COLUMN = "_file"
 INDEX_COLUMN = "_index"
@@ -120,23 +120,22 @@ class RecordReader(DataSourceReader):
 
     def read(self, partition):
         filesys, _ = filesystem(self.pattern)
-        with filesys.open_input_stream(partition.path) as stream:
-            data = stream.read()
         fields = self.schema.fields
-        for index, payload in enumerate(read_frames(data)):
-            example = decode_example(payload)
-            row = []
-            for f in fields:
-                if f.name == FILE_COLUMN:
-                    row.append(posixpath.basename(partition.path))
-                    continue
-                if f.name == INDEX_COLUMN:
-                    row.append(index)
-                    continue
-                if f.name not in example:
-                    raise RecordError(f"{partition.path}: missing feature {f.name}")
-                row.append(_convert(example[f.name][1], f.dataType, f.nullable))
-            yield tuple(row)
+        with filesys.open_input_stream(partition.path) as stream:
+            for index, payload in enumerate(stream_frames(stream)):
+                example = decode_example(payload)
+                row = []
+                for f in fields:
+                    if f.name == FILE_COLUMN:
+                        row.append(posixpath.basename(partition.path))
+                        continue
+                    if f.name == INDEX_COLUMN:
+                        row.append(index)
+                        continue
+                    if f.name not in example:
+                        raise RecordError(f"{partition.path}: missing feature {f.name}")
+                    row.append(_convert(example[f.name][1], f.dataType, f.nullable))
+                yield tuple(row)
 
 
 @dataclass
