@@ -4,6 +4,7 @@ from oracle import assert_same_rows
 from xrayflow.plans import chest as C
 
 CASES = [
+    (C.manifest_image_size_check, C.MANIFEST_IMAGE_SIZE_CHECK_SQL),
     (C.validate_manifest, C.VALIDATE_MANIFEST_SQL),
     (C.finding_prevalence, C.FINDING_PREVALENCE_SQL),
     (C.finding_cooccurrence, C.FINDING_COOCCURRENCE_SQL),

@@ -22,6 +22,8 @@ CASES = [
     (R.epoch_time_report, R.EPOCH_TIME_SQL),
     (R.dedup_scores_table, R.DEDUP_SCORES_SQL),
     (R.confidence_quantiles_report, R.CONFIDENCE_QUANTILES_SQL),
+    (R.score_drift_by_day, R.SCORE_DRIFT_BY_DAY_SQL),
+    (R.study_accuracy_report, R.STUDY_ACCURACY_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from xrayflow.functions.columns import sigmoid
+from xrayflow.functions.png import PNG_SIGNATURE
 from xrayflow.operators import findings as FD
 from xrayflow.operators import labels as L
 from xrayflow.plans.common import CHEST_IMAGES
@@ -245,3 +246,51 @@ SELECT score_id, run_id, image_index, probs,
                    lambda n: n IS NOT NULL) AS findings
 FROM p, d
 """
+
+
+def manifest_image_size_check(spark: SparkSession, tables: str, images_root: str = CHEST_IMAGES) -> DataFrame:
+    """Per distinct manifest ``(image, recorded width, recorded height)`` with a stored file:
+    the stored image's size, read from its PNG header, and whether the two sizes agree in
+    aspect.
+
+    A stored copy resized from ``ow x oh`` to ``sw x sh`` (each side rounded to whole pixels)
+    satisfies ``|sw * oh - sh * ow| <= (ow + oh) / 2``, so that is the test; no fixed
+    tolerance is involved. The size comes from header bytes 17 to 24 in the JVM, so no image
+    is decoded. ``aspect_agrees`` is null when either size is unknown (no PNG header, a
+    recorded side missing or not positive).
+    """
+    manifest = (read_table(spark, tables, "finding_manifest")
+                .select("image_index", "orig_width", "orig_height").distinct())
+    header = F.substring(F.col("content"), 1, 24)
+    is_png = ((F.substring(header, 1, 8) == F.lit(PNG_SIGNATURE)) & (F.substring(header, 13, 4) == F.lit(b"IHDR"))
+              & (F.length(header) == 24))
+
+    def be32(offset: int):
+        return F.when(is_png, F.conv(F.hex(F.substring(header, offset, 4)), 16, 10).cast("bigint"))
+
+    stored = (read_table(spark, tables, "image_files").where(F.col("path").startswith(images_root))
+              .select("path", be32(17).alias("stored_width"), be32(21).alias("stored_height")))
+    joined = manifest.join(stored, F.concat(F.lit(images_root), manifest["image_index"]) == stored["path"])
+    ow, oh, sw, sh = (F.col(c) for c in ("orig_width", "orig_height", "stored_width", "stored_height"))
+    known = (ow > 0) & (oh > 0) & sw.isNotNull()
+    agrees = F.when(known, F.abs(sw * oh - sh * ow) * 2 <= ow + oh)
+    return joined.select("image_index", "orig_width", "orig_height", "stored_width", "stored_height",
+                         agrees.alias("aspect_agrees"))
+
+
+MANIFEST_IMAGE_SIZE_CHECK_SQL = """
+WITH m AS (SELECT DISTINCT image_index, orig_width, orig_height FROM finding_manifest),
+s AS (SELECT path,
+             CASE WHEN content[1:8] = '\\x89PNG\\x0D\\x0A\\x1A\\x0A'::BLOB AND content[13:16] = 'IHDR'::BLOB
+                       AND octet_length(content) >= 24 THEN content[17:24] END AS dims
+      FROM image_files WHERE starts_with(path, 'file:/lake/xr-chest/images/')),
+j AS (SELECT m.*,
+             CASE WHEN dims IS NOT NULL THEN ('0x' || hex(dims[1:4]))::BIGINT END AS stored_width,
+             CASE WHEN dims IS NOT NULL THEN ('0x' || hex(dims[5:8]))::BIGINT END AS stored_height
+      FROM m JOIN s ON s.path = 'file:/lake/xr-chest/images/' || m.image_index)
+SELECT image_index, orig_width, orig_height, stored_width, stored_height,
+       CASE WHEN orig_width > 0 AND orig_height > 0 AND stored_width IS NOT NULL
+            THEN abs(stored_width * orig_height - stored_height * orig_width) * 2 <= orig_width + orig_height
+       END AS aspect_agrees
+FROM j
+"""

@@ -10,7 +10,7 @@ from xrayflow.operators import files as FL
 from xrayflow.operators import images as I
 from xrayflow.operators import labels as L
 from xrayflow.operators import ordering as O
-from xrayflow.plans.common import (BONE_ROOT, CHEST_IMAGES, output_folder, shard_counts, shard_file_column,
+from xrayflow.plans.common import (BONE_ROOT, CHEST_IMAGES, CHEST_ROOT, output_folder, shard_counts, shard_file_column,
                                    shard_file_names, stage)
 from xrayflow.sources.record_source import write_records
 from xrayflow.tables import read_table
@@ -291,3 +291,53 @@ def score_coverage(spark: SparkSession, tables: str) -> DataFrame:
                    F.count_if(F.col("decoded").isNull()).alias("n_missing"),
                    F.count_if(~F.col("decoded")).alias("n_broken")))
     return per_run.join(status, "run_id").select("run_id", "n_scores", "n_images", "n_missing", "n_broken")
+
+
+def image_content_duplicates(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every non-empty stored file whose exact bytes are also stored under another path.
+
+    Copies leak between train and eval and count twice in any per-file statistic. Each file
+    is hashed once (SHA-256, in the JVM) into a narrow staged table; copies are counted per
+    hash with map-side combining, so a hash held by a large share of the files never lands
+    whole in one task, and the (usually small) table of repeated hashes is joined back.
+    Columns: content_hash, path, collection (bone, chest or null), split (bone files),
+    format (of the leading bytes), length, n_copies, n_splits (distinct splits among the
+    copies).
+    """
+    out = output_folder(spark, output, "content_duplicates")
+    files = read_table(spark, tables, "image_files").select("path", "content")
+    parts = FL.bone_parts(BONE_ROOT)
+    is_bone = F.col("path").startswith(BONE_ROOT)
+    collection = F.when(is_bone, F.lit("bone")).when(F.col("path").startswith(CHEST_ROOT), F.lit("chest"))
+    hashed = stage(files.where(F.length("content") > 0)
+                   .select(F.sha2(F.col("content"), 256).alias("content_hash"), "path", collection.alias("collection"),
+                           F.when(is_bone, FL.eval_split(parts["split_folder"])).alias("split"),
+                           FL.byte_format(F.col("content")).alias("format"),
+                           F.length("content").cast("bigint").alias("length")),
+                   f"{out}/hashed")
+    repeated = (hashed.groupBy("content_hash")
+                .agg(F.count(F.lit(1)).alias("n_copies"), F.count_distinct("split").alias("n_splits"))
+                .where(F.col("n_copies") > 1))
+    return hashed.join(repeated, "content_hash").select(
+        "content_hash", "path", "collection", "split", "format", "length", "n_copies", "n_splits")
+
+
+IMAGE_CONTENT_DUPLICATES_SQL = """
+WITH h AS (
+  SELECT sha256(content) AS content_hash, path,
+         CASE WHEN starts_with(path, 'file:/lake/xr-bone/') THEN 'bone'
+              WHEN starts_with(path, 'file:/lake/xr-chest/') THEN 'chest' END AS collection,
+         CASE WHEN starts_with(path, 'file:/lake/xr-bone/') AND len(string_split(substr(path, 20), '/')) > 1
+              THEN CASE string_split(substr(path, 20), '/')[1] WHEN 'train' THEN 'train' WHEN 'valid' THEN 'eval' END
+         END AS split,
+         CASE WHEN content[1:8] = '\\x89PNG\\x0D\\x0A\\x1A\\x0A'::BLOB THEN 'png'
+              WHEN content[1:3] = '\\xFF\\xD8\\xFF'::BLOB THEN 'jpeg'
+              WHEN regexp_matches(hex(content[1:4096]), '^(?:20|09|0A|0B|0C|0D)*3C') THEN 'html'
+              ELSE 'other' END AS format,
+         octet_length(content)::BIGINT AS length
+  FROM image_files WHERE octet_length(content) > 0),
+g AS (SELECT content_hash, count(*)::BIGINT AS n_copies, count(DISTINCT split)::BIGINT AS n_splits
+      FROM h GROUP BY content_hash HAVING count(*) > 1)
+SELECT h.content_hash, h.path, h.collection, h.split, h.format, h.length, g.n_copies, g.n_splits
+FROM h JOIN g USING (content_hash)
+"""

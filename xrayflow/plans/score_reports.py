@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from xrayflow.functions.columns import argmax, has_logits
+from xrayflow.functions.columns import argmax, has_logits, max_softmax, softmax
 from xrayflow.operators import labels as L
 from xrayflow.operators import scores as S
 from xrayflow.tables import read_table
@@ -330,3 +330,99 @@ q AS (SELECT unnest([0.5, 0.9, 0.99]) AS q)
 SELECT r.run_id, r.split, q.q::DOUBLE AS q, min(r.confidence) AS value
 FROM r, q WHERE r.rk >= q.q * r.n GROUP BY ALL
 """
+
+
+def score_drift_by_day(spark: SparkSession, tables: str, split: str = "eval") -> DataFrame:
+    """Per run and UTC day of scoring: scores of one split, their mean top-class softmax
+    confidence and the share of each predicted class, against the run's first day.
+
+    ``confidence_change`` is the day's mean confidence minus the first day's; ``mix_shift``
+    is half the L1 distance between the day's and the first day's class shares (0 for the
+    same mix, 1 for disjoint predictions). Scores are deduplicated on narrow per-score
+    values; the daily table has one row per run and day, so the comparison window is small.
+    """
+    z = F.col("logits")
+    scores = (read_table(spark, tables, "class_logits")
+              .where((F.col("split") == split) & has_logits(z, S.NUM_CLASSES))
+              .select("score_id", "run_id", F.to_date("scored_at").alias("day"), argmax(z).alias("pred"),
+                      max_softmax(z).alias("confidence"))
+              .distinct())
+    daily = scores.groupBy("run_id", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("confidence").alias("mean_confidence"),
+        *[F.count_if(F.col("pred") == k).alias(f"_c{k}") for k in range(S.NUM_CLASSES)])
+    shares = F.array(*[F.col(f"_c{k}") / F.col("n") for k in range(S.NUM_CLASSES)])
+    daily = daily.select("run_id", "day", "n", "mean_confidence", shares.alias("class_shares"))
+    first = Window.partitionBy("run_id").orderBy("day")
+    first_shares = F.first("class_shares").over(first)
+    distance = F.aggregate(F.zip_with("class_shares", first_shares, lambda a, b: F.abs(a - b)),
+                           F.lit(0.0), lambda acc, x: acc + x)
+    return daily.select("run_id", "day", "n", "mean_confidence",
+                        (F.col("mean_confidence") - F.first("mean_confidence").over(first)).alias("confidence_change"),
+                        "class_shares", (F.lit(0.5) * distance).alias("mix_shift"))
+
+
+SCORE_DRIFT_BY_DAY_SQL = """
+WITH s AS (
+  SELECT DISTINCT score_id, run_id, CAST(scored_at AS DATE) AS day,
+         list_position(logits, list_max(logits)) - 1 AS pred,
+         1.0 / list_sum(list_transform(logits, lambda x: exp(x::DOUBLE - list_max(logits)::DOUBLE))) AS confidence
+  FROM class_logits WHERE split = 'eval' AND logits IS NOT NULL AND len(logits) = 14),
+c AS (SELECT run_id, day, pred, count(*) AS c FROM s GROUP BY ALL),
+d AS (SELECT run_id, day, count(*)::BIGINT AS n, avg(confidence) AS mean_confidence FROM s GROUP BY ALL),
+m AS (SELECT d.run_id, d.day, d.n, d.mean_confidence,
+             list(coalesce(c.c, 0) / d.n ORDER BY k.k) AS class_shares
+      FROM d CROSS JOIN range(14) k(k)
+      LEFT JOIN c ON c.run_id = d.run_id AND c.day = d.day AND c.pred = k.k
+      GROUP BY d.run_id, d.day, d.n, d.mean_confidence),
+f AS (SELECT *, first_value(mean_confidence) OVER w AS m0, first_value(class_shares) OVER w AS s0
+      FROM m WINDOW w AS (PARTITION BY run_id ORDER BY day))
+SELECT run_id, day, n, mean_confidence, mean_confidence - m0 AS confidence_change, class_shares,
+       0.5 * list_sum(list_transform(range(1, 15), lambda i: abs(class_shares[i] - s0[i]))) AS mix_shift
+FROM f
+"""
+
+
+def study_accuracy_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Study-level accuracy per run, split and epoch.
+
+    An image's class probabilities are averaged over its scores in the epoch, then over the
+    images of its study (the folder holding the image); the study's prediction is the class
+    of the highest mean probability (lowest id on ties), compared with the study's label.
+    Both averages are per-class sums with map-side combining, so an image scored very often
+    adds one partial row per task.
+    """
+    z = F.col("logits")
+    label = F.col("label_id")
+    scores = (read_table(spark, tables, "class_logits")
+              .where(label.between(0, S.NUM_CLASSES - 1) & has_logits(z, S.NUM_CLASSES))
+              .select("score_id", "run_id", "split", "epoch", "image_path", "label_id", "logits")
+              .distinct()
+              .select("run_id", "split", "epoch", "image_path", "label_id", softmax(z).alias("p")))
+    k = range(S.NUM_CLASSES)
+    image_keys = ["run_id", "split", "epoch", "image_path", "label_id"]
+    images = scores.groupBy(*image_keys).agg(*[F.avg(F.col("p")[i]).alias(f"_p{i}") for i in k])
+    study = F.regexp_extract("image_path", r"^(.*)/[^/]*$", 1)
+    studies = (images.groupBy("run_id", "split", "epoch", study.alias("study"), "label_id")
+               .agg(F.array(*[F.avg(f"_p{i}") for i in k]).alias("p")))
+    judged = studies.select("run_id", "split", "epoch", (argmax(F.col("p")) == F.col("label_id")).alias("correct"))
+    return (judged.groupBy("run_id", "split", "epoch")
+            .agg(F.count(F.lit(1)).alias("n_studies"), F.avg(F.col("correct").cast("double")).alias("accuracy")))
+
+
+STUDY_ACCURACY_SQL = """
+WITH s AS (
+  SELECT DISTINCT score_id, run_id, split, epoch, image_path, label_id, logits FROM class_logits
+  WHERE logits IS NOT NULL AND len(logits) = 14 AND label_id BETWEEN 0 AND 13),
+p AS (SELECT run_id, split, epoch, image_path, label_id, k,
+             exp(logits[k]::DOUBLE - list_max(logits)::DOUBLE)
+             / list_sum(list_transform(logits, lambda x: exp(x::DOUBLE - list_max(logits)::DOUBLE))) AS prob
+      FROM s, range(1, 15) r(k)),
+i AS (SELECT run_id, split, epoch, image_path, label_id, k, avg(prob) AS prob FROM p GROUP BY ALL),
+j AS (SELECT run_id, split, epoch, study, label_id, k, avg(prob) AS prob
+      FROM (SELECT run_id, split, epoch, regexp_extract(image_path, '^(.*)/[^/]*$', 1) AS study, label_id, k, prob
+            FROM i) GROUP BY ALL),
+v AS (SELECT run_id, split, epoch, study, label_id, list(prob ORDER BY k) AS probs FROM j GROUP BY ALL)
+SELECT run_id, split, epoch, count(*)::BIGINT AS n_studies,
+       avg((list_position(probs, list_max(probs)) - 1 = label_id)::INT)::DOUBLE AS accuracy
+FROM v GROUP BY ALL
+"""
