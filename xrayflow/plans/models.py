@@ -20,7 +20,7 @@ from xrayflow.operators import features as FT
 from xrayflow.operators import images as I
 from xrayflow.operators import labels as L
 from xrayflow.plans.chest_dataset import accepted_manifest
-from xrayflow.plans.common import output_folder
+from xrayflow.plans.common import output_folder, stage
 from xrayflow.tables import read_table
 
 # Seed of the train/eval holdout; about this share of rows is held out for evaluation.
@@ -87,14 +87,17 @@ def fit_multilabel(spark: SparkSession, tables: str, output: str | None = None,
                    max_iter: int = 100, parallel_fits: int = 4) -> DataFrame:
     """15 independent sigmoid outputs on per-image intensity features, with a seeded holdout.
 
-    One binomial model per finding is fitted on the cached training features and saved
+    One binomial model per finding is fitted on the stored training features and saved
     under ``models/{i}``; pooled accuracy, precision, recall and loss per split go to
     ``metrics``. Returns each image's probabilities and 0/1 predictions.
     """
     out = output_folder(spark, output, "multilabel")
-    data = (chest_features(spark, tables)
-            .select("image_index", "labels", array_to_vector("x").alias("features"),
-                    holdout("image_index").alias("split"))
+    # Features come from decoding every accepted image; they are written once, so the many
+    # passes of the fits (and a lost executor) re-read a small table instead of decoding again.
+    features = stage(chest_features(spark, tables).select("image_index", "labels", "x",
+                                                          holdout("image_index").alias("split")),
+                     f"{out}/features")
+    data = (features.select("image_index", "labels", array_to_vector("x").alias("features"), "split")
             .persist(StorageLevel.MEMORY_AND_DISK))
     train = data.where(F.col("split") == "train")
     k = 15
