@@ -47,18 +47,22 @@ def scale_to_unit(df: DataFrame) -> DataFrame:
     return _decoded(df, kernel, "path string, height int, width int, data array<float>")
 
 
-def probe(df: DataFrame) -> DataFrame:
-    """Every row with its stored height, width and channel count, or -1s when it doesn't decode."""
+def probe(df: DataFrame, keep=("path",), keep_schema: str = "path string") -> DataFrame:
+    """Every row with its stored height, width and channel count, or -1s when it doesn't decode.
+
+    The ``keep`` columns (described by ``keep_schema``) pass through unchanged, so callers
+    need no join back to their input.
+    """
     def run(row):
+        out = {k: row[k] for k in keep}
         px = try_decode_png(row["content"])
         if px is None:
-            yield {"path": row["path"], "height": -1, "width": -1, "channels": -1, "decoded": False,
-                   "empty": not row["content"]}
+            out.update(height=-1, width=-1, channels=-1, decoded=False, empty=not row["content"])
         else:
-            yield {"path": row["path"], "height": px.shape[0], "width": px.shape[1], "channels": px.shape[2],
-                   "decoded": True, "empty": False}
-    return map_rows(df.select("path", "content"), run,
-                    "path string, height int, width int, channels int, decoded boolean, empty boolean")
+            out.update(height=px.shape[0], width=px.shape[1], channels=px.shape[2], decoded=True, empty=False)
+        yield out
+    return map_rows(df.select(*keep, "content"), run,
+                    f"{keep_schema}, height int, width int, channels int, decoded boolean, empty boolean")
 
 
 def channel_stats(df: DataFrame) -> DataFrame:

@@ -29,12 +29,12 @@ def label_and_decode(batch: DataFrame, entries: list[tuple[int, str]], root: str
     class_id = L.id_of(F.concat(parts["group_name"], F.lit("_"), parts["label_name"]), entries)
     labelled = (batch.where(F.col("path").startswith(root))
                 .select("path", "modified_at", "content", split.alias("split"), class_id.alias("class_id")))
-    probed = I.probe(labelled.select("path", "content")).select("path", "decoded", "height", "width")
-    joined = labelled.drop("content").join(probed, "path")
+    probed = I.probe(labelled, keep=("path", "modified_at", "split", "class_id"),
+                     keep_schema="path string, modified_at timestamp, split string, class_id bigint")
     reason = (F.when(F.col("split").isNull(), F.lit("unknown_split"))
               .when(F.col("class_id").isNull(), F.lit("unknown_class"))
               .when(~F.col("decoded"), F.lit("undecodable")))
-    return joined.withColumn("reason", reason)
+    return probed.drop("channels", "empty").withColumn("reason", reason)
 
 
 def start_ingest(listings: DataFrame, dictionary: DataFrame, output: str, trigger_once: bool = True):
