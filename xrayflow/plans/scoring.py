@@ -134,11 +134,13 @@ def training_feed(records: DataFrame, epochs: int, batch_size: int, training: bo
                   seed=FEED_SEED) -> DataFrame:
     """Records ``(key, encoded, class_id)`` shuffled per epoch, repeated, preprocessed and batched.
 
-    The shuffle moves keys and encoded bytes, never decoded pixels. Positions run across
-    epochs (``epoch * n + pos``), so, as with a repeat-then-batch pipeline, a batch may
-    span two epochs; the last batch may be short. Training adds a seeded left-right flip.
+    The per-epoch orders are computed on keys alone; the encoded bytes are joined to them
+    once at the end, so they cross the network once whatever the number of epochs, and
+    decoded pixels never do. Positions run across epochs (``epoch * n + pos``), so, as with
+    a repeat-then-batch pipeline, a batch may span two epochs; the last batch may be short.
+    Training adds a seeded left-right flip.
     """
-    ordered = O.repeat_epochs(records, "key", seed, epochs)
+    ordered = O.repeat_epochs(records.select("key"), "key", seed, epochs)
     ordered = ordered.withColumn("step", F.col("epoch") * F.col("group_size") + F.col("pos"))
     ordered = ordered.withColumn("batch_id", O.batch_of(F.col("step"), batch_size))
     flip = O.coin(seed, F.concat_ws(":", "key", F.col("epoch").cast("string")), "flip") if training else F.lit(False)
@@ -155,8 +157,9 @@ def training_feed(records: DataFrame, epochs: int, batch_size: int, training: bo
                "class_id": row["class_id"],
                "data": imaging.normalize_channels(small).reshape(-1).astype(np.float32)}
 
-    return map_rows(ordered.select("key", "epoch", "step", "batch_id", "class_id", "flip",
-                                   F.col("encoded").alias("content")), kernel,
+    with_bytes = ordered.select("key", "epoch", "step", "batch_id", "flip").join(
+        records.select("key", "class_id", F.col("encoded").alias("content")), "key")
+    return map_rows(with_bytes.select("key", "epoch", "step", "batch_id", "class_id", "flip", "content"), kernel,
                     "key string, epoch int, step long, batch_id long, class_id long, data array<float>")
 
 
