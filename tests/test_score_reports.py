@@ -1,3 +1,5 @@
+import string
+
 import pytest
 
 from oracle import assert_same_rows
@@ -32,3 +34,10 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert assert_same_rows(job(spark, tables), sql, tables) > 0
+
+
+
+@pytest.mark.parametrize("positive", [0, 5, 13])
+def test_one_versus_rest_precision_recall(spark, sf001, positive):
+    sql = string.Template(R.PRECISION_RECALL_ONE_VS_REST_SQL).substitute(positive_label=positive)
+    assert assert_same_rows(R.precision_recall_report(spark, sf001, positive_label=positive), sql, sf001) > 0

@@ -51,17 +51,23 @@ def accuracy_by(scored: DataFrame, keys: list[str]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("correct").cast("double")).alias("accuracy")))
 
 
-def _positive_counts():
-    pos_label = F.col("label_id") != 0
-    pos_pred = F.col("pred") != 0
+def _positive_counts(positive_label: int | None = None):
+    if positive_label is None:
+        pos_label, pos_pred = F.col("label_id") != 0, F.col("pred") != 0
+    else:
+        pos_label, pos_pred = F.col("label_id") == positive_label, F.col("pred") == positive_label
     return [F.count_if(pos_label & pos_pred).alias("tp"),
             F.count_if(~pos_label & pos_pred).alias("fp"),
             F.count_if(pos_label & ~pos_pred).alias("fn")]
 
 
-def precision_recall_by(scored: DataFrame, keys: list[str]) -> DataFrame:
-    """Precision and recall with every non-zero id positive; 0 for a zero denominator."""
-    return (scored.groupBy(*keys).agg(*_positive_counts())
+def precision_recall_by(scored: DataFrame, keys: list[str], positive_label: int | None = None) -> DataFrame:
+    """Precision and recall; 0 for a zero denominator.
+
+    By default every non-zero id is positive (class 0 against the rest); with
+    ``positive_label`` that one class is positive and all others negative (one versus rest).
+    """
+    return (scored.groupBy(*keys).agg(*_positive_counts(positive_label))
             .withColumn("precision", safe_ratio(F.col("tp"), F.col("tp") + F.col("fp")))
             .withColumn("recall", safe_ratio(F.col("tp"), F.col("tp") + F.col("fn"))))
 

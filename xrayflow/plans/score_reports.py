@@ -43,9 +43,10 @@ SELECT run_id, split, count(*)::BIGINT AS n, avg(correct::INT)::DOUBLE AS accura
 """
 
 
-def precision_recall_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Precision and recall per run and split, any non-zero class id counting as positive."""
-    return S.precision_recall_by(_labelled(spark, tables), _BY_RUN_SPLIT)
+def precision_recall_report(spark: SparkSession, tables: str, positive_label: int | None = None) -> DataFrame:
+    """Precision and recall per run and split, any non-zero class id counting as positive,
+    or only ``positive_label`` when given (one versus rest)."""
+    return S.precision_recall_by(_labelled(spark, tables), _BY_RUN_SPLIT, positive_label)
 
 
 PRECISION_RECALL_SQL = f"""
@@ -61,6 +62,20 @@ SELECT run_id, split, tp, fp, fn,
 FROM c
 """
 
+# The same with one class positive; ``$positive_label`` is filled in with string.Template.
+PRECISION_RECALL_ONE_VS_REST_SQL = f"""
+WITH t AS ({LABELLED_SCORES_SQL}), c AS (
+  SELECT run_id, split,
+         count(*) FILTER (WHERE label_id = $positive_label AND pred = $positive_label)::BIGINT AS tp,
+         count(*) FILTER (WHERE label_id <> $positive_label AND pred = $positive_label)::BIGINT AS fp,
+         count(*) FILTER (WHERE label_id = $positive_label AND pred <> $positive_label)::BIGINT AS fn
+  FROM t GROUP BY ALL)
+SELECT run_id, split, tp, fp, fn,
+       coalesce(tp / nullif(tp + fp, 0), 0)::DOUBLE AS precision,
+       coalesce(tp / nullif(tp + fn, 0), 0)::DOUBLE AS recall
+FROM c
+"""
+
 
 def per_class_accuracy_report(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy within each true class and its unweighted mean, per run and split."""
