@@ -21,3 +21,8 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert assert_same_rows(job(spark, tables), sql, tables) > 0
+
+
+@pytest.mark.parametrize("ranges", [1, 2, 7])
+def test_auc_does_not_depend_on_value_ranges(spark, sf001, ranges):
+    assert assert_same_rows(C.finding_auc(spark, sf001, ranges=ranges), C.FINDING_AUC_SQL, sf001) > 0

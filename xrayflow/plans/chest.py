@@ -177,22 +177,40 @@ FROM p GROUP BY run_id
 """
 
 
-def finding_auc(spark: SparkSession, tables: str) -> DataFrame:
+# Value ranges per (run, finding) over which the exact ROC statistic is accumulated.
+AUC_RANGES = 256
+
+
+def finding_auc(spark: SparkSession, tables: str, ranges: int = AUC_RANGES) -> DataFrame:
     """Area under the ROC curve of each finding's logit per run, ties counting one half.
 
-    Scores are first reduced to positive and negative counts per distinct logit value;
-    the running count of negatives below each value then gives the exact statistic.
+    Scores are first reduced to positive and negative counts per distinct logit value. Each
+    (run, finding) is cut into about ``ranges`` value ranges at approximate quantiles (one
+    sketch aggregate), so a run holding most scores still spreads over many tasks; the
+    negatives of all lower ranges (a running sum over the small per-range table) plus the
+    running count within the range give, for every value, the exact number of negatives
+    below it. The cut points only decide where work is split, never the result.
     """
     names = _names(spark, tables)
     cells = (_scores_with_truth(spark, tables)
              .select("run_id", F.posexplode(F.arrays_zip(F.col("logits").alias("z"), F.col("y").alias("t")))
                      .alias("i", "c"))
              .where(F.col("i") < len(names))
-             .select("run_id", "i", F.col("c.z").alias("z"), (F.col("c.t") == 1.0).alias("pos")))
+             .select("run_id", "i", F.col("c.z").cast("double").alias("z"), (F.col("c.t") == 1.0).alias("pos")))
     per_value = cells.groupBy("run_id", "i", "z").agg(F.count_if("pos").alias("p"), F.count_if(~F.col("pos")).alias("q"))
-    below = (Window.partitionBy("run_id", "i").orderBy("z")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = per_value.withColumn("neg_below", F.coalesce(F.sum("q").over(below), F.lit(0)))
+    if ranges > 1:
+        cuts = per_value.groupBy("run_id", "i").agg(
+            F.percentile_approx("z", [k / ranges for k in range(1, ranges)], 10 * ranges).alias("_cuts"))
+        ranged = per_value.join(cuts, ["run_id", "i"]).withColumn(
+            "_range", F.size(F.array_distinct(F.filter("_cuts", lambda c: c < F.col("z"))))).drop("_cuts")
+    else:
+        ranged = per_value.withColumn("_range", F.lit(0))
+    per_range = ranged.groupBy("run_id", "i", "_range").agg(F.sum("q").alias("_q"))
+    lower = Window.partitionBy("run_id", "i").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select("run_id", "i", "_range", F.coalesce(F.sum("_q").over(lower), F.lit(0)).alias("_offset"))
+    below = Window.partitionBy("run_id", "i", "_range").orderBy("z").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (ranged.join(offsets, ["run_id", "i", "_range"])
+              .withColumn("neg_below", F.col("_offset") + F.coalesce(F.sum("q").over(below), F.lit(0))))
     per_finding = (ranked.groupBy("run_id", "i")
                    .agg(F.sum("p").alias("n_pos"), F.sum("q").alias("n_neg"),
                         F.sum(F.col("p") * (F.col("neg_below") + F.col("q") * 0.5)).alias("wins")))
