@@ -9,7 +9,7 @@ from xrayflow.functions.columns import sigmoid
 from xrayflow.functions.png import PNG_SIGNATURE
 from xrayflow.operators import findings as FD
 from xrayflow.operators import labels as L
-from xrayflow.plans.common import CHEST_IMAGES
+from xrayflow.plans.common import CHEST_IMAGES, output_folder, stage
 from xrayflow.tables import read_table
 
 
@@ -177,19 +177,22 @@ FROM p GROUP BY run_id
 """
 
 
-# Value ranges per (run, finding) over which the exact ROC statistic is accumulated.
-AUC_RANGES = 256
+# Distinct logit values per range when the number of value ranges is chosen from the data,
+# and the most ranges one (run, finding) is cut into.
+AUC_VALUES_PER_RANGE = 1_000_000
+AUC_MAX_RANGES = 1024
 
 
-def finding_auc(spark: SparkSession, tables: str, ranges: int = AUC_RANGES) -> DataFrame:
+def finding_auc(spark: SparkSession, tables: str, ranges: int | None = None, output: str | None = None) -> DataFrame:
     """Area under the ROC curve of each finding's logit per run, ties counting one half.
 
     Scores are first reduced to positive and negative counts per distinct logit value. Each
-    (run, finding) is cut into about ``ranges`` value ranges at approximate quantiles (one
-    sketch aggregate), so a run holding most scores still spreads over many tasks; the
-    negatives of all lower ranges (a running sum over the small per-range table) plus the
-    running count within the range give, for every value, the exact number of negatives
-    below it. The cut points only decide where work is split, never the result.
+    (run, finding) is cut into value ranges at approximate quantiles (one sketch aggregate),
+    so a run holding most scores still spreads over many tasks; the negatives of all lower
+    ranges (a running sum over the small per-range table) plus the running count within the
+    range give, for every value, the exact number of negatives below it. The cut points only
+    decide where work is split, never the result. ``ranges`` defaults to one per
+    ``AUC_VALUES_PER_RANGE`` distinct values of the largest (run, finding).
     """
     names = _names(spark, tables)
     cells = (_scores_with_truth(spark, tables)
@@ -197,20 +200,30 @@ def finding_auc(spark: SparkSession, tables: str, ranges: int = AUC_RANGES) -> D
                      .alias("i", "c"))
              .where(F.col("i") < len(names))
              .select("run_id", "i", F.col("c.z").cast("double").alias("z"), (F.col("c.t") == 1.0).alias("pos")))
-    per_value = cells.groupBy("run_id", "i", "z").agg(F.count_if("pos").alias("p"), F.count_if(~F.col("pos")).alias("q"))
+    # The counts per value feed the cut points, the per-range offsets and the ranking, so
+    # they are written once (a narrow table) instead of being recomputed for each use.
+    per_value = stage(cells.groupBy("run_id", "i", "z").agg(F.count_if("pos").alias("p"),
+                                                            F.count_if(~F.col("pos")).alias("q")),
+                      f"{output_folder(spark, output, 'finding_auc')}/per_value")
+    if ranges is None:
+        largest = per_value.groupBy("run_id", "i").count().agg(F.max("count")).first()[0] or 0
+        ranges = min(AUC_MAX_RANGES, max(1, -(-largest // AUC_VALUES_PER_RANGE)))
     if ranges > 1:
         cuts = per_value.groupBy("run_id", "i").agg(
             F.percentile_approx("z", [k / ranges for k in range(1, ranges)], 10 * ranges).alias("_cuts"))
         ranged = per_value.join(cuts, ["run_id", "i"]).withColumn(
             "_range", F.size(F.array_distinct(F.filter("_cuts", lambda c: c < F.col("z"))))).drop("_cuts")
+        per_range = ranged.groupBy("run_id", "i", "_range").agg(F.sum("q").alias("_q"))
+        lower = Window.partitionBy("run_id", "i").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_range.select("run_id", "i", "_range",
+                                   F.coalesce(F.sum("_q").over(lower), F.lit(0)).alias("_offset"))
+        ranged = ranged.join(offsets, ["run_id", "i", "_range"])
+        keys = ["run_id", "i", "_range"]
     else:
-        ranged = per_value.withColumn("_range", F.lit(0))
-    per_range = ranged.groupBy("run_id", "i", "_range").agg(F.sum("q").alias("_q"))
-    lower = Window.partitionBy("run_id", "i").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select("run_id", "i", "_range", F.coalesce(F.sum("_q").over(lower), F.lit(0)).alias("_offset"))
-    below = Window.partitionBy("run_id", "i", "_range").orderBy("z").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (ranged.join(offsets, ["run_id", "i", "_range"])
-              .withColumn("neg_below", F.col("_offset") + F.coalesce(F.sum("q").over(below), F.lit(0))))
+        ranged = per_value.withColumn("_offset", F.lit(0))
+        keys = ["run_id", "i"]
+    below = Window.partitionBy(*keys).orderBy("z").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranged.withColumn("neg_below", F.col("_offset") + F.coalesce(F.sum("q").over(below), F.lit(0)))
     per_finding = (ranked.groupBy("run_id", "i")
                    .agg(F.sum("p").alias("n_pos"), F.sum("q").alias("n_neg"),
                         F.sum(F.col("p") * (F.col("neg_below") + F.col("q") * 0.5)).alias("wins")))
