@@ -22,10 +22,14 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "xrayflow",
-                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict | None = None,
+                  register_sources: bool = True) -> SparkSession:
     """Create or get a session with the package defaults.
 
-    ``master`` and ``shuffle_partitions`` are left to the cluster when not given.
+    ``master`` and ``shuffle_partitions`` are left to the cluster when not given. With
+    ``register_sources`` the package is shipped to the Python workers and the record file
+    source (``format("tfrecord")``) is registered once, at start-up, instead of by the
+    first job that reads or writes records.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,7 +40,11 @@ def build_session(master: str | None = None, app_name: str = "xrayflow",
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if register_sources:
+        from xrayflow.sources.record_source import register
+        register(spark)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
