@@ -15,6 +15,7 @@ CASES = [
     (B.build_composite_dataset, B.COMPOSITE_SQL),
     (B.class_balance, B.CLASS_BALANCE_SQL),
     (B.write_multitask_records, B.WRITE_MULTITASK_SQL),
+    (B.study_labels, B.STUDY_LABELS_SQL),
 ]
 
 
@@ -69,3 +70,31 @@ def test_records_round_trip(spark, sf001, tmp_path):
             .select(F.col("content").alias("e"), F.col("class_id").alias("c")))
     got = back.select(F.col("`image/encoded`").alias("e"), F.col("`image/class/id`").alias("c"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_study_labels_on_made_up_tree(spark, sf001, tmp_path):
+    from xrayflow.plans.bone_tree import study_labels
+    root = "file:/lake/xr-bone/"
+    # Made-up listing: a study under both label folders, a stray Thumbs.db, an upper-case
+    # label, a folder without a label, a deeper file and an unknown split folder.
+    paths = [f"{root}train/XR_HAND/patient0000001/study1_positive/image1.png",
+             f"{root}train/XR_HAND/patient0000001/study1_positive/image2.png",
+             f"{root}train/XR_HAND/patient0000001/study1_positive/Thumbs.db",
+             f"{root}train/XR_HAND/patient0000002/study1_negative/image1.png",
+             f"{root}train/XR_HAND/patient0000002/study1_positive/image1.png",
+             f"{root}valid/XR_WRIST/patient0000003/study2_Negative/image1.png",
+             f"{root}valid/XR_WRIST/patient0000003/study3/image1.png",
+             f"{root}valid/XR_WRIST/patient0000003/study4_negative/extra/image1.png",
+             f"{root}test/XR_WRIST/patient0000004/study1_negative/image1.png"]
+    spark.createDataFrame([(p, None, 1, b"x") for p in paths],
+                          "path string, modified_at timestamp, length long, content binary") \
+        .write.parquet(f"{tmp_path}/image_files.parquet")
+    spark.read.parquet(f"{sf001}/label_dictionary.parquet").write.parquet(f"{tmp_path}/label_dictionary.parquet")
+    got = {(r.patient, r.study): (r.split, r.body_part, r.n_images, list(r.labels), r.label_id, r.conflicting)
+           for r in study_labels(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("patient0000001", "study1"): ("train", "HAND", 2, ["positive"], 1, False),
+        ("patient0000002", "study1"): ("train", "HAND", 2, ["negative", "positive"], None, True),
+        ("patient0000003", "study2"): ("eval", "WRIST", 1, ["Negative"], None, False),
+        ("patient0000003", "study3"): ("eval", "WRIST", 1, ["study3"], None, False),
+    }
