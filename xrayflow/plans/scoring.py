@@ -104,18 +104,18 @@ def class_centroids(spark: SparkSession, tables: str, size: int = INPUT_SIZE) ->
     """Mean preprocessed training image of each of the 14 body-part classes.
 
     Class means come from the per-pixel moments job; only 14 vectors of ``size*size*3``
-    values reach the driver. A class with no training image gets an all-zero centroid.
+    values reach the driver, as Arrow columns. A class with no training image gets an all-zero centroid.
     """
     dictionary = read_table(spark, tables, "label_dictionary")
     entries = L.scheme_entries(dictionary, "body_part")
     labelled = composite_labels(read_table(spark, tables, "image_files"), dictionary)
     train = labelled.where(F.col("reason").isNull() & (F.col("split") == "train")).select(
         F.col("class_id").cast("string").alias("cls"), "content")
-    moments = I.pixel_moments(train, size, "cls").select("cls", "y", "x", "c", "mean")
-    rows = moments.collect()
+    moments = I.pixel_moments(train, size, "cls").select(F.col("cls").cast("int").alias("cls"), "y", "x", "c", "mean")
+    table = moments.toArrow()
     out = np.zeros((len(entries), size, size, 3))
-    for r in rows:
-        out[int(r.cls), r.y, r.x, r.c] = r.mean
+    index = tuple(table.column(name).to_numpy() for name in ("cls", "y", "x", "c"))
+    out[index] = table.column("mean").to_numpy()
     return imaging.normalize_channels(out.reshape(-1, size, size, 3)).reshape(len(entries), -1)
 
 
