@@ -161,6 +161,23 @@ def test_pixel_moments_against_numpy(small_images):
         assert r.stddev == pytest.approx(stack[:, r.y, r.x, r.c].std(), abs=1e-9)
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_pixel_moments_merge_across_partitions(small_images, partitions):
+    images = small_images.withColumn("split", F.when(F.col("path").contains("image1"), F.lit("b"))
+                                     .otherwise(F.lit("a"))).repartition(partitions)
+    stats = I.pixel_moments(images, 4, "split").collect()
+    decoded = [(p, try_decode_png(c)) for p, c in small_images.collect()]
+    for split, members in (("a", [px for p, px in decoded if px is not None and "image1" not in p]),
+                           ("b", [px for p, px in decoded if px is not None and "image1" in p])):
+        stack = np.stack([imaging.resize_bilinear(imaging.scale_to_unit(to_rgb(px)), 4, 4) for px in members])
+        rows = [r for r in stats if r.split == split]
+        assert len(rows) == 48
+        for r in rows:
+            assert r.n == len(members)
+            assert r.mean == pytest.approx(stack[:, r.y, r.x, r.c].mean(), abs=1e-9)
+            assert r.stddev == pytest.approx(stack[:, r.y, r.x, r.c].std(), abs=1e-9)
+
+
 def test_single_image_has_zero_spread(small_images):
     one = small_images.limit(1).withColumn("split", F.lit("eval"))
     assert all(r.stddev == 0.0 for r in I.pixel_moments(one, 4, "split").collect())

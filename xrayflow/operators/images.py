@@ -9,7 +9,7 @@ bytes are not a complete 8-bit PNG are left out unless the operator reports them
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xrayflow.functions import imaging
@@ -180,14 +180,62 @@ def preprocess_eval(df: DataFrame, height: int, width: int) -> DataFrame:
     return _decoded(df, kernel, "path string, data array<float>")
 
 
+def _merge_moments(partials: DataFrame, group: str) -> DataFrame:
+    """Merge the ``(n, mean, m2)`` vectors of each ``group`` value within every partition.
+
+    Vectors are read straight from the Arrow list columns and combined with Chan's formula
+    one at a time, so a task holds one running vector per group however many it merges.
+    """
+    import pyarrow as pa
+
+    from xrayflow.session import ship_package
+    ship_package(partials.sparkSession)
+    schema = partials.schema
+
+    def vectors(column):
+        offsets = np.asarray(column.offsets)
+        values = column.values.to_numpy(zero_copy_only=False)
+        return [values[offsets[i]:offsets[i + 1]] for i in range(len(column))]
+
+    def run(batches):
+        acc = {}
+        for batch in batches:
+            rows = zip(batch.column(group).to_pylist(), batch.column("n").to_pylist(),
+                       vectors(batch.column("mean")), vectors(batch.column("m2")))
+            for key, n, mean, m2 in rows:
+                state = acc.get(key)
+                if state is None:
+                    acc[key] = [n, mean.astype(np.float64), m2.astype(np.float64)]
+                    continue
+                total = state[0] + n
+                delta = mean - state[1]
+                state[1] = state[1] + delta * (n / total)
+                state[2] = state[2] + m2 + delta * delta * (state[0] * n / total)
+                state[0] = total
+        for key, (n, mean, m2) in acc.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key], pa.string()), pa.array([n], pa.int64()),
+                 pa.array([mean], pa.list_(pa.float64())), pa.array([m2], pa.list_(pa.float64()))],
+                names=[group, "n", "mean", "m2"])
+
+    return partials.mapInArrow(run, schema)
+
+
+# Partials of one group are first merged in this many separate tasks, then in one.
+MOMENT_MERGE_FAN_IN = 256
+
+
 def pixel_moments(df: DataFrame, size: int, group: str) -> DataFrame:
     """Per-pixel count, mean and population stddev of images resized to ``size x size``,
     for each value of the column ``group``.
 
     Each task folds its images into one running (count, mean, M2) vector per group with
     NumPy (Welford's update), so the shuffle carries one vector per task and group, never
-    one row per pixel of every image. Spark then merges those partial vectors per pixel
-    with Chan's formula, which keeps a one-image group at exactly zero spread.
+    one row per pixel of every image. The vectors are then merged with Chan's formula in two
+    levels: partials spread by their source partition over ``MOMENT_MERGE_FAN_IN`` slots
+    per group, then one vector per group, so no task receives every partial of a large
+    group and only the final vectors become per-pixel rows. Chan's formula keeps a
+    one-image group at exactly zero spread.
     """
     n_values = size * size * 3
 
@@ -212,14 +260,11 @@ def pixel_moments(df: DataFrame, size: int, group: str) -> DataFrame:
 
     partials = map_partitions(df.select(group, "content"), fold,
                               f"{group} string, n bigint, mean array<double>, m2 array<double>")
-    cells = partials.select(group, "n", F.posexplode(F.arrays_zip("mean", "m2")).alias("i", "v"))
-    cells = cells.select(group, "n", "i", F.col("v.mean").alias("mean"), F.col("v.m2").alias("m2"))
-    per_pixel = Window.partitionBy(group, "i")
-    cells = cells.withColumn("total", F.sum("n").over(per_pixel))
-    cells = cells.withColumn("grand", F.sum(F.col("n") * F.col("mean")).over(per_pixel) / F.col("total"))
-    merged = (cells.groupBy(group, "i")
-              .agg(F.first("total").alias("n"), F.first("grand").alias("mean"),
-                   (F.sum("m2") + F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2)).alias("m2")))
+    slot = F.pmod(F.spark_partition_id(), F.lit(MOMENT_MERGE_FAN_IN))
+    spread = partials.withColumn("_slot", slot).repartition(group, "_slot").drop("_slot")
+    final = _merge_moments(_merge_moments(spread, group).repartition(group), group)
+    merged = final.select(group, "n", F.posexplode(F.arrays_zip("mean", "m2")).alias("i", "v")).select(
+        group, "i", "n", F.col("v.mean").alias("mean"), F.col("v.m2").alias("m2"))
     return merged.select(
         group,
         (F.col("i") / (size * 3)).cast("int").alias("y"),
