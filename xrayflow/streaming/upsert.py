@@ -9,7 +9,6 @@ applying the same batch again leaves the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from xrayflow.sources.record_source import filesystem
 
