@@ -235,3 +235,24 @@ def test_requested_shard_count_is_honoured(spark, sf001, tmp_path):
     assert back.count() == rows.count()
     stats = read_records(spark, os.path.join(out, "stats", "*.tfrecord"), "`image/stats/gen_mean` float")
     assert stats.count() == rows.count()
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_score_coverage_against_brute_force(spark, request, monkeypatch, folder, limit):
+    import duckdb
+    tables = request.getfixturevalue(folder)
+    monkeypatch.setattr(J, "MAX_BROADCAST_PATHS", limit)
+    got = {r.run_id: (r.n_scores, r.n_images, r.n_missing, r.n_broken) for r in J.score_coverage(spark, tables).collect()}
+    con = duckdb.connect()
+    files = dict(con.execute(f"SELECT path, content FROM '{tables}/image_files.parquet'").fetchall())
+    pairs = con.execute(f"SELECT DISTINCT run_id, image_path FROM '{tables}/class_logits.parquet'").fetchall()
+    n_scores = dict(con.execute(f"SELECT run_id, count(DISTINCT score_id) FROM '{tables}/class_logits.parquet' "
+                                "GROUP BY run_id").fetchall())
+    want = {}
+    for run, n in n_scores.items():
+        paths = [p for r, p in pairs if r == run]
+        missing = sum(1 for p in paths if p not in files)
+        broken = sum(1 for p in paths if p in files and try_decode_png(files[p]) is None)
+        want[run] = (n, len(paths), missing, broken)
+    assert got == want

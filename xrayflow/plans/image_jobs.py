@@ -274,17 +274,27 @@ def scan_records(spark: SparkSession, tables: str, phase: str = "train", output:
     return records.select(F.col("`image/encoded`").alias("encoded"), F.col("`image/class/id`").alias("class_id"))
 
 
+# Scored paths up to this many are broadcast so that only scored files are decoded; beyond
+# it every stored file is decoded in place, which moves no image bytes across the network.
+MAX_BROADCAST_PATHS = 500_000
+
+
 def score_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per run: scores, scored images, and scored images whose file is missing or broken.
 
     Scores are reduced to distinct ``(run, image)`` pairs before the join, so an image
-    scored very often meets the file table once per run; the file side decodes each file
-    once to test it.
+    scored very often meets the file table once per run. The file side decodes each file
+    once to test it; when the distinct scored paths fit ``MAX_BROADCAST_PATHS`` (counted
+    with a bounded job), they are broadcast first so that unscored files are not decoded.
     """
     scores = read_table(spark, tables, "class_logits").select("score_id", "run_id", "image_path")
     per_run = scores.groupBy("run_id").agg(F.count_distinct("score_id").alias("n_scores"))
     pairs = scores.select("run_id", "image_path").distinct()
-    probed = I.probe(_images(spark, tables)).select(F.col("path").alias("image_path"), "decoded")
+    files = _images(spark, tables)
+    scored = scores.select(F.col("image_path").alias("path")).where(F.col("path").isNotNull()).distinct()
+    if scored.limit(MAX_BROADCAST_PATHS + 1).count() <= MAX_BROADCAST_PATHS:
+        files = files.join(F.broadcast(scored), "path", "left_semi")
+    probed = I.probe(files).select(F.col("path").alias("image_path"), "decoded")
     status = (pairs.join(probed, "image_path", "left")
               .groupBy("run_id")
               .agg(F.count(F.lit(1)).alias("n_images"),
