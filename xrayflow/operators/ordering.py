@@ -75,3 +75,25 @@ def repeat_epochs(df: DataFrame, key: str, seed, epochs: int, buckets: int = DEF
 def coin(seed, key, purpose: str, p: float = 0.5) -> Column:
     """A reproducible Bernoulli(p) draw per key (a column name or a Column)."""
     return seeded_hash(seed, F.lit(purpose), key) < F.lit(int(p * (1 << 60)))
+
+
+def running_offsets(df: DataFrame, order: list, weight: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Adds ``_offset``: the number of rows (or the sum of ``weight``) before each row in the
+    total ``order``, which must not tie.
+
+    Rows are range-partitioned on ``order``; each range is totalled, a range starts after
+    the totals of all lower ranges (a running sum over one row per range, at most
+    ``partitions`` rows, broadcast), and rows are counted within their own range. No task
+    sees more than its range.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    amount = F.col(weight) if weight else F.lit(1)
+    ranged = (df.repartitionByRange(n, *order)
+              .withColumn("_range", F.spark_partition_id()).withColumn("_amount", amount.cast("bigint")))
+    totals = ranged.groupBy("_range").agg(F.sum("_amount").alias("_total"))
+    lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_range", F.coalesce(F.sum("_total").over(lower), F.lit(0)).alias("_start"))
+    before = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(starts), "_range")
+            .withColumn("_offset", F.col("_start") + F.coalesce(F.sum("_amount").over(before), F.lit(0)))
+            .drop("_range", "_amount", "_start"))
