@@ -13,8 +13,12 @@ TAG_COLUMNS = ["repo", "typo", "spec", "origin", "url"]
 
 
 def _tag_versions(tags: DataFrame) -> DataFrame:
-    """Per path: tag rows, distinct tag rows (nulls equal) and one version's values."""
-    counted = tags.repartition("path").groupBy("path", *TAG_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+    """Per path: tag rows, distinct tag rows (nulls equal) and one version's values.
+
+    Both aggregations combine on the map side first, so a path with very many tag rows is
+    reduced to its distinct versions before any task receives it.
+    """
+    counted = tags.groupBy("path", *TAG_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
     return counted.groupBy("path").agg(
         F.sum("_rows").alias("n_tag_rows"), F.count(F.lit(1)).alias("n_versions"),
         *[F.first(c).alias(c) for c in TAG_COLUMNS],
