@@ -17,11 +17,12 @@ from xrayflow.operators import labels as L
 def manifest_versions(manifest: DataFrame) -> DataFrame:
     """Per image: ``n_rows``, ``n_versions`` (distinct rows, nulls equal) and one version's columns.
 
-    The manifest is hash-partitioned by image once; the distinct rows and the per-image
-    aggregate both reuse that partitioning, so there is a single shuffle.
+    Repeated rows are combined on the map side before the first shuffle and the distinct
+    versions again before the second, so an image repeated very often reaches one task as
+    a handful of versions, not as all of its copies.
     """
     others = [c for c in manifest.columns if c != "image_index"]
-    counted = manifest.repartition("image_index").groupBy(*manifest.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = manifest.groupBy(*manifest.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (counted.groupBy("image_index")
             .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"),
                  *[F.first(c).alias(c) for c in others],
