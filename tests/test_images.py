@@ -256,3 +256,16 @@ def test_score_coverage_against_brute_force(spark, request, monkeypatch, folder,
         broken = sum(1 for p in paths if p in files and try_decode_png(files[p]) is None)
         want[run] = (n, len(paths), missing, broken)
     assert got == want
+
+
+def test_folder_records_same_with_and_without_broadcast(spark, odd, tmp_path, monkeypatch):
+    from xrayflow.sources.record_source import read_records
+    schema = "`image/encoded` binary, `image/class/id` long, _file string"
+    out = {}
+    for limit in (0, 1_000_000):
+        monkeypatch.setattr(J, "MAX_BROADCAST_PATHS", limit)
+        folder = str(tmp_path / f"limit{limit}")
+        J.build_folder_dataset(spark, odd, output=folder)
+        out[limit] = sorted((r._file, r["image/class/id"], bytes(r["image/encoded"]))
+                            for r in read_records(spark, f"{folder}/records/*.tfrecord", schema).collect())
+    assert out[0] == out[1_000_000] and len(out[0]) > 0

@@ -19,6 +19,10 @@ from xrayflow.tables import read_table
 CROP_SEED = 7
 FLIP_SEED = 11
 
+# Path lists up to this many rows (checked with a bounded count) are broadcast to filter
+# stored files without shuffling their bytes; longer lists take a shuffled join instead.
+MAX_BROADCAST_PATHS = 500_000
+
 
 def _images(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "image_files").select("path", "content")
@@ -221,7 +225,13 @@ def build_folder_dataset(spark: SparkSession, tables: str, output: str | None =
     rejects = (labelled.select("path", "reason").join(decodable, "path", "left_anti")
                .select("path", F.coalesce(F.col("reason"), F.lit("undecodable")).alias("reason")))
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    accepted = known.join(rows.select("path"), "path", "left_semi")
+    # Undecodable files are few: found on narrow path columns and, up to a checked count,
+    # broadcast, so the image bytes are not shuffled to drop them before the record write.
+    undecodable = known.select("path").join(decodable, "path", "left_anti")
+    if undecodable.limit(MAX_BROADCAST_PATHS + 1).count() <= MAX_BROADCAST_PATHS:
+        accepted = known.join(F.broadcast(undecodable), "path", "left_anti")
+    else:
+        accepted = known.join(decodable, "path", "left_semi")
     counts = shard_counts(accepted, ["train", "eval"], shards)
     write_records(accepted.select(shard_file_column(name, counts).alias("_file"),
                                   F.col("content").alias("image/encoded"),
@@ -274,11 +284,6 @@ def scan_records(spark: SparkSession, tables: str, phase: str = "train", output:
     return records.select(F.col("`image/encoded`").alias("encoded"), F.col("`image/class/id`").alias("class_id"))
 
 
-# Scored paths up to this many are broadcast so that only scored files are decoded; beyond
-# it every stored file is decoded in place, which moves no image bytes across the network.
-MAX_BROADCAST_PATHS = 500_000
-
-
 def score_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per run: scores, scored images, and scored images whose file is missing or broken.
 
