@@ -41,3 +41,12 @@ def test_multilabel_beats_label_frequencies(spark, sf001, tmp_path):
     for r in rows:
         assert len(r.probs) == 15 and all(0 <= p <= 1 for p in r.probs)
         assert r.pred == [1.0 if p >= 0.5 else 0.0 for p in r.probs]
+
+
+def test_chest_features_same_with_and_without_broadcast(spark, odd, monkeypatch):
+    from xrayflow.plans import models as M
+    out = {}
+    for limit in (0, 1_000_000):
+        monkeypatch.setattr(M, "MAX_BROADCAST_PATHS", limit)
+        out[limit] = sorted((r.image_index, tuple(r.labels), tuple(r.x)) for r in M.chest_features(spark, odd).collect())
+    assert out[0] == out[1_000_000] and len(out[0]) > 0

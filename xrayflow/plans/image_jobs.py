@@ -10,8 +10,8 @@ from xrayflow.operators import files as FL
 from xrayflow.operators import images as I
 from xrayflow.operators import labels as L
 from xrayflow.operators import ordering as O
-from xrayflow.plans.common import (BONE_ROOT, CHEST_IMAGES, CHEST_ROOT, output_folder, shard_counts, shard_file_column,
-                                   shard_file_names, stage)
+from xrayflow.plans.common import (BONE_ROOT, CHEST_IMAGES, CHEST_ROOT, MAX_BROADCAST_PATHS, output_folder,
+                                   shard_counts, shard_file_column, shard_file_names, stage)
 from xrayflow.sources.record_source import write_records
 from xrayflow.tables import read_table
 
@@ -19,10 +19,6 @@ from xrayflow.tables import read_table
 CROP_SEED = 7
 FLIP_SEED = 11
 
-# Path lists up to this many rows (checked with a bounded count) are broadcast to filter
-# stored files without shuffling their bytes; longer lists take a shuffled join instead.
-MAX_BROADCAST_PATHS = 500_000
-
 
 def _images(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "image_files").select("path", "content")

@@ -20,7 +20,7 @@ from xrayflow.operators import features as FT
 from xrayflow.operators import images as I
 from xrayflow.operators import labels as L
 from xrayflow.plans.chest_dataset import accepted_manifest
-from xrayflow.plans.common import output_folder, stage
+from xrayflow.plans.common import CHEST_IMAGES, MAX_BROADCAST_PATHS, output_folder, stage
 from xrayflow.tables import read_table
 
 # Seed of the train/eval holdout; about this share of rows is held out for evaluation.
@@ -74,9 +74,18 @@ def chest_features(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted chest images with their 15 labels and four intensity features."""
     names = L.names_in_order(L.scheme_entries(read_table(spark, tables, "label_dictionary"), "findings"))
     files = read_table(spark, tables, "image_files").select("path", "content")
-    accepted = accepted_manifest(read_table(spark, tables, "finding_manifest"), files, names)
-    accepted = accepted.where(F.col("reason").isNull()).select("image_index", "path", "labels")
-    stats = I.image_statistics(files.join(accepted.select("path"), "path", "left_semi"))
+    checked = accepted_manifest(read_table(spark, tables, "finding_manifest"), files, names)
+    accepted = checked.where(F.col("reason").isNull()).select("image_index", "path", "labels")
+    # Rejected images are few: up to a checked count their paths are broadcast and only
+    # they are skipped, so image bytes are decoded where they are stored instead of being
+    # shuffled for a join (files without a manifest row are decoded, then dropped below).
+    rejected = checked.where(F.col("reason").isNotNull() & F.col("path").isNotNull()).select("path")
+    chest = files.where(F.col("path").startswith(CHEST_IMAGES))
+    if rejected.limit(MAX_BROADCAST_PATHS + 1).count() <= MAX_BROADCAST_PATHS:
+        to_decode = chest.join(F.broadcast(rejected), "path", "left_anti")
+    else:
+        to_decode = chest.join(accepted.select("path"), "path", "left_semi")
+    stats = I.image_statistics(to_decode)
     return (accepted.join(stats.select("path", "gen_mean", "gen_stddev", "height", "width"), "path")
             .select("image_index", "labels",
                     F.array("gen_mean", "gen_stddev", F.col("height").cast("double"),
