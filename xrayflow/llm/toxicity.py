@@ -181,10 +181,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     # At most ``max_rows`` ids and labels: small enough to send to every task.
     texts = docs.select("text", "doc_id").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     # Of edited copies one is enough: they share the smallest hash of three words in a row.
-    words = F.split("text", r"\s+")
-    runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0))),
-                       lambda i: F.xxhash64(F.slice(words, i + 1, F.lit(3))))
-    sample = store(texts.withColumn("low", F.array_min(runs)).dropDuplicates(["low", "toxic"]), "toxic-sample")
+    runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0))),
+                       lambda i: F.xxhash64(F.slice("words", i + 1, F.lit(3))))
+    sample = store(texts.withColumn("words", F.split("text", r"\s+")).withColumn("low", F.array_min(runs))
+                   .drop("words").dropDuplicates(["low", "toxic"]), "toxic-sample")
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
