@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xrayflow.llm.benchmark_overlap import benchmark_overlap
 from xrayflow.llm.main_text import extract_main_text
 from xrayflow.llm.near_duplicates import near_duplicates
+from xrayflow.llm.personal_data import find_personal_data
+from xrayflow.llm.repeated_passages import remove_repeats
+from xrayflow.llm.secret_scan import find_secrets
+from xrayflow.llm.text_columns import spell_spans
+from xrayflow.llm.text_quality import judge_quality
 from xrayflow.llm.token_counts import count_tokens
 from xrayflow.llm.toxicity import fit_toxicity, score_toxicity
 from xrayflow.llm.word_bpe import decode_ids, encode_texts
@@ -25,12 +31,48 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicates(_table(spark, tables, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document, how many stand in a passage that occurred before, and a digest of the rest."""
+    return remove_repeats(_table(spark, tables, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it needs more than one training sequence."""
     counts = count_tokens(_table(spark, tables, "documents"))
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality measures of every document and whether it is in line with its language and source."""
+    return judge_quality(_table(spark, tables, "documents"))
+
+
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Places of personal data in every document, with counts and a digest of those in fixed formats."""
+    return find_personal_data(_table(spark, tables, "documents")).select(
+        "doc_id", *[_count("base", kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(spell_spans("base"), 256).alias("base_sha256"), spell_spans("spans").alias("spans"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Places of secrets in every document, with counts and a digest of those in known formats."""
+    return find_secrets(_table(spark, tables, "documents").select("doc_id", "text")).select(
+        "doc_id", *[_count("known_spans", kind) for kind in ("assign", "access", "hex")],
+        F.sha2(spell_spans("known_spans"), 256).alias("base_sha256"), spell_spans("spans").alias("spans"))
+
+
+def document_benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document that also stand in a benchmark item, and a digest of the items met."""
+    found = benchmark_overlap(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of the token ids of every document and of the text that they decode to."""
     coded = decode_ids(encode_texts(_table(spark, tables, "documents")))
