@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xrayflow.llm.components import connected_components
-from xrayflow.llm.staging import arrow_stage, store
+from xrayflow.llm.staging import arrow_stage, free_name, store
 from xrayflow.llm.word_hashes import Words, fits, mix, sequence_hashes, words_of
 
 # Seven minima a band: a pair at similarity 0.8 shares none of 48 bands once in 80,000 times.
@@ -82,6 +82,7 @@ def _sketch(docs: DataFrame, length: int) -> DataFrame:
                 flat, sizes = shingle_sets(words, length)
                 some = np.flatnonzero(sizes)
                 out = {"doc_id": batch.column("doc_id").slice(words.row, len(sizes)), "n_shingles": sizes,
+                       "text_key": batch.column("text_key").slice(words.row, len(sizes)),
                        "key": pa.nulls(len(sizes), pa.int64()), "bands": pa.nulls(len(sizes), pa.list_(pa.int64())),
                        "signature": pa.nulls(len(sizes), pa.large_binary())}
                 if len(some):
@@ -104,7 +105,7 @@ def _sketch(docs: DataFrame, length: int) -> DataFrame:
                     out["signature"] = _binary(signs, np.full(len(some), BANDS * ROWS)).take(index)
                 yield out
 
-    return arrow_stage(docs, run, "doc_id long, n_shingles long, key long, bands array<long>, signature binary")
+    return arrow_stage(docs, run, "doc_id long, text_key long, n_shingles long, key long, bands array<long>, signature binary")
 
 
 def _sets(docs: DataFrame, length: int) -> DataFrame:
@@ -211,14 +212,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
     Words are split at ASCII white space with A-Z lowered. Returns one row per input row:
     ``doc_id``, ``n_shingles`` (distinct shingles), ``component_id`` (smallest ``doc_id``
     reachable over links of at least ``percent`` similarity, itself included), ``kept``
-    (whether that is its own) and ``class_key`` (equal for equal shingle sets).
+    (whether that is its own), ``group_key`` (equal within a component, null without shingles)
+    and ``text_key`` (``xxhash64`` of the text).
 
     A null or wordless text has no shingles, is linked with nothing and is kept. A null
     ``doc_id`` never names a component that has another id. Repeated rows form one class and
     get the same answer. An empty table gives an empty result; further columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = store(_sketch(docs, shingle_words), "near-sketches")
+    sketches = store(_sketch(docs.withColumn("text_key", F.xxhash64("text")), shingle_words), "near-sketches")
     some = sketches.where("key is not null")
 
     # Buckets with more than one class; equal (band, class) entries are combined before the shuffle.
@@ -259,8 +261,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
     labels = first.join(known.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
     lowest = labels.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = labels.join(lowest, "component").select(F.col("key").alias("class_key"), "component_id")
-    out = sketches.select("doc_id", "n_shingles", F.col("key").alias("class_key")).join(named, "class_key", "left")
-    component = F.when(F.col("class_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    named = labels.join(lowest, "component").select("key", "component_id", F.col("component").alias("group_key"))
+    out = sketches.select("doc_id", "text_key", "n_shingles", "key").join(named, "key", "left")
+    component = F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
-                      F.col("doc_id").eqNullSafe(component).alias("kept"), "class_key")
+                      F.col("doc_id").eqNullSafe(component).alias("kept"), "group_key", "text_key")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row left of each group of near copies: the one with the smallest ``doc_id``.
+
+    Texts without words are copies of nothing and stay. Rows that repeat both id and text are one
+    document. Groups are reduced to one small row each before the texts are read again."""
+    groups = near_duplicates(docs, shingle_words, percent)
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    some = groups.where("group_key is not null").groupBy("group_key").agg(F.min(row).alias("r")).select("r.doc_id", "r.text_key")
+    wordless = groups.where("group_key is null").select("doc_id", "text_key")
+    row_key = lambda doc_id, text_key: F.xxhash64(doc_id, F.lit("/"), text_key)
+    name = free_name(docs, "row_key")
+    kept = some.unionAll(wordless).select(row_key("doc_id", "text_key").alias(name)).distinct()
+    keyed = docs.withColumn(name, row_key(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"))))
+    return keyed.join(store(kept, "near-kept").hint("shuffle_hash"), name, "left_semi").dropDuplicates([name]).drop(name)

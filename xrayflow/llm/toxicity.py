@@ -128,7 +128,7 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]) -> DataF
                        "exact": exact, "near": near, "misspelled": misspelled}
 
     kinds = dict(docs.dtypes)
-    return arrow_stage(docs.select(*keep, "text"), run, ", ".join(f"`{n}` {kinds[n]}" for n in keep)
+    return arrow_stage(docs.select(*keep, *({"text"} - set(keep))), run, ", ".join(f"`{n}` {kinds[n]}" for n in keep)
                        + ", exact double, near double, misspelled array<string>")
 
 
@@ -215,12 +215,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and ``hits`` (weighed terms) of every whole text of ``docs``.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns, ``score`` (0 to 1) and ``hits`` (weighed terms) of every whole text of ``docs``.
 
     A null or empty text scores as one without hits. Only the text decides the score; repeated
     rows score alike, and null ids, an empty table and further columns do no harm."""
     bias, direct, near = model.weights
     power = (F.lit(bias) + direct * F.least("exact", F.lit(3.0)) + near * F.least("near", F.lit(3.0)))
-    return _hits(docs.select("doc_id", "text"), model, ("doc_id",)).select(
-        "doc_id", (1 / (1 + F.exp(-power))).alias("score"), (F.col("exact") + F.col("near")).alias("hits"))
+    return _hits(docs, model, keep).select(
+        *keep, (1 / (1 + F.exp(-power))).alias("score"), (F.col("exact") + F.col("near")).alias("hits"))
