@@ -5,17 +5,17 @@ threshold. The steps are:
 
 1. Each text gets its shingle set, a key of that set and ``BANDS * ROWS`` universal hash
    minima. Texts with equal sets form one class and are represented once from there on.
-2. Classes that agree in all minima of a band share a bucket. In each bucket, every class is
-   compared with one leader: the class that meets most others over all its buckets, usually
-   the original of a group of edited copies. Work is linear in the size of a bucket.
-3. Links give first components. Only classes that share a bucket with another component
-   are then compared with the members of that component, so nothing is compared within
-   a component that is already known to hang together.
+2. Classes that agree in all minima of a band share a bucket. Each bucket has one leader: the
+   class that meets most others over all its buckets, usually the original of a group of edited
+   copies. Every class is compared with the best leader of its buckets.
+3. Links give first components. The classes of a leader's buckets form its group. Where a group
+   still holds several components, those outside the largest one are compared with all
+   of the group, so nothing is compared inside a component that is known to hang together.
 4. A comparison first estimates the similarity from the signatures and then counts
    the intersection of the full sets.
 
 Comparisons run in blocks of bounded size that are spread over all tasks; no bucket, group
-of copies or component is gathered in one place.
+of copies or component is gathered in one place, and no table of pairs is made.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ from xrayflow.llm.word_hashes import Words, fits, mix, sequence_hashes, words_of
 # Seven minima a band: a pair at similarity 0.8 shares none of 48 bands once in 80,000 times.
 BANDS, ROWS = 48, 7
 # A signature of 336 minima is off by 0.022 (one standard deviation) at similarity 0.8.
-SIGNATURE_SLACK = 0.12
-BLOCK_SHINGLES = 200_000
+SIGNATURE_SLACK = 0.1
+BLOCK_SHINGLES = 500_000
 
 _random = np.random.default_rng(20260301)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -109,7 +109,7 @@ def _sketch(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, length: int) -> DataFrame:
-    """``(key, payload)`` with the full shingle set of each text that has one."""
+    """``(key, shingles)`` with the full shingle set of each text that has one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for words in words_of(batch.column("text"), lower=True):
@@ -117,93 +117,80 @@ def _sets(docs: DataFrame, length: int) -> DataFrame:
                 sizes = sizes[sizes > 0]
                 if len(sizes):
                     keys = _set_keys(flat, np.cumsum(sizes) - sizes, sizes).view(np.int64)
-                    yield {"key": keys, "payload": _binary(flat.tobytes(), sizes * 8)}
+                    yield {"key": keys, "shingles": _binary(flat.tobytes(), sizes * 8)}
 
-    return arrow_stage(docs, run, "key long, payload binary")
+    return arrow_stage(docs, run, "key long, shingles binary")
 
 
-def _blocks(targets: DataFrame, members: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Lay out the comparisons of ``targets (key, target, n)`` with all ``members (target, key,
-    n)`` of their target as blocks: both sides are cut by their number of shingles and each
-    part of one meets each part of the other."""
+def _blocks(asked: DataFrame, known: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Lay out the comparisons of ``asked (key, target, component, n)`` with all rows of ``known``
+    (same columns) of their target as blocks: both sides are cut by their number of shingles
+    and each part of one meets each part of the other."""
     parts = lambda name: F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES)).cast("int").alias(name)
-    shape = members.groupBy("target").agg(parts("across")).join(targets.groupBy("target").agg(parts("down")), "target")
+    shape = known.groupBy("target").agg(parts("across")).join(asked.groupBy("target").agg(parts("down")), "target")
     part = lambda n: F.pmod(F.hash("key"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    known = members.join(shape, "target").select("target", "key", "down", part("across").alias("i"), F.lit(0).alias("role"))
-    asked = targets.join(shape, "target").select("target", "key", "across", part("down").alias("j"), F.lit(1).alias("role"))
-    rows = known.select("target", "i", every("down").alias("j"), "role", "key").unionAll(
-        asked.select("target", every("across").alias("i"), "j", "role", "key"))
+    columns = ("key", "component", "target")
+    rows = (known.join(shape, "target").select(*columns, part("across").alias("i"), every("down").alias("j"), F.lit(0).alias("role"))
+            .unionAll(asked.join(shape, "target").select(*columns, every("across").alias("i"), part("down").alias("j"), F.lit(1).alias("role"))))
     return (rows.join(payloads, "key").repartition("target", "i", "j")
             .sortWithinPartitions("target", "i", "j", "role"))
 
 
-def _compare(blocks: DataFrame, matches) -> DataFrame:
-    """Apply ``matches(members, query) -> matching positions`` to each block, and return one
-    ``(a, target, b)`` for a query ``a`` and its first match ``b`` in the block."""
+class Block:
+    """Texts of one block, to be compared with others. Links found so far join their components,
+    so that each component is linked once and links never outnumber the texts."""
+
+    def __init__(self, known: list[tuple[int, int, bytes, bytes]], percent: int):
+        self.percent, self.least = percent, (percent / 100 - SIGNATURE_SLACK) * BANDS * ROWS
+        self.keys = [k[0] for k in known]
+        self.labels = np.array([k[1] for k in known])
+        self.signatures = np.frombuffer(b"".join(k[2] for k in known), np.uint8).reshape(len(known), -1)
+        self.sets = [np.frombuffer(k[3], np.uint64) for k in known]
+        self.sizes = np.array([len(s) for s in self.sets])
+        self.joined: dict[int, int] = {}
+
+    def links(self, component: int, signature: bytes, shingles: bytes) -> Iterator[int]:
+        """Keys of the texts that link the given one with further components."""
+        while component in self.joined:
+            component = self.joined[component]
+        own, signature = np.frombuffer(shingles, np.uint64), np.frombuffer(signature, np.uint8)
+        fits = 100 * np.minimum(self.sizes, len(own)) >= self.percent * np.maximum(self.sizes, len(own))
+        near = np.flatnonzero(fits & (self.labels != component))
+        near = near[(self.signatures[near] == signature).sum(1) >= self.least]
+        if not len(near):
+            return
+        flat, sizes = np.concatenate([self.sets[i] for i in near]), self.sizes[near]
+        at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+        shared = np.add.reduceat((own[at] == flat).astype(np.int64), np.cumsum(sizes) - sizes)
+        for i in near[100 * shared >= self.percent * (sizes + len(own) - shared)]:
+            other = int(self.labels[i])
+            if other != component:
+                self.joined[other] = component
+                self.labels[self.labels == other] = component
+                yield self.keys[i]
+
+
+def _links(asked: DataFrame, known: DataFrame, payloads: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between ``asked`` and ``known`` texts of the same target that join components."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        block, keys, known, ready = None, [], [], None
+        place, known, block = None, [], None
         for batch in batches:
-            found = {"a": [], "target": [], "b": []}
-            names = ("target", "i", "j", "role", "key", "payload")
-            for target, i, j, role, key, payload in zip(*(batch.column(n).to_pylist() for n in names)):
-                if block != (target, i, j):
-                    block, keys, known, ready = (target, i, j), [], [], None
+            a, b = [], []
+            names = ("target", "i", "j", "role", "key", "component", "signature", "shingles")
+            for target, i, j, role, key, component, signature, shingles in zip(*(batch.column(n).to_pylist() for n in names)):
+                if place != (target, i, j):
+                    place, known, block = (target, i, j), [], None
                 if role == 0:
-                    keys.append(key)
-                    known.append(payload)
-                    continue
-                if ready is None and known:
-                    ready = matches.prepare(known)
-                hits = matches(ready, payload) if known else ()
-                if len(hits):
-                    found["a"].append(key)
-                    found["target"].append(target)
-                    found["b"].append(keys[int(hits[0])])
-            yield found
-
-    return arrow_stage(blocks, run, "a long, target long, b long")
-
-
-class SimilarSignatures:
-    """Members whose share of equal minima allows for the wanted similarity."""
-
-    def __init__(self, percent: int):
-        self.least = (percent / 100 - SIGNATURE_SLACK) * BANDS * ROWS
-
-    def prepare(self, known: list[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join(known), np.uint8).reshape(len(known), -1)
-
-    def __call__(self, ready: np.ndarray, query: bytes) -> np.ndarray:
-        return np.flatnonzero((ready == np.frombuffer(query, np.uint8)).sum(1) >= self.least)
-
-
-class SimilarSets:
-    """Members whose full shingle sets reach the wanted similarity."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-
-    def prepare(self, known: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sizes = np.array([len(x) // 8 for x in known])
-        return np.frombuffer(b"".join(known), np.uint64), np.cumsum(sizes) - sizes, sizes
-
-    def __call__(self, ready: tuple[np.ndarray, np.ndarray, np.ndarray], query: bytes) -> np.ndarray:
-        flat, starts, sizes = ready
-        own = np.frombuffer(query, np.uint64)
-        at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
-        shared = np.add.reduceat((own[at] == flat).astype(np.int64), starts)
-        return np.flatnonzero(100 * shared >= self.percent * (sizes + len(own) - shared))
-
+                    known.append((key, component, signature, shingles))
+                elif known:
+                    block = block or Block(known, percent)
+                    found = list(block.links(component, signature, shingles))
+                    a += [key] * len(found)
+                    b += found
+            yield {"a": a, "b": b}
 
-def _links(targets: DataFrame, members: DataFrame, signatures: DataFrame, sets: DataFrame,
-           percent: int) -> DataFrame:
-    """Links ``(a, b)`` between queries and members of their targets, one per query and block."""
-    close = _compare(_blocks(targets, members, signatures), SimilarSignatures(percent))
-    close = store(close.select(F.col("a").alias("key"), "target").distinct(), "near-similar")
-    asked = targets.join(close, ["key", "target"])
-    wanted = members.join(close.select("target").distinct(), "target", "left_semi")
-    return store(_compare(_blocks(asked, wanted, sets), SimilarSets(percent)).select("a", "b"), "near-links")
+    return store(arrow_stage(_blocks(asked, known, payloads), run, "a long, b long"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:
@@ -232,30 +219,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
     first = some.groupBy("key").agg(F.min("doc_id").alias("first_id"))
     asked = first.join(classes, "key", "left_semi").select(F.col("first_id").alias("doc_id")).distinct()
     texts = docs.join(asked.hint("shuffle_hash"), docs.doc_id.eqNullSafe(asked.doc_id), "left_semi")
-    sets = store(_sets(texts, shingle_words).dropDuplicates(["key"]), "near-sets")
-    signatures = store(some.join(classes, "key", "left_semi").select("key", F.col("signature").alias("payload"))
-                       .dropDuplicates(["key"]), "near-signatures")
+    signatures = some.join(classes, "key", "left_semi").select("key", "signature").dropDuplicates(["key"])
+    payloads = store(_sets(texts, shingle_words).dropDuplicates(["key"]).join(signatures, "key"), "near-payloads")
 
     leaders = (shared.join(classes.select("key", "met"), "key").groupBy("band")
-               .agg(F.max(F.struct("met", "key", "n")).alias("top"))
-               .select("band", F.col("top.key").alias("target"), F.col("top.n").alias("n_target")))
-    near_size = f"100 * least(n, n_target) >= {percent} * greatest(n, n_target)"
-    stars = shared.join(leaders, "band").where(f"key <> target and {near_size}").select("key", "target", "n").distinct()
-    alone = classes.select(F.col("key").alias("target"), "key", "n")
-    links = _links(store(stars, "near-stars"), alone, signatures, sets, percent)
-    known = connected_components(links)
-
-    # Classes that still share a bucket with another component: the smaller component asks the larger.
-    named = store(classes.join(known.withColumnRenamed("node", "key"), "key", "left")
-                  .select("key", "n", F.coalesce("component", "key").alias("target")), "near-first")
-    sizes = named.groupBy("target").agg(F.count("*").alias("size"), F.min("n").alias("low"), F.max("n").alias("high"))
-    placed = store(shared.select("band", "key").join(named, "key").join(sizes, "target"), "near-placed")
-    there = placed.select("band", F.struct("size", "target").alias("to"), "low", "high").distinct()
-    here = placed.select("band", "key", "n", F.struct("size", "target").alias("from"))
-    apart = (here.join(there, "band").where("from < to")
-             .where(f"100 * n >= {percent} * low and {percent} * n <= 100 * high")
-             .select("key", F.col("to.target").alias("target"), "n").distinct())
-    late = _links(store(apart, "near-apart"), named, signatures, sets, percent)
+               .agg(F.max(F.struct("met", "key")).alias("leader")))
+    groups = store(shared.join(leaders, "band").groupBy("key", "n").agg(F.collect_set("leader").alias("leaders")), "near-groups")
+    best = groups.select("key", F.array_max("leaders")["key"].alias("target"), F.col("key").alias("component"), "n").where("key <> target")
+    alone = classes.select("key", F.col("key").alias("target"), F.col("key").alias("component"), "n")
+    links = _links(best, alone, payloads, percent)
+
+    # Groups that still hold several components: all but the largest ask the whole group.
+    known = connected_components(links).withColumnRenamed("node", "key")
+    members = store(groups.join(known, "key", "left").select(
+        "key", F.explode("leaders.key").alias("target"), F.coalesce("component", "key").alias("component"), "n"), "near-members")
+    largest = (members.groupBy("target", "component").agg(F.count("*").alias("size")).groupBy("target")
+               .agg(F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("components"))
+               .where("components > 1").select("target", F.col("largest.component").alias("home")))
+    apart = store(members.join(largest, "target").where("component <> home").drop("home"), "near-apart")
+    late = _links(apart, members, payloads, percent)
     known = store(connected_components(links.unionAll(late)), "near-components")
 
     labels = first.join(known.withColumnRenamed("node", "key"), "key", "left").withColumn(
