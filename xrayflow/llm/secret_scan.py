@@ -45,11 +45,13 @@ def fit_string_model(docs: DataFrame, max_rows: int = 20_000) -> list[float]:
     Trained from at most ``max_rows`` texts with a known secret and as many others, chosen by a hash
     of the text. Every pair counts once more in both models, so without samples all ratios are 0."""
     texts = docs.select(F.col("text").cast("string").alias("text")).where("text is not null").withColumn(
-        "secret", F.col("text").rlike(f"{ACCESS_KEY}|{HEX}")).withColumn("rank", F.xxhash64("text"))
+        "secret", F.col("text").rlike(f"{ACCESS_KEY}|{HEX}|{ASSIGNMENT}")).withColumn("rank", F.xxhash64("text"))
     # Only hashes are ordered; the texts of the chosen ones follow by a semi-join.
     chosen = [texts.where(F.col("secret") == kind).select("rank").distinct().orderBy("rank").limit(max_rows) for kind in (True, False)]
     sample = _with_formats(texts.join(chosen[0].unionAll(chosen[1]), "rank", "left_semi").dropDuplicates(["rank"]))
-    secrets = F.flatten(F.array(*[F.transform(c, lambda x: x["value"]) for c in ("access", "hex")]))
+    # Of assigned values only long ones with a digit: others are often words.
+    assigned = F.filter(F.transform("assign", lambda x: F.regexp_extract(x["value"], ASSIGNMENT, 1)), lambda v: v.rlike("[0-9]") & (F.length(v) >= 16))
+    secrets = F.concat(assigned, *[F.transform(c, lambda x: x["value"]) for c in ("access", "hex")])
     plain = F.filter(F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0))),
                      lambda w: ~w.rlike(f"{ACCESS_KEY}|{HEX}"))
     labelled = sample.select(F.explode(F.concat(F.transform(secrets, lambda s: F.struct(F.lit(1).alias("random"), s.alias("string"))),
