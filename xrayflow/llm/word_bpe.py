@@ -36,12 +36,18 @@ class WordEncoder:
         self.ids = parsed["model"]["vocab"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parsed["model"]["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self.longest = max(map(len, self.ids))
+        # Length of the longest token with a given end: its last two characters, or one with the word end.
+        self.reach: dict[str, int] = {}
+        for token in self.ids:
+            letters = token.removesuffix(WORD_END)
+            tail = letters[-2:] + token[len(letters):]
+            self.reach[tail] = max(self.reach.get(tail, 1), len(letters))
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.cut = special_pattern(list(self.special))
         self.pattern = regex.compile(WORDS)
         self.letters = {chr(b): c for b, c in byte_characters().items()}
         self.together: dict[tuple[str, str], bool] = {}
+        self.last: dict[str, str] = {}
         self.words: dict[str, list[int]] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
@@ -55,30 +61,38 @@ class WordEncoder:
 
     def stands(self, before: str, token: str) -> bool:
         """Whether ``before`` (may be empty) and ``token`` stay two tokens side by side."""
-        found = self.together.get((before, token))
-        if found is None:
-            ended = token.endswith(WORD_END)
-            letters = [*before, *(token[:-len(WORD_END)] if ended else token)]
-            if ended:
-                letters[-1] += WORD_END
-            found = self.merge(letters) == ([before, token] if before else [token])
-            if len(self.together) > 4 * REMEMBERED:
-                self.together.clear()
-            self.together[before, token] = found
+        ended = token.endswith(WORD_END)
+        letters = [*before, *(token[:-len(WORD_END)] if ended else token)]
+        if ended:
+            letters[-1] += WORD_END
+        found = self.merge(letters) == ([before, token] if before else [token])
+        if len(self.together) > 4 * REMEMBERED:
+            self.together.clear()
+        self.together[before, token] = found
         return found
 
     def last_token(self, word: str, end: int, last: list[str], tail: str = "") -> str:
         """Last token of the encoding of ``word[:end] + tail``, given those of shorter prefixes."""
-        for start in range(max(0, end - self.longest), end):
+        ids, together = self.ids, self.together
+        reach = self.reach.get(word[max(0, end - 2):end] + tail, 1)
+        for start in range(max(0, end - reach), end):
             token = word[start:end] + tail
-            if token in self.ids and self.stands(last[start], token):
-                return token
+            if token in ids:
+                fits = together.get((last[start], token))
+                if fits or fits is None and self.stands(last[start], token):
+                    return token
         raise ValueError(f"no token ends {word[:end]!r}")
 
+    def spell(self, word: str) -> str:
+        """A word in byte characters."""
+        return word if word.isascii() and word.isprintable() else "".join(self.letters[chr(b)] for b in word.encode())
+
     def learn(self, words: list[str]) -> None:
-        """Encode words of byte characters that are not known yet."""
+        """Encode words that are not known yet. Last tokens of prefixes stay known for later words."""
+        if len(self.last) > 2 * REMEMBERED:
+            self.last.clear()
         last, before = [""], ""
-        for word in sorted(words):
+        for word, name in sorted((self.spell(w), w) for w in words):
             shared = 0
             for a, b in zip(word, before):
                 if a != b:
@@ -86,13 +100,17 @@ class WordEncoder:
                 shared += 1
             del last[shared + 1:]
             for end in range(len(last), len(word)):
-                last.append(self.last_token(word, end, last))
+                prefix = word[:end]
+                token = self.last.get(prefix)
+                if token is None:
+                    token = self.last[prefix] = self.last_token(word, end, last)
+                last.append(token)
             token = self.last_token(word, len(word), last, WORD_END)
             ids, at = [self.ids[token]], len(word) - len(token) + len(WORD_END)
             while at:
                 ids.append(self.ids[last[at]])
                 at -= len(last[at])
-            self.words[word] = ids[::-1]
+            self.words[name] = ids[::-1]
             before = word
 
     def split(self, text: str) -> list[str]:
@@ -106,10 +124,9 @@ class WordEncoder:
             self.words.clear()
         split = [[self.split(part) if i % 2 == 0 else part for i, part in enumerate(self.cut.split(text) if self.cut else [text])]
                  for text in texts]
-        seen = {word for parts in split for found in parts[::2] for word in found}
-        spelled = {word: "".join(self.letters[chr(b)] for b in word.encode()) for word in seen}
-        self.learn([s for s in set(spelled.values()) if s not in self.words])
-        known = {word: self.words[s] for word, s in spelled.items()}
+        seen = set(chain.from_iterable(found for parts in split for found in parts[::2]))
+        known = self.words
+        self.learn([word for word in seen if word not in known])
         for parts in split:
             yield list(chain.from_iterable(
                 chain.from_iterable(map(known.__getitem__, part)) if i % 2 == 0 else (self.special[part],)
