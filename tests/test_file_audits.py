@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 
 from oracle import assert_same_rows
+from xrayflow.operators.files import byte_format
 from xrayflow.functions.png import encode_png
 from xrayflow.plans import chest as C
 from xrayflow.plans import image_jobs as J
@@ -76,3 +77,9 @@ def test_size_check_reads_png_headers(spark, tmp_path):
     assert (got["b.png"].stored_width, got["b.png"].aspect_agrees) == (25, False)
     assert got["c.png"].stored_width is None and got["c.png"].aspect_agrees is None
     assert got["d.png"].aspect_agrees is None
+
+
+def test_a_page_after_much_white_space_is_html(spark):
+    rows = [(b" \n" * 2500 + b"<html>",), (b" " * 5000 + b"x<",), (b"",), (b"\xff\xd8\xff<",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "content binary").select(byte_format("content")).collect()]
+    assert got == ["html", "other", "", "jpeg"]

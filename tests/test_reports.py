@@ -2,8 +2,11 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from oracle import assert_same_rows
 from xrayflow.operators import text as T
+from xrayflow.operators.ordering import running_offsets
 from xrayflow.plans import reports as R
 
 CASES = [
@@ -54,3 +57,22 @@ def test_code_points_keep_astral_characters(spark):
     # Made-up sentence with a character outside the basic plane.
     ex = spark.createDataFrame([("p", 1, "a\U0001F600b", 1)], "path string, line_no int, sentence string, label int")
     assert [r.ch for r in T.characters(ex).orderBy("pos").collect()] == ["a", "\U0001F600", "b"]
+
+
+def test_only_one_carriage_return_before_a_line_feed_goes(spark):
+    files = spark.createDataFrame([("a", "x\r\r\ny\r")], "path string, content string")
+    assert [r.line for r in T.lines(files, skip_header=False).orderBy("line_no").collect()] == ["x\r", "y\r"]
+
+
+def test_offsets_are_complete_with_further_columns(spark):
+    rows = spark.range(300_000).select(F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("more"))
+    got = running_offsets(rows, [F.col("k")]).agg(F.countDistinct("_offset"), F.min("_offset"), F.max("_offset")).first()
+    assert tuple(got) == (300_000, 0, 299_999)
+
+
+def test_an_empty_sentence_survives_the_csv_file(spark, tmp_path):
+    # A report file made up for the test.
+    spark.createDataFrame([("a", None, "h\th\n\t1\nb \"c\", d\t0\n")], "path string, modified_at timestamp, content string").write.parquet(
+        str(tmp_path / "report_files.parquet"))
+    got = R.write_csv_examples(spark, str(tmp_path), output=str(tmp_path / "out")).collect()
+    assert sorted(tuple(r) for r in got) == [("", "1"), ('b "c", d', "0")]

@@ -26,6 +26,26 @@ def test_stream_metrics_match_sql_and_survive_restart(spark, odd, tmp_path):
     assert assert_same_rows(again, run_metrics.STREAM_RUN_METRICS_SQL, odd) > 0
 
 
+def test_late_and_redelivered_scores_count_once(spark, odd, tmp_path):
+    # The score log cut into part files for the test, newest scores first; the last part repeats some.
+    scores = spark.read.parquet(f"{odd}/class_logits.parquet").orderBy(F.desc("scored_at")).toArrow()
+    folder, out, third = str(tmp_path / "class_logits.parquet"), str(tmp_path / "metrics"), scores.num_rows // 3 + 1
+    for part in (scores[:third], scores[third:2 * third], scores[2 * third:], scores[:200]):
+        spark.createDataFrame(part).coalesce(1).write.mode("append").parquet(folder)
+        got = run_metrics.stream_run_metrics(spark, str(tmp_path), output=out)
+    assert assert_same_rows(got, run_metrics.STREAM_RUN_METRICS_SQL, odd) > 0
+
+
+def test_ingest_reads_folder_tables_and_new_files(spark, odd, tmp_path):
+    files, out = spark.read.parquet(f"{odd}/image_files.parquet"), str(tmp_path / "ingest")
+    spark.read.parquet(f"{odd}/label_dictionary.parquet").write.parquet(str(tmp_path / "label_dictionary.parquet"))
+    for half in (0, 1):
+        files.where(F.crc32("path") % 2 == half).write.mode("append").parquet(str(tmp_path / "image_files.parquet"))
+        got = ingest.ingest_table(spark, str(tmp_path), output=out)
+    whole = ingest.ingest_table(spark, odd, output=str(tmp_path / "whole"))
+    assert sorted(r.path for r in got.collect()) == sorted(r.path for r in whole.collect())
+
+
 def test_merge_is_order_and_replay_independent(spark, odd, tmp_path):
     # Batches cut from the score log for the test: halves by score id, applied in reverse, one replayed.
     scores = spark.read.parquet(f"{odd}/class_logits.parquet")

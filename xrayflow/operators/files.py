@@ -74,20 +74,13 @@ def eval_split(split_folder: Column) -> Column:
     return F.when(split_folder == "train", F.lit("train")).when(split_folder == "valid", F.lit("eval"))
 
 
-# Bytes that count as leading whitespace before an HTML page's first "<" (space, tab, LF, VT, FF, CR).
-_WHITESPACE_HEX = ("20", "09", "0A", "0B", "0C", "0D")
-# How many leading bytes are examined for the HTML test.
-HTML_PROBE_BYTES = 4096
-
-
 def byte_format(content: Column) -> Column:
     """The format shown by the leading bytes: "" for no bytes, png, jpeg, html or other.
 
     png needs the full 8-byte signature (even if the file is cut later); html means the
-    first non-whitespace byte among the first ``HTML_PROBE_BYTES`` is ``<``.
+    first byte that is not ASCII white space is ``<``, however many stand before it.
     """
-    head_hex = F.hex(F.substring(content, 1, HTML_PROBE_BYTES))
-    html = F.regexp_like(head_hex, F.lit("^(?:" + "|".join(_WHITESPACE_HEX) + ")*3C"))
+    html = F.regexp_like(F.decode(content, "ISO-8859-1"), F.lit(r"^[\x20\x09-\x0D]*+<"))
     return (F.when(F.length(content) == 0, F.lit(""))
             .when(F.substring(content, 1, 8) == F.lit(PNG_SIGNATURE), F.lit("png"))
             .when(F.substring(content, 1, 3) == F.unhex(F.lit("FFD8FF")), F.lit("jpeg"))

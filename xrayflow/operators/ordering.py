@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from xrayflow.session import new_work_dir
+
 from xrayflow.functions.columns import seeded_hash
 
 DEFAULT_BUCKETS = 4096
@@ -90,6 +92,10 @@ def running_offsets(df: DataFrame, order: list, weight: str | None = None, parti
     amount = F.col(weight) if weight else F.lit(1)
     ranged = (df.repartitionByRange(n, *order)
               .withColumn("_range", F.spark_partition_id()).withColumn("_amount", amount.cast("bigint")))
+    # Stored once: planned twice, the ranges could be cut at different sampled bounds.
+    path = f"{new_work_dir(df.sparkSession, 'ranges')}/table"
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     totals = ranged.groupBy("_range").agg(F.sum("_amount").alias("_total"))
     lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("_range", F.coalesce(F.sum("_total").over(lower), F.lit(0)).alias("_start"))

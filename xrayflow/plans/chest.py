@@ -235,7 +235,7 @@ def finding_auc(spark: SparkSession, tables: str, ranges: int | None = None, out
     n_neg = F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint")
     return joined.select("run_id", F.element_at(vocab, F.col("i") + 1).alias("finding"),
                          n_pos.alias("n_pos"), n_neg.alias("n_neg"),
-                         F.when((n_pos > 0) & (n_neg > 0), F.col("wins") / (n_pos * n_neg)).alias("auc"))
+                         F.when((n_pos > 0) & (n_neg > 0), F.col("wins") / (n_pos.cast("double") * n_neg)).alias("auc"))
 
 
 FINDING_AUC_SQL = f"""

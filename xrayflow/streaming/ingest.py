@@ -17,7 +17,7 @@ from xrayflow.operators import files as FL
 from xrayflow.operators import images as I
 from xrayflow.operators import labels as L
 from xrayflow.plans.common import BONE_ROOT, output_folder
-from xrayflow.tables import table_path
+from xrayflow.tables import stream_table, table_path
 
 RECORD_COLUMNS = ["path", "split", "class_id", "height", "width", "modified_at"]
 
@@ -63,11 +63,7 @@ def ingest_table(spark: SparkSession, tables: str, output: str | None = None,
     stopped and restarted on the same output folder.
     """
     out = output_folder(spark, output, "ingest")
-    listing = spark.read.parquet(table_path(tables, "image_files"))
-    reader = spark.readStream.schema(listing.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.option("pathGlobFilter", "image_files.parquet").parquet(tables)
+    stream = stream_table(spark, tables, "image_files", max_files_per_trigger)
     query = start_ingest(stream, spark.read.parquet(table_path(tables, "label_dictionary")), out)
     query.awaitTermination()
     return read_records(spark, out)
