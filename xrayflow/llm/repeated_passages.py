@@ -155,13 +155,24 @@ def _later_runs(docs: DataFrame, length: int, slots: int) -> DataFrame:
             later = order[~same]
             keys = np.concatenate([keys[later], column("gone_keys", np.int64)])
             starts = np.concatenate([starts[later], column("gone_starts", np.uint32)])
+            named, places = _by_slot(keys.view(np.uint64) % np.uint64(slots), slots, keys, starts)
+            yield {"slot": np.arange(slots), "keys": [x.tobytes() for x in named], "starts": [x.tobytes() for x in places]}
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """All starts of each text, from the packed parts of its slot."""
+        held: dict[int, list[dict]] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                held.setdefault(row["slot"], []).append(row)
+        for rows in held.values():
+            keys, starts = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in (("keys", np.int64), ("starts", np.uint32)))
             order = np.argsort(keys, kind="stable")
             named, cuts = np.unique(keys[order], return_index=True)
             yield {"key": named, "starts": [x.tobytes() for x in np.split(starts[order], cuts[1:])] if len(named) else []}
 
     sent = arrow_stage(docs, send, "slot int, runs binary, keys binary, places binary, starts binary, gone_keys binary, gone_starts binary")
-    met = arrow_stage(sent.repartition("slot"), meet, "key long, starts binary")
-    return store(met.groupBy("key").agg(F.collect_list("starts").alias("starts")), "repeated-runs")
+    met = arrow_stage(sent.repartition("slot"), meet, "slot int, keys binary, starts binary")
+    return store(arrow_stage(met.where("length(keys) > 0").repartition("slot"), gather, "key long, starts binary"), "repeated-runs")
 
 
 def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -190,7 +201,7 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                 words = text.as_py().encode().split()
                 totals.append(len(words))
                 if starts:
-                    at = np.frombuffer(b"".join(starts), np.uint32)
+                    at = np.frombuffer(starts, np.uint32)
                     change = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + length, minlength=len(words) + 1)
                     words = list(compress(words, np.cumsum(change)[:-1] == 0))
                 removed.append(totals[-1] - len(words))
