@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -139,10 +140,10 @@ def _encoder(definition: str) -> WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def _tokens(definition: str) -> list[str]:
+def _tokens(definition: str) -> pa.Array:
     parsed = json.loads(definition)
     names = {**{i: t for t, i in parsed["model"]["vocab"].items()}, **{t["id"]: t["content"] for t in parsed["added_tokens"]}}
-    return [names.get(i, "") for i in range(max(names) + 1)]
+    return pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -178,7 +179,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
                 part = batch.slice(row, 256)
-                yield {"doc_id": part.column("doc_id"), "ids": part.column("ids"),
-                       "decoded": [" ".join(map(tokens.__getitem__, ids or ())) for ids in part.column("ids").to_pylist()]}
+                ids = part.column("ids")
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0), dtype=np.int64)
+                words = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), tokens.take(ids.flatten()))
+                yield {"doc_id": part.column("doc_id"), "ids": ids, "decoded": pc.binary_join(words, pa.scalar(" ", words.type.value_type))}
 
     return arrow_stage(encoded.select("doc_id", "ids"), run, "doc_id long, ids array<int>, decoded string")
