@@ -11,8 +11,7 @@ from pyspark.sql import SparkSession
 # Settings every job in this package assumes: UTC timestamps, adaptive execution with
 # skew-join splitting and partition coalescing, small Arrow batches so that batches of
 # encoded images handed to Python stay well inside a worker's memory, and streaming state
-# (score ids kept for deduplication within the watermark) in RocksDB rather than on the
-# JVM heap.
+# in RocksDB rather than on the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
