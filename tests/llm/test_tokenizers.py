@@ -1,12 +1,13 @@
 import os
 import random
 import sys
+import tracemalloc
 
 import pytest
 from tokenizers import Tokenizer
 
 from xrayflow.llm.token_counts import count_tokens
-from xrayflow.llm.word_bpe import decode_ids, encode_texts
+from xrayflow.llm.word_bpe import WordEncoder, decode_ids, encode_texts
 
 
 def library(name):
@@ -52,6 +53,18 @@ def test_word_ids_and_decoded_texts_match_the_library(spark, sf001, odd, stored)
         assert got[i].decoded == known.decode(ids, skip_special_tokens=False)
 
 
+def test_memory_grows_with_the_length_of_a_word():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    word = "".join(random.Random(7).choices("abcdefgh", k=100_000)) + "a" * 100_000
+    tracemalloc.start()
+    ids = next(encoder.encode([word]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids == library("word_bpe_49k.json").encode(word, add_special_tokens=False).ids
+    assert peak < 200e6
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     assert count_tokens(empty).count() == 0

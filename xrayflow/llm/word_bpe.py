@@ -27,10 +27,12 @@ from xrayflow.llm.word_hashes import text_slices
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
 REMEMBERED = 300_000
+# Longer prefixes are known only within their word: together they would take the square of its length.
+SHARED_PREFIX = 32
 
 
 class WordEncoder:
-    """Encodes words of byte characters, remembering words and token pairs."""
+    """Encodes words of byte characters, remembering words, short prefixes and token pairs."""
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
@@ -50,6 +52,7 @@ class WordEncoder:
         self.together: dict[tuple[str, str], bool] = {}
         self.last: dict[str, str] = {}
         self.words: dict[str, list[int]] = {}
+        self.letters_known = 0
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Plain BPE over a few symbols: the lowest-ranked pair first."""
@@ -101,6 +104,9 @@ class WordEncoder:
                 shared += 1
             del last[shared + 1:]
             for end in range(len(last), len(word)):
+                if end > SHARED_PREFIX:
+                    last.append(self.last_token(word, end, last))
+                    continue
                 prefix = word[:end]
                 token = self.last.get(prefix)
                 if token is None:
@@ -112,6 +118,7 @@ class WordEncoder:
                 ids.append(self.ids[last[at]])
                 at -= len(last[at])
             self.words[name] = ids[::-1]
+            self.letters_known += len(word)
             before = word
 
     def split(self, text: str) -> list[str]:
@@ -121,8 +128,9 @@ class WordEncoder:
         return self.pattern.findall(text.lower())
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > REMEMBERED or self.letters_known > 16 * REMEMBERED:
             self.words.clear()
+            self.letters_known = 0
         split = [[self.split(part) if i % 2 == 0 else part for i, part in enumerate(self.cut.split(text) if self.cut else [text])]
                  for text in texts]
         seen = set(chain.from_iterable(found for parts in split for found in parts[::2]))
