@@ -37,6 +37,17 @@ def test_misspelled_terms_score_high(spark, tables):
     assert min(scores[0], scores[4], scores[1005]) > 0.3 > max(scores[1], scores[1000], scores[1001])
 
 
+def test_terms_with_inflections_may_be_misspelled(spark):
+    """An invented insult whose labelled texts also hold its plural."""
+    rnd = random.Random(6)
+    texts = [prose(rnd) + (f" you grumblewort{'s' * (i % 8 == 0)}" if i % 4 == 0 else "") for i in range(160)]
+    rows = [*enumerate(texts), (1000, prose(rnd) + " you grunblewort"), (1001, prose(rnd) + " you gruumbleworts"), (1002, prose(rnd))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+    assert min(scores[0], scores[4], scores[1000], scores[1001]) > 0.3 > max(scores[1], scores[1002])
+
+
 def test_stages_decide_as_told(spark, tables):
     docs, left = spark.read.parquet(f"{tables}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES:

@@ -137,11 +137,13 @@ def _choose_terms(texts: list[list[str]]) -> list[str]:
 
     ``texts`` holds the outstanding terms of each toxic text. A text that is explained ``n`` times
     already counts ``1 / (n + 1)``, so words that merely occur in the same texts drop out. Of equal
-    terms, a whole word goes before a beginning and a long one before a short one."""
+    terms, a whole word goes before a beginning and a long one before a short one. The outstanding
+    words under a chosen beginning come with it: unlike the beginning, they may be misspelled."""
     holders: dict[str, set[int]] = {}
     for i, terms in enumerate(texts):
         for term in terms:
             holders.setdefault(term, set()).add(i)
+    words = [t for t in holders if not t.endswith("*")]
     explained = np.zeros(len(texts))
     chosen, least = [], max(3.0, len(texts) / 150)
     while holders:
@@ -155,7 +157,8 @@ def _choose_terms(texts: list[list[str]]) -> list[str]:
         stem = best.rstrip("*")
         holders = {t: at for t, at in holders.items()
                    if not (best.endswith("*") and t.startswith(stem))}
-    return sorted(chosen)
+    stems = tuple(t[:-1] for t in chosen if t.endswith("*"))
+    return sorted({*chosen, *(w for w in words if w.startswith(stems))})
 
 
 def _fit_curve(rows: list) -> tuple[float, float, float]:
