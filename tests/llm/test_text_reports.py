@@ -6,7 +6,7 @@ import pytest
 from brute_force import PERSONAL, SECRETS, benchmark_hits, quality_measures, spans, without_repeats
 
 from xrayflow.llm.benchmark_overlap import benchmark_overlap
-from xrayflow.llm.personal_data import find_personal_data
+from xrayflow.llm.personal_data import find_personal_data, fit_span_classifier
 from xrayflow.llm.repeated_passages import remove_repeats
 from xrayflow.llm.secret_scan import find_secrets, redact
 from xrayflow.llm.text_quality import judge_quality
@@ -91,6 +91,22 @@ def test_disguised_personal_data_is_added(spark):
     assert got[103] == []
 
 
+@pytest.mark.parametrize("size", [1, 100, 1_000_000])
+def test_spans_without_a_vote_for_them_are_not_personal(size):
+    """Made-up counts of votes on form, lists and words, and a class of length."""
+    counts = {(-1, 0, 0, 1): size, (-1, 1, 0, 1): size // 2 + 1, (-1, 0, 1, 1): size // 5, (0, 0, 0, 1): size, (-1, 1, -1, 1): size // 5}
+    assert not fit_span_classifier(counts) & {(-1, 0, 0, 1), (0, 0, 0, 1), (-1, 1, -1, 1)}
+
+
+@pytest.mark.parametrize("ending", ["com", "pl", "ca", "br"])
+def test_spelled_out_addresses_of_all_endings_are_added(spark, ending):
+    """Made-up addresses whose signs are written as words."""
+    rows = [(i, f"write to jane{i} (at) example (dot) {ending} today") for i in range(20)]
+    rows += [(20, f"see jane20 (at) example (dot) {ending} today")]
+    got = {r.doc_id: [dict(rows)[r.doc_id][s.start:s.end] for s in r.spans] for r in find_personal_data(documents(spark, rows)).collect()}
+    assert got == {i: [f"jane{i} (at) example (dot) {ending}"] for i, _ in rows}
+
+
 def test_secret_formats(spark):
     rows = marked_texts()
     got = {r.doc_id: [(s.start, s.kind, s.end) for s in r.known_spans] for r in find_secrets(documents(spark, rows)).collect()}

@@ -8,7 +8,6 @@ read once; the models are fitted on counts of vote patterns, a few hundred rows
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from itertools import product
 
@@ -73,7 +72,8 @@ def _votes(kind: str, x: Column) -> list[Column]:
     value, digits, none = x["value"], _digits(x["value"]), F.lit(False)
     before = F.right(x["before"], F.lit(32))
     if kind == "email":
-        form, known = _vote(value.contains("@") & ~value.contains(" "), none), _vote(value.rlike(ENDINGS), ~value.rlike(ENDINGS))
+        spelled = value.rlike(r"[(\[]at[)\]].*[(\[]dot[)\]]")
+        form, known = _vote(spelled | value.contains("@") & ~value.contains(" "), none), _vote(value.rlike(ENDINGS), none)
     elif kind == "card":
         form, known = _vote(passes_luhn(digits), ~passes_luhn(digits)), _vote(digits.rlike("^[3-6]"), ~digits.rlike("^[3-6]"))
     else:
@@ -101,20 +101,18 @@ def _proposals(kind: str) -> Column:
 def estimate_labelers(counts: dict[tuple[int, int, int], int], steps: int = 50) -> dict[tuple[int, int, int], float]:
     """Probability that a span with the given votes is personal, by expectation-maximisation.
 
-    Each labeler has a chance of each vote for personal and for other spans. The first guess is the
-    majority; made-up counts hold every labeler to be right more often than wrong."""
-    votes = list(counts)
-    weight = np.array([counts[v] for v in votes], float)
-    personal = np.array([1 / (1 + math.exp(-2 * sum(v) + 0.5)) for v in votes])
-    cast = np.array([[[v[i] == vote for vote in (-1, 0, 1)] for i in range(3)] for v in votes], float)
-    trust = {True: np.array([1.0, 2.0, 4.0]), False: np.array([4.0, 2.0, 1.0])}
+    Each labeler is right in a certain share of its votes, found from how far it agrees with the
+    others. The share stays above one half, so a vote never speaks for its opposite, and labelers
+    that disagree are settled by their shares. Without votes a span is rather not personal."""
+    votes = np.array(list(counts), float)
+    weight = np.array(list(counts.values()), float)
+    right = np.full(3, 0.8)
     for _ in range(steps):
-        odds = np.full(len(votes), math.log((weight @ personal + 1) / (weight @ (1 - personal) + 1)))
-        for kind, share, sign in ((True, personal, 1), (False, 1 - personal, -1)):
-            chance = np.einsum("p,pij->ij", weight * share, cast) + trust[kind]
-            odds += sign * np.einsum("pij,ij->p", cast, np.log(chance / chance.sum(1, keepdims=True)))
-        personal = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return dict(zip(votes, personal))
+        personal = 1 / (1 + np.exp(0.25 - votes @ np.log(right / (1 - right))))
+        agreed = np.where(votes > 0, personal[:, None], 1 - personal[:, None]) * (votes != 0)
+        # Made-up counts: four right votes and a wrong one.
+        right = np.clip((weight @ agreed + 4) / (weight @ (votes != 0) + 5), 0.6, 0.95)
+    return dict(zip(counts, personal))
 
 
 def fit_span_classifier(counts: dict[tuple[int, int, int, int], int]) -> set[tuple[int, int, int, int]]:
@@ -131,7 +129,7 @@ def fit_span_classifier(counts: dict[tuple[int, int, int, int], int]) -> set[tup
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + np.eye(13), x.T @ (n * (y - p)) - weights)
         weights += np.clip(step, -3, 3)
-    return {p for p in product((-1, 0, 1), (-1, 0, 1), (-1, 0, 1), range(6)) if sum(p[:3]) > 0 and np.dot(row(p), weights) > 0}
+    return {p for p in product((-1, 0, 1), (-1, 0, 1), (-1, 0, 1), range(6)) if np.dot(row(p), weights) > 0}
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
