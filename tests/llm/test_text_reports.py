@@ -8,7 +8,7 @@ from brute_force import PERSONAL, SECRETS, benchmark_hits, quality_measures, spa
 from xrayflow.llm.benchmark_overlap import benchmark_overlap
 from xrayflow.llm.personal_data import find_personal_data, fit_span_classifier
 from xrayflow.llm.repeated_passages import remove_repeats
-from xrayflow.llm.secret_scan import find_secrets, redact
+from xrayflow.llm.secret_scan import find_secrets, fit_string_model, redact
 from xrayflow.llm.text_quality import judge_quality
 
 # All credentials, addresses and numbers below are made up for the test.
@@ -113,20 +113,36 @@ def test_secret_formats(spark):
     assert got == {i: spans(t, SECRETS) for i, t in rows}
 
 
-def test_random_strings_are_found_and_hidden(spark):
-    """A made-up key without any known format, beside long identifiers; others are assigned by name."""
+def assigned_keys():
+    """A maker of made-up keys, and texts of identifiers that assign one each."""
     rnd = random.Random(4)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     key = lambda n: "".join(rnd.choice(letters) for _ in range(n))
     syllables = ["con", "fig", "ure", "set", "ting", "val", "ue", "in", "stal", "la", "tion", "ser", "ver", "Na", "me", "_"]
     word = lambda: "".join(rnd.choice(syllables) for _ in range(rnd.randrange(3, 7)))
-    rows = [(i, " ".join(word() for _ in range(40)) + f" token={key(40)}") for i in range(300)]
+    return key, [(i, " ".join(word() for _ in range(40)) + f" token={key(40)}") for i in range(300)]
+
+
+def test_random_strings_are_found_and_hidden(spark):
+    """A made-up key without any known format, beside long identifiers; others are assigned by name."""
+    key, rows = assigned_keys()
     rows += [(1000, f"see {key(36)} here"), (1001, "the internationalization_of_connection_settings is done")]
     found = find_secrets(documents(spark, rows))
     got = {r.doc_id: r.text for r in redact(found).where("doc_id >= 1000").collect()}
     assert got == {1000: "see [secret] here", 1001: rows[-1][1]}
 
 
+def test_random_strings_joined_to_known_secrets_are_hidden(spark):
+    """Made-up keys written right beside a key id or a run of hex digits."""
+    key, rows = assigned_keys()
+    ratios = fit_string_model(documents(spark, rows))
+    texts = {f"{KEY}/{key(40)}": "[secret]/[secret]", f"{key(40)}+{KEY}": "[secret]+[secret]",
+             f"{key(40)}={KEY}_{'0123456789abcdef' * 2}-{key(40)}": "[secret]=[secret]_[secret]-[secret]",
+             f"{KEY}/settings_of_the_connection": "[secret]/settings_of_the_connection"}
+    found = find_secrets(documents(spark, [(i, f"see {t} here") for i, t in enumerate(texts)]), ratios)
+    assert {r.doc_id: r.text for r in redact(found).collect()} == {i: f"see {t} here" for i, t in enumerate(texts.values())}
+
+
 def test_benchmark_overlap(spark):
     rows = passages()
     items = [(1, " ".join(rows[20][1].split()[:30]).upper().replace("É", "é")), (2, rows[30][1]), (3, "W3, w4"), (12, "same same same"),

@@ -70,6 +70,26 @@ def fit_string_model(docs: DataFrame, max_rows: int = 20_000) -> list[float]:
     return ratios
 
 
+def _beside_known(found: str) -> Column:
+    """The matches of the array column ``found``, without what ``known_spans`` cover and one joining
+    sign next to it. What is left of a match on either side of a known span is an entry of its own."""
+    def pieces(x):
+        inside = lambda at: F.exists(x["known"], lambda k: (k["start"] <= at) & (at < k["end"]))
+        starts = F.filter(F.array_distinct(F.concat(F.array(x["start"]), F.transform(x["known"], lambda k: k["end"]))),
+                          lambda at: (at < x["end"]) & ~inside(at))
+        until = lambda at: F.coalesce(F.array_min(F.filter(F.transform(x["known"], lambda k: k["start"]), lambda s: s > at)), x["end"])
+        whole = F.transform(starts, lambda at: piece(x, at, until(at)))
+        return F.transform(whole, lambda p: piece(x, p["start"] + ((p["start"] > x["start"]) & p["value"].rlike("^[+/_=-]")).cast("int"),
+                                                  p["end"] - ((p["end"] < x["end"]) & p["value"].rlike("[+/_=-]$")).cast("int")))
+
+    def piece(x, start, end):
+        return F.struct(start.alias("start"), end.alias("end"), F.substring(x["value"], start - x["start"] + 1, end - start).alias("value"))
+
+    touching = lambda x: F.filter("known_spans", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
+    matches = F.transform(found, lambda x: F.struct(x["start"], x["end"], x["value"], touching(x).alias("known")))
+    return F.flatten(F.transform(matches, lambda x: F.when(F.size(x["known"]) > 0, pieces(x)).otherwise(F.array(piece(x, x["start"], x["end"])))))
+
+
 def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFrame:
     """``docs`` with ``assign``, ``access`` and ``hex`` (matches of known formats), ``known_spans``
     and ``spans`` (those and random strings, of kind ``random``), over whole texts.
@@ -87,9 +107,8 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFram
     odds = lambda string: F.aggregate(F.slice(_codes(string), 2, F.length(string)), start, step, lambda s: s["sum"])
     known = F.array_sort(F.concat(as_spans("assign", "assign", 0), as_spans("access", "access", 1), as_spans("hex", "hex", 2)))
     found = found.withColumn("known_spans", known)
-    apart = lambda x: ~F.exists("known_spans", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
     # Numbers alone are no secrets: their digits always look random.
-    new = F.filter("random", lambda x: x["value"].rlike("[A-Za-z]") & apart(x) & (odds(x["value"]) > math.log(LEAST_ODDS)))
+    new = F.filter(_beside_known("random"), lambda x: x["value"].rlike(f"^{LONG_STRING}$") & x["value"].rlike("[A-Za-z]") & (odds(x["value"]) > math.log(LEAST_ODDS)))
     return found.withColumn("spans", F.array_sort(F.concat("known_spans", as_spans(new, "random", 3)).cast(SPANS))).drop("random")
 
 
