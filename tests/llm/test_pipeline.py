@@ -6,7 +6,7 @@ import corpus_pipeline
 import pytest
 
 from xrayflow.llm.main_text import extract_main_text
-from xrayflow.llm.toxicity import fit_toxicity, score_toxicity
+from xrayflow.llm.toxicity import _choose_terms, fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score int"
 
@@ -48,6 +48,11 @@ def test_terms_with_inflections_may_be_misspelled(spark):
     assert min(scores[0], scores[4], scores[1000], scores[1001]) > 0.3 > max(scores[1], scores[1002])
 
 
+def test_more_labels_help_rare_terms():
+    """Invented words: one stands in most of 3,000 toxic texts, the other in ten."""
+    assert _choose_terms([["grumblewort"]] * 2990 + [["snorfle"]] * 10, 0.1) == ["grumblewort", "snorfle"]
+
+
 def test_stages_decide_as_told(spark, tables):
     docs, left = spark.read.parquet(f"{tables}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES:

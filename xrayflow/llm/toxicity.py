@@ -29,6 +29,8 @@ QUOTED_WEIGHT = 0.25
 MISSPELLED_FROM = 5
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 4, 8
 REMEMBERED = 500_000
+# A word that has nothing to do with toxicity stands in toxic texts alone no more often than this.
+CHANCE = 1e-6
 
 
 class LexiconAutomaton:
@@ -132,20 +134,23 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]) -> DataF
                        + ", exact double, near double, misspelled array<string>")
 
 
-def _choose_terms(texts: list[list[str]]) -> list[str]:
+def _choose_terms(texts: list[list[str]], rate: float) -> list[str]:
     """Terms that explain toxic texts, the one that explains most first.
 
     ``texts`` holds the outstanding terms of each toxic text. A text that is explained ``n`` times
     already counts ``1 / (n + 1)``, so words that merely occur in the same texts drop out. Of equal
     terms, a whole word goes before a beginning and a long one before a short one. The outstanding
-    words under a chosen beginning come with it: unlike the beginning, they may be misspelled."""
+    words under a chosen beginning come with it: unlike the beginning, they may be misspelled.
+
+    A term needs no more texts than rule out chance, where a share ``rate`` of all texts is toxic:
+    the more labels there are, the rarer the terms that are learned."""
     holders: dict[str, set[int]] = {}
     for i, terms in enumerate(texts):
         for term in terms:
             holders.setdefault(term, set()).add(i)
     words = [t for t in holders if not t.endswith("*")]
     explained = np.zeros(len(texts))
-    chosen, least = [], max(3.0, len(texts) / 150)
+    chosen, least = [], max(3.0, min(len(texts) / 150, math.log(CHANCE) / math.log(rate)))
     while holders:
         gains = {t: float((1 / (1 + explained[list(at)])).sum()) for t, at in holders.items()}
         holders = {t: at for t, at in holders.items() if gains[t] >= least}
@@ -205,7 +210,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     held = (sample.where("toxic = 1").select(F.monotonically_increasing_id().alias("row"), words.alias("words"))
             .select("row", F.explode(F.array_distinct(F.concat("words", starts))).alias("term"))
             .join(F.broadcast(good), "term").groupBy("row").agg(F.collect_list("term").alias("terms")))
-    chosen = _choose_terms([r.terms for r in held.collect()])
+    chosen = _choose_terms([r.terms for r in held.collect()], toxic / (toxic + clean))
     # Terms that clean texts hold in a misspelled form are neighbours of usual words: no edits for them.
     usual = (_hits(sample.where("toxic = 0"), ToxicityModel(chosen), ("toxic",))
              .select(F.explode("misspelled").alias("word")).distinct().limit(max_rows).collect())
