@@ -17,7 +17,7 @@ from xrayflow.llm.queries import TOXIC_FROM, held_out_of_training
 from xrayflow.llm.secret_scan import find_secrets, redact
 from xrayflow.llm.staging import store
 from xrayflow.llm.toxicity import fit_toxicity, score_toxicity
-from xrayflow.llm.word_bpe import encode_texts
+from xrayflow.llm.word_bpe import decode_ids, encode_texts
 from xrayflow.tables import read_table
 
 
@@ -52,8 +52,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """``doc_id`` and token ids of every document."""
-    return encode_texts(docs)
+    """``doc_id``, token ids and the text that they decode to, for every document."""
+    return decode_ids(encode_texts(docs))
 
 
 STAGES = [

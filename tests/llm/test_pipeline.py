@@ -66,6 +66,7 @@ def test_stages_decide_as_told(spark, tables):
     assert set(left[1]) - set(left[2]) == {1003}
     assert sorted(left[2]) == sorted(left[3]) == sorted(left[4])
     assert texts[1004].endswith("[secret]")
+    assert {r.doc_id: r.decoded for r in docs.collect()}[1].replace("</w>", "").replace(" ", "") == texts[1].replace(" ", "")
 
 
 def test_main_text_leaves_out_the_frame(spark):
