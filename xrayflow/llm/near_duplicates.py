@@ -97,7 +97,8 @@ def _sketch(docs: DataFrame, length: int) -> DataFrame:
                     rank[some] = np.arange(len(some))
                     index = pa.array(rank, mask=rank < 0)
                     keys = _set_keys(flat, starts, sizes[some]).view(np.int64)
-                    signs = (minima >> np.uint64(56)).astype(np.uint8).tobytes()
+                    # Minima of large sets are small numbers: only their low bits tell them apart.
+                    signs = mix(minima).astype(np.uint8).tobytes()
                     out["key"] = pa.array(keys).take(index)
                     out["bands"] = pa.ListArray.from_arrays(
                         np.arange(0, bands.size + 1, BANDS, dtype=np.int32),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xrayflow.llm.benchmark_overlap import benchmark_overlap
+from xrayflow.llm.fill_in_middle import fill_in_middle, restore
 from xrayflow.llm.main_text import extract_main_text
 from xrayflow.llm.near_duplicates import near_duplicates
 from xrayflow.llm.personal_data import find_personal_data
@@ -98,3 +99,10 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every stored web page."""
     return extract_main_text(_table(spark, tables, "pages"))
+
+
+def fill_in_middle_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of the fill-in-the-middle example of every document and of the text restored from it."""
+    examples = fill_in_middle(_table(spark, tables, "documents"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

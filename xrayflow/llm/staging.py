@@ -27,9 +27,20 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+# Texts go to Python workers in batches of about this size: several copies of a batch exist at once, in
+# the JVM and in every worker, and Spark's own limit of 64 MB would fill an executor with them.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Lower the session's limit on the bytes of an Arrow batch to :data:`BATCH_BYTES`."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def arrow_stage(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
     """``df.mapInArrow`` for a function that yields columns by name; they are cast to ``schema``."""
     ship_package(df.sparkSession)
+    bound_batches(df)
     out = _parse_datatype_string(schema)
     arrow = to_arrow_schema(out)
 

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xrayflow.llm.staging import arrow_stage, store
+from xrayflow.llm.staging import bound_batches, free_name, store
 from xrayflow.llm.word_hashes import text_slices
+from xrayflow.session import ship_package
 
 WORD = re.compile(r"\w(?:[\w@$*!]*\w)?")
 QUOTE_MARKS = re.compile("[\"“”„«»]")
@@ -28,7 +29,7 @@ QUOTED_WEIGHT = 0.25
 # Shorter terms must be spelled exactly: one edit would make too many other words of them.
 MISSPELLED_FROM = 5
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 4, 8
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 # A word that has nothing to do with toxicity stands in toxic texts alone no more often than this.
 CHANCE = 1e-6
 
@@ -94,16 +95,21 @@ class ToxicityModel:
     weights: tuple[float, float, float] = (-3.0, 0.0, 0.0)
 
 
+HITS = "exact double, near double, misspelled array<string>"
+
+
 def _hits(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]) -> DataFrame:
-    """``keep`` columns with the weighed hits of each text and its misspelled hits as words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """``keep`` columns with the weighed hits of each text and its misspelled hits as words.
+
+    Texts go to Python but do not come back: the kept columns stay in the JVM."""
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = LexiconAutomaton(model.terms)
         known: set[str] = set()
         found: dict[str, int] = {}
         for batch in batches:
-            for row, part in text_slices(batch.column("text")):
-                exact, near, misspelled = np.zeros(len(part)), np.zeros(len(part)), [[] for _ in range(len(part))]
-                for i, text in enumerate(part.to_pylist()):
+            exact, near, misspelled = np.zeros(len(batch)), np.zeros(len(batch)), [[] for _ in range(len(batch))]
+            for row, part in text_slices(batch):
+                for i, text in enumerate(part.to_pylist(), start=row):
                     text = text.lower()
                     words = set(WORD.findall(text))
                     for word in words - known:
@@ -126,12 +132,15 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]) -> DataF
                                     misspelled[i].append(hit[0])
                 if len(known) > REMEMBERED:
                     known.clear()
-                yield {**{name: batch.column(name).slice(row, len(part)) for name in keep},
-                       "exact": exact, "near": near, "misspelled": misspelled}
-
-    kinds = dict(docs.dtypes)
-    return arrow_stage(docs.select(*keep, *({"text"} - set(keep))), run, ", ".join(f"`{n}` {kinds[n]}" for n in keep)
-                       + ", exact double, near double, misspelled array<string>")
+            yield pa.StructArray.from_arrays([pa.array(exact), pa.array(near), pa.array(misspelled, pa.list_(pa.string()))],
+                                             ["exact", "near", "misspelled"])
+
+    ship_package(docs.sparkSession)
+    bound_batches(docs)
+    # Declared as not deterministic so that a later filter on the score does not evaluate it twice.
+    hits = F.arrow_udf(find, HITS).asNondeterministic()
+    name = free_name(docs, "hits")
+    return docs.select(*keep, hits(F.col("text")).alias(name)).select(*keep, f"{name}.*")
 
 
 def _choose_terms(texts: list[list[str]], rate: float) -> list[str]:

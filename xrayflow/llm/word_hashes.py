@@ -1,8 +1,8 @@
 """Hashes of words and word sequences, computed over whole Arrow text columns with NumPy.
 
 A word is a run of bytes other than ASCII white space (space and 0x09 to 0x0D). Texts are
-handled in slices of a few megabytes, so memory does not grow with the batch; a single text
-is never cut.
+handled in slices of bounded size, in bytes and in texts, so memory does not grow with the batch;
+a single text is never cut.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+SLICE_TEXTS = 1 << 10
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = 0xD6E8FEB86659FD93 | 1
 _MASK = (1 << 64) - 1
@@ -63,7 +64,8 @@ class Words:
 
 
 def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of about :data:`SLICE_BYTES`, with the row each one starts at."""
+    """Consecutive slices of about :data:`SLICE_BYTES` and at most :data:`SLICE_TEXTS` texts, with
+    the row each one starts at."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -73,7 +75,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Arr
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        stop = max(start + 1, min(start + SLICE_TEXTS, int(np.searchsorted(ends, before + SLICE_BYTES, side="right"))))
         yield start, texts.slice(start, stop - start)
         start = stop
 
@@ -97,7 +99,7 @@ def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool) -> Iterator[Words]:
         opens[cuts] = inside[cuts]
         closes[cuts - 1] = inside[cuts - 1]
         starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        power, inverse = _powers(1 << max(20, size.bit_length()))
+        power, inverse = _powers(1 << max(SLICE_BYTES.bit_length(), size.bit_length()))
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(table[data] * power[:size], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
