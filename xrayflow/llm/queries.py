@@ -12,10 +12,12 @@ from xrayflow.llm.near_duplicates import near_duplicates
 from xrayflow.llm.personal_data import find_personal_data
 from xrayflow.llm.repeated_passages import remove_repeats
 from xrayflow.llm.secret_scan import find_secrets
+from xrayflow.llm.sharding import shard_documents
 from xrayflow.llm.text_columns import spell_spans
 from xrayflow.llm.text_quality import judge_quality
 from xrayflow.llm.token_counts import count_tokens
 from xrayflow.llm.toxicity import fit_toxicity, score_toxicity
+from xrayflow.llm.whitening import fit_whitening, whiten
 from xrayflow.llm.word_bpe import decode_ids, encode_texts
 
 # Longest text, in tokens, that fits one training sequence.
@@ -106,3 +108,24 @@ def fill_in_middle_examples(spark: SparkSession, tables: str) -> DataFrame:
     examples = fill_in_middle(_table(spark, tables, "documents"))
     return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                            F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Shard and place of every document: shards hold equally many, and equal texts stay together."""
+    return shard_documents(_table(spark, tables, "documents"), shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Whitened components of every usable embedding, with the variance that each one explains."""
+    vectors = _table(spark, tables, "embeddings")
+    model = fit_whitening(vectors)
+    if not model:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    shares = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    return (whiten(vectors, model).select("vec_id", F.posexplode("whitened").alias("i", "whitened"), "deviation")
+            .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    # Null where the exact value needs more than 64 bits, from some ten million vectors on.
+                    F.expr("try_cast(deviation AS BIGINT)").alias("deviation"), "whitened",
+                    F.element_at(shares, F.col("i") + 1).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
