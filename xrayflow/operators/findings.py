@@ -37,13 +37,22 @@ def labels_ok(label_texts: Column, all_filled: Column, names: list[str]) -> Colu
 
 
 def finding_truth(manifest: DataFrame, names: list[str]) -> DataFrame:
-    """Images with usable truth: ``image_index``, ``view_position`` and ``y``, one float per finding."""
+    """Images with usable truth: ``image_index``, ``view_position``, ``patient_id``, ``follow_up`` and ``y``, one
+    float per finding."""
     v = manifest_versions(manifest)
     ok = (F.col("n_versions") == 1) & labels_ok(F.col("_label_texts"), F.col("_all_filled"), names)
-    return v.where(ok).select("image_index", "view_position",
+    return v.where(ok).select("image_index", "view_position", "patient_id", "follow_up",
                               L.multi_hot(L.split_labels(F.col("finding_labels")), names).alias("y"))
 
 
+def finding_cells(scores_with_truth: DataFrame, n_findings: int) -> DataFrame:
+    """One row per score and finding: ``run_id``, finding id ``i``, logit ``z`` and whether it is true, ``pos``."""
+    return (scores_with_truth
+            .select("run_id", F.posexplode(F.arrays_zip(F.col("logits").alias("z"), F.col("y").alias("t"))).alias("i", "c"))
+            .where(F.col("i") < n_findings)
+            .select("run_id", "i", F.col("c.z").cast("double").alias("z"), (F.col("c.t") == 1.0).alias("pos")))
+
+
 def multilabel_counts(scores_with_truth: DataFrame) -> DataFrame:
     """Pooled cell counts per run: n_cells, correct, tp, fp, fn and summed sigmoid loss."""
     cells = scores_with_truth.select(

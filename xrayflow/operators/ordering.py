@@ -103,3 +103,41 @@ def running_offsets(df: DataFrame, order: list, weight: str | None = None, parti
     return (ranged.join(F.broadcast(starts), "_range")
             .withColumn("_offset", F.col("_start") + F.coalesce(F.sum("_amount").over(before), F.lit(0)))
             .drop("_range", "_amount", "_start"))
+
+
+def earlier_rows(df: DataFrame, by: list[str], order: list[str], totals: dict[str, Column] | None = None,
+                 last: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Adds to each row what the rows before it in its ``by`` group hold, in ascending ``order``
+    (which must not tie within a group).
+
+    ``totals`` names sums over those rows, 0 for the first; ``last`` columns of the row directly
+    before come as the struct ``_previous``, null for the first. Rows are range-partitioned on
+    group and order. A group that goes on in the next range hands its totals and last row over in a
+    table of one row per range, so a group of any size is worked on by many tasks.
+    """
+    spark, totals, last = df.sparkSession, totals or {}, last or []
+    names = list(totals)
+    ranged = (df.withColumns({f"_add_{n}": c for n, c in totals.items()})
+              .repartitionByRange(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), *by, *order)
+              .withColumn("_range", F.spark_partition_id()))
+    # Stored once: planned twice, the ranges could be cut at different sampled bounds.
+    path = f"{new_work_dir(spark, 'ranges')}/table"
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
+
+    end = F.max(F.struct(*order, F.struct(*(last or order)).alias("_last"))).alias("_end")
+    groups = ranged.groupBy("_range", *by).agg(*[F.sum(f"_add_{n}").alias(f"_sum_{n}") for n in names], end)
+    ends = groups.groupBy("_range").agg(F.max(F.struct(*by, *[f"_sum_{n}" for n in names], "_end")).alias("_e")).select("_range", "_e.*")
+    so_far = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    handed = ends.select(F.lead("_range").over(Window.orderBy("_range")).alias("_to"), *[F.col(b).alias(f"_of_{b}") for b in by],
+                         *[F.sum(f"_sum_{n}").over(so_far).alias(f"_carry_{n}") for n in names],
+                         F.col("_end._last").alias("_carry_last"))
+    same = F.col("_range") == F.col("_to")
+    for b in by:
+        same = same & F.col(b).eqNullSafe(F.col(f"_of_{b}"))
+    inside = Window.partitionBy("_range", *by).orderBy(*order)
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    joined = ranged.join(F.broadcast(handed), same, "left")
+    sums = [(F.coalesce(F.sum(f"_add_{n}").over(before), F.lit(0)) + F.coalesce(f"_carry_{n}", F.lit(0))).alias(n) for n in names]
+    previous = [F.coalesce(F.lag(F.struct(*last)).over(inside), "_carry_last").alias("_previous")] if last else []
+    return joined.select(*df.columns, *sums, *previous)

@@ -13,19 +13,20 @@ from xrayflow.plans.common import CHEST_IMAGES, output_folder, stage
 from xrayflow.tables import read_table
 
 
-def _names(spark: SparkSession, tables: str) -> list[str]:
+def finding_names(spark: SparkSession, tables: str) -> list[str]:
     return L.names_in_order(L.scheme_entries(read_table(spark, tables, "label_dictionary"), "findings"))
 
 
-def _truth(spark: SparkSession, tables: str) -> DataFrame:
-    return FD.finding_truth(read_table(spark, tables, "finding_manifest"), _names(spark, tables))
+def image_truth(spark: SparkSession, tables: str) -> DataFrame:
+    return FD.finding_truth(read_table(spark, tables, "finding_manifest"), finding_names(spark, tables))
 
 
 # Usable truth per image: one distinct manifest row whose labels are all known names (DuckDB).
 TRUTH_SQL = """
-SELECT image_index, view_position,
+SELECT image_index, view_position, patient_id, follow_up,
        list_transform(d.names, lambda n: CASE WHEN list_contains(pieces, n) THEN 1.0 ELSE 0.0 END::FLOAT) AS y
 FROM (SELECT image_index, count(*) AS n_versions, any_value(finding_labels) AS fl, any_value(view_position) AS view_position,
+             any_value(patient_id) AS patient_id, any_value(follow_up) AS follow_up,
              string_split(any_value(finding_labels), '|') AS pieces
       FROM (SELECT DISTINCT * FROM finding_manifest) GROUP BY image_index) v,
      (SELECT list(label_name ORDER BY label_id) AS names FROM label_dictionary WHERE scheme = 'findings') d
@@ -39,7 +40,7 @@ def validate_manifest(spark: SparkSession, tables: str, images_root: str = CHEST
     v = FD.manifest_versions(read_table(spark, tables, "finding_manifest"))
     paths = (read_table(spark, tables, "image_files").select("path")
              .where(F.col("path").startswith(images_root)))
-    labels_ok = FD.labels_ok(F.col("_label_texts"), F.col("_all_filled"), _names(spark, tables))
+    labels_ok = FD.labels_ok(F.col("_label_texts"), F.col("_all_filled"), finding_names(spark, tables))
     joined = v.join(paths, F.concat(F.lit(images_root), v["image_index"]) == paths["path"], "left")
     out = joined.select("image_index", F.col("n_rows").cast("bigint").alias("n_rows"), "n_versions",
                         F.col("path").isNotNull().alias("file_exists"), labels_ok.alias("labels_ok"))
@@ -64,8 +65,8 @@ LEFT JOIN image_files f ON f.path = 'file:/lake/xr-chest/images/' || r.image_ind
 
 def finding_prevalence(spark: SparkSession, tables: str) -> DataFrame:
     """Share of images with usable truth that carry each finding, by view position."""
-    names = _names(spark, tables)
-    truth = _truth(spark, tables)
+    names = finding_names(spark, tables)
+    truth = image_truth(spark, tables)
     per_view = truth.groupBy("view_position").agg(F.count(F.lit(1)).alias("n_view"))
     present = truth.select("view_position", F.posexplode("y").alias("i", "v")).where(F.col("v") == 1.0)
     counts = present.groupBy("view_position", "i").agg(F.count(F.lit(1)).alias("n_images"))
@@ -92,7 +93,7 @@ def finding_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
     The pairs of one image come from its own label set, at most 15 names, so each image
     emits a bounded number of pairs whatever the data size.
     """
-    names = _names(spark, tables)
+    names = finding_names(spark, tables)
     k = len(names)
     y = F.col("y")
     pairs = F.flatten(F.transform(
@@ -101,7 +102,7 @@ def finding_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
             F.filter(F.sequence(i + 1, F.lit(k)),
                      lambda j: (j < F.lit(k)) & (F.element_at(y, i + 1) == 1.0) & (F.element_at(y, j + 1) == 1.0)),
             lambda j: F.struct(i.alias("a"), j.alias("b")))))
-    counts = (_truth(spark, tables).select(F.explode(pairs).alias("p"))
+    counts = (image_truth(spark, tables).select(F.explode(pairs).alias("p"))
               .groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("n_images")))
     vocab = F.array(*[F.lit(n) for n in names])
     return counts.select(F.element_at(vocab, F.col("a") + 1).alias("finding_a"),
@@ -139,14 +140,14 @@ FROM (SELECT DISTINCT * FROM finding_manifest) WHERE patient_id IS NOT NULL GROU
 """
 
 
-def _scores_with_truth(spark, tables) -> DataFrame:
+def scores_with_truth(spark, tables) -> DataFrame:
     scores = read_table(spark, tables, "finding_scores").select("score_id", "run_id", "image_index", "logits")
-    return scores.join(_truth(spark, tables).select("image_index", "y"), "image_index")
+    return scores.join(image_truth(spark, tables).select("image_index", "y"), "image_index")
 
 
 def multilabel_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Pooled cell accuracy, precision and recall of finding scores against the manifest, per run."""
-    return FD.multilabel_metrics(FD.multilabel_counts(_scores_with_truth(spark, tables)))
+    return FD.multilabel_metrics(FD.multilabel_counts(scores_with_truth(spark, tables)))
 
 
 _CELLS_SQL = f"""
@@ -167,7 +168,7 @@ FROM p GROUP BY run_id
 
 def sigmoid_loss(spark: SparkSession, tables: str) -> DataFrame:
     """Mean sigmoid cross-entropy over every (score, finding) cell, per run."""
-    counts = FD.multilabel_counts(_scores_with_truth(spark, tables))
+    counts = FD.multilabel_counts(scores_with_truth(spark, tables))
     return counts.select("run_id", "n_cells", (F.col("loss_sum") / F.col("n_cells")).alias("loss"))
 
 
@@ -194,12 +195,8 @@ def finding_auc(spark: SparkSession, tables: str, ranges: int | None = None, out
     decide where work is split, never the result. ``ranges`` defaults to one per
     ``AUC_VALUES_PER_RANGE`` distinct values of the largest (run, finding).
     """
-    names = _names(spark, tables)
-    cells = (_scores_with_truth(spark, tables)
-             .select("run_id", F.posexplode(F.arrays_zip(F.col("logits").alias("z"), F.col("y").alias("t")))
-                     .alias("i", "c"))
-             .where(F.col("i") < len(names))
-             .select("run_id", "i", F.col("c.z").cast("double").alias("z"), (F.col("c.t") == 1.0).alias("pos")))
+    names = finding_names(spark, tables)
+    cells = FD.finding_cells(scores_with_truth(spark, tables), len(names))
     # The counts per value feed the cut points, the per-range offsets and the ranking, so
     # they are written once (a narrow table) instead of being recomputed for each use.
     per_value = stage(cells.groupBy("run_id", "i", "z").agg(F.count_if("pos").alias("p"),
@@ -256,7 +253,7 @@ FROM grid g JOIN d ON d.label_id = g.i LEFT JOIN n USING (run_id, i) LEFT JOIN p
 
 def predict_multilabel(spark: SparkSession, tables: str) -> DataFrame:
     """Independent sigmoid probabilities of each score's 15 logits and the findings predicted present."""
-    names = _names(spark, tables)
+    names = finding_names(spark, tables)
     vocab = F.array(*[F.lit(n) for n in names])
     probs = F.transform(F.col("logits"), lambda z: sigmoid(z.cast("double")))
     scored = read_table(spark, tables, "finding_scores").select("score_id", "run_id", "image_index",
