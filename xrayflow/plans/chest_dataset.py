@@ -6,6 +6,8 @@ attached last, so they cross the network once, on the way to their shard's write
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,17 +56,27 @@ def assign_shards(accepted: DataFrame, shards: dict[str, int], seed=SPLIT_SEED,
                                                    F.element_at(count, F.col("split"))))
 
 
-def build_complete(folder: str, name: str, shards: dict[str, int]) -> bool:
-    """Every expected shard file and the rows table exist below ``folder``."""
+def absent_shards(folder: str, name: str, shards: dict[str, int]) -> list[tuple[str, int, str]]:
+    """``(split, shard_id, file name)`` of the expected shard files that are not below ``folder``.
+
+    Only file names are listed (no file is opened), so an empty shard counts as present."""
     try:
-        present = {p.rsplit("/", 1)[-1] for p in list_files(f"{folder}/records")}
+        present = {p.rsplit("/", 1)[-1] for p in list_files(f"{folder.rstrip('/')}/records")}
     except (FileNotFoundError, OSError):
-        return False
+        present = set()
+    return [s for s in shard_file_names(name, shards) if s[2] not in present]
+
+
+def _stored(path: str) -> bool:
+    """Whether a table was written to its end."""
     from pyarrow import fs as pafs
-    filesys, local = filesystem(f"{folder}/rows/_SUCCESS")
-    if filesys.get_file_info(local).type == pafs.FileType.NotFound:
-        return False
-    return all(f in present for _, _, f in shard_file_names(name, shards))
+    filesys, local = filesystem(f"{path}/_SUCCESS")
+    return filesys.get_file_info(local).type != pafs.FileType.NotFound
+
+
+def build_complete(folder: str, name: str, shards: dict[str, int]) -> bool:
+    """Every expected shard file and the rows table exist below ``folder``."""
+    return _stored(f"{folder}/rows") and not absent_shards(folder, name, shards)
 
 
 ROW_COLUMNS = ["image_index", "split", "shard_id", "labels", "height", "width", "format"]
@@ -75,49 +87,54 @@ def build_manifest_dataset(spark: SparkSession, tables: str, output: str | None
     """Seeded 85/15 split of the chest manifest into sharded multi-label records.
 
     Writes ``records/{name}_{split}_{shard:05d}-of-{n:05d}.tfrecord`` (empty shards too),
-    ``rejects`` and ``rows``. A folder whose shards and rows all exist is not rebuilt; a
-    stopped build is rerun whole, and its shard files appear only at commit.
+    ``rejects`` (whole manifest rows with a reason) and ``rows``. A shard file appears when it is
+    finished. Called again on the same folder, inputs and seed, the build goes on where it stopped:
+    stored tables and present shard files stay as they are, and only absent shards are written.
     """
     shards = dict(shards or DEFAULT_SHARDS)
     out = output_folder(spark, output, "manifest_dataset")
-    if build_complete(out, name, shards):
+    absent = absent_shards(out, name, shards)
+    if _stored(f"{out}/rows") and not absent:
         return spark.read.parquet(f"{out}/rows")
-    names = L.names_in_order(L.scheme_entries(read_table(spark, tables, "label_dictionary"), "findings"))
-    files = read_table(spark, tables, "image_files")
-    checked = stage(accepted_manifest(read_table(spark, tables, "finding_manifest"), files.select("path", "content"),
-                                      names), f"{out}/checked")
-    checked.where(F.col("reason").isNotNull()).select("image_index", "reason").write.mode("overwrite").parquet(
-        f"{out}/rejects")
-    ranked = stage(assign_shards(checked.where(F.col("reason").isNull()).drop("reason"), shards, seed)
-                   .withColumn("format", F.lit("png")), f"{out}/ranked")
-    with_bytes = ranked.join(files.select("path", "content"), "path")
+    files = read_table(spark, tables, "image_files").select("path", "content")
+    if not _stored(f"{out}/ranked"):
+        names = L.names_in_order(L.scheme_entries(read_table(spark, tables, "label_dictionary"), "findings"))
+        manifest = read_table(spark, tables, "finding_manifest")
+        checked = stage(accepted_manifest(manifest, files, names), f"{out}/checked")
+        rejected = checked.where(F.col("reason").isNotNull()).select("image_index", "reason")
+        manifest.join(rejected, "image_index").write.mode("overwrite").parquet(f"{out}/rejects")
+        accepted = checked.where(F.col("reason").isNull()).drop("reason")
+        stage(assign_shards(accepted, shards, seed).withColumn("format", F.lit("png")), f"{out}/ranked")
+    ranked = spark.read.parquet(f"{out}/ranked")
     file_name = F.format_string(f"{name}_%s_%05d-of-%05d{RECORD_SUFFIX}", F.col("split"), F.col("shard_id"),
                                 F.element_at(F.create_map(*[x for s, n in shards.items()
                                                             for x in (F.lit(s), F.lit(n))]), F.col("split")))
-    write_records(with_bytes.select(file_name.alias("_file"), F.col("content").alias("image/encoded"),
-                                    F.col("image_index").alias("image/filename"),
-                                    F.col("format").alias("image/format"), F.col("labels").alias("image/class/id"),
-                                    "split_pos"),
-                  f"{out}/records", expected_files=[f for _, _, f in shard_file_names(name, shards)],
-                  order_by=["split_pos"])
-    ranked.select(*ROW_COLUMNS).write.mode("overwrite").parquet(f"{out}/rows")
+    if absent:
+        wanted = ranked.withColumn("_file", file_name).where(F.col("_file").isin([f for _, _, f in absent]))
+        write_records(wanted.join(files, "path").select("_file", F.col("content").alias("image/encoded"),
+                                                        F.col("image_index").alias("image/filename"),
+                                                        F.col("format").alias("image/format"),
+                                                        F.col("labels").alias("image/class/id"), "split_pos"),
+                      f"{out}/records", expected_files=[f for _, _, f in absent], order_by=["split_pos"], keep_finished=True)
+    if not _stored(f"{out}/rows"):
+        ranked.select(*ROW_COLUMNS).write.mode("overwrite").parquet(f"{out}/rows")
     return spark.read.parquet(f"{out}/rows")
 
 
 def missing_shards(spark: SparkSession, folder: str, name: str = "xray",
                    shards: dict[str, int] | None = None) -> DataFrame:
-    """Expected shard files absent from a build's ``records`` folder; empty when the build is complete.
-
-    Only file names are listed (no file is opened), so an empty shard counts as present.
-    """
-    shards = dict(shards or DEFAULT_SHARDS)
-    try:
-        present = [(p.rsplit("/", 1)[-1],) for p in list_files(f"{folder.rstrip('/')}/records")]
-    except (FileNotFoundError, OSError):
-        present = []
-    expected = spark.createDataFrame(shard_file_names(name, shards), "split string, shard_id int, file_name string")
-    found = spark.createDataFrame(present, "file_name string")
-    return expected.join(found, "file_name", "left_anti").select("split", "shard_id", "file_name")
+    """Expected shard files absent from a build's ``records`` folder; empty when the build is complete."""
+    return spark.createDataFrame(absent_shards(folder, name, dict(shards or DEFAULT_SHARDS)),
+                                 "split string, shard_id int, file_name string")
+
+
+def read_shards(spark: SparkSession, folder: str, name: str = "xray") -> DataFrame:
+    """``(image_index, split, shard_id, labels, file_name)`` of every record in a build's shard files."""
+    records = read_records(spark, f"{folder.rstrip('/')}/records/{name}_*{RECORD_SUFFIX}",
+                           "`image/filename` string, `image/class/id` array<float>, _file string")
+    part = lambda i: F.regexp_extract("_file", rf"_([a-z]+)_(\d{{5}})-of-\d{{5}}{re.escape(RECORD_SUFFIX)}$", i)
+    return records.select(F.col("`image/filename`").alias("image_index"), part(1).alias("split"), part(2).cast("int").alias("shard_id"),
+                          F.col("`image/class/id`").alias("labels"), F.col("_file").alias("file_name"))
 
 
 def scan_multilabel_records(spark: SparkSession, pattern: str, num_labels: int = 15) -> DataFrame:

@@ -262,7 +262,7 @@ def count_records(spark: SparkSession, tables: str, output: str | None = None) -
     from xrayflow.sources.record_source import read_records
     out = output_folder(spark, output, "count_records")
     build_folder_dataset(spark, tables, output=out)
-    records = read_records(spark, f"{out}/records/*.tfrecord", "`image/class/id` long, _file string")
+    records = read_records(spark, f"{out}/records/*.tfrecord", "_file string")
     split = F.regexp_extract(F.col("_file"), r"_(train|eval)(?:_\d{5}-of-\d{5})?\.tfrecord$", 1)
     return records.groupBy(split.alias("split")).agg(F.count(F.lit(1)).alias("n"))
 

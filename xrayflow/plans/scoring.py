@@ -131,14 +131,14 @@ FEED_SEED = 3
 
 
 def training_feed(records: DataFrame, epochs: int, batch_size: int, training: bool, size: int = INPUT_SIZE,
-                  seed=FEED_SEED) -> DataFrame:
-    """Records ``(key, encoded, class_id)`` shuffled per epoch, repeated, preprocessed and batched.
+                  seed=FEED_SEED, label: str = "class_id", label_type: str = "long") -> DataFrame:
+    """Records ``(key, encoded)`` with a ``label`` column of ``label_type``, shuffled per epoch, repeated, preprocessed and batched.
 
     The per-epoch orders are computed on keys alone; the encoded bytes are joined to them
     once at the end, so they cross the network once whatever the number of epochs, and
     decoded pixels never do. Positions run across epochs (``epoch * n + pos``), so, as with
     a repeat-then-batch pipeline, a batch may span two epochs; the last batch may be short.
-    Training adds a seeded left-right flip.
+    Training adds a seeded left-right flip, told by ``flipped``.
     """
     ordered = O.repeat_epochs(records.select("key"), "key", seed, epochs)
     ordered = ordered.withColumn("step", F.col("epoch") * F.col("group_size") + F.col("pos"))
@@ -154,13 +154,13 @@ def training_feed(records: DataFrame, epochs: int, batch_size: int, training: bo
         if row["flip"]:
             small = imaging.flip_left_right(small)
         yield {"key": row["key"], "epoch": row["epoch"], "step": row["step"], "batch_id": row["batch_id"],
-               "class_id": row["class_id"],
+               label: row[label], "flipped": row["flip"],
                "data": imaging.normalize_channels(small).reshape(-1).astype(np.float32)}
 
     with_bytes = ordered.select("key", "epoch", "step", "batch_id", "flip").join(
-        records.select("key", "class_id", F.col("encoded").alias("content")), "key")
-    return map_rows(with_bytes.select("key", "epoch", "step", "batch_id", "class_id", "flip", "content"), kernel,
-                    "key string, epoch int, step long, batch_id long, class_id long, data array<float>")
+        records.select("key", label, F.col("encoded").alias("content")), "key")
+    return map_rows(with_bytes.select("key", "epoch", "step", "batch_id", label, "flip", "content"), kernel,
+                    f"key string, epoch int, step long, batch_id long, {label} {label_type}, flipped boolean, data array<float>")
 
 
 def training_feed_job(spark: SparkSession, tables: str, epochs: int = 2, batch_size: int = 16,
@@ -173,4 +173,4 @@ def training_feed_job(spark: SparkSession, tables: str, epochs: int = 2, batch_s
                            "`image/encoded` binary, `image/class/id` long, _file string, _index long")
     keyed = records.select(F.concat_ws(":", "_file", F.col("_index").cast("string")).alias("key"),
                            F.col("`image/encoded`").alias("encoded"), F.col("`image/class/id`").alias("class_id"))
-    return training_feed(keyed, epochs, batch_size, training=True)
+    return training_feed(keyed, epochs, batch_size, training=True).drop("flipped")

@@ -4,7 +4,7 @@ Reading: ``spark.read.format("tfrecord").schema(schema).load(pattern)``. Each fi
 input partition; every schema field names a feature, read as a scalar (exactly one value)
 or as an array. A truncated frame, a bad checksum or a missing feature fails the task.
 The optional columns ``_file`` and ``_index`` (long) carry the source file name and the
-record's position in it. A nullable scalar field
+record's position in it; if only they are asked for, no record is decoded. A nullable scalar field
 with no values reads as null, which is how a null is written.
 
 Writing: ``df.write.format("tfrecord").option("path", folder).save()``. The column
@@ -13,6 +13,8 @@ features. Rows of one file must sit in one partition (range-partition on ``_file
 Each task writes attempt-specific temporary files; the job commit renames them to their
 final names and creates empty files for names listed in the ``expected_files`` option,
 so a retried or stopped job never leaves a partial or duplicate file under a final name.
+With the ``keep_finished`` option each file gets its final name as soon as it is written, so a
+stopped job keeps what it finished; the rows of a file must then come in a fixed order.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWrit
 from pyspark.sql.types import (ArrayType, BinaryType, DoubleType, FloatType, IntegerType, LongType, StringType,
                                StructType)
 
-from xrayflow.sources.records import RecordError, decode_example, encode_example, frame, stream_frames
+from xrayflow.sources.records import RecordError, count_frames, decode_example, encode_example, frame, stream_frames
 
 FILE_COLUMN = "_file"
 INDEX_COLUMN = "_index"
@@ -121,9 +123,16 @@ class RecordReader(DataSourceReader):
     def read(self, partition):
         filesys, _ = filesystem(self.pattern)
         fields = self.schema.fields
+        wanted = {f.name for f in fields} - {FILE_COLUMN, INDEX_COLUMN}
+        if not wanted:
+            with filesys.open_input_file(partition.path) as file:
+                count = count_frames(file)
+            for index in range(count):
+                yield tuple(posixpath.basename(partition.path) if f.name == FILE_COLUMN else index for f in fields)
+            return
         with filesys.open_input_stream(partition.path) as stream:
             for index, payload in enumerate(stream_frames(stream)):
-                example = decode_example(payload)
+                example = decode_example(payload, wanted)
                 row = []
                 for f in fields:
                     if f.name == FILE_COLUMN:
@@ -149,6 +158,7 @@ class RecordWriter(DataSourceWriter):
         self.expected = json.loads(options.get("expected_files", "[]"))
         self.schema = schema
         self.job_id = options.get("job_id") or uuid.uuid4().hex
+        self.keep_finished = options.get("keep_finished") == "true"
 
     def write(self, iterator):
         from pyspark import TaskContext
@@ -161,13 +171,19 @@ class RecordWriter(DataSourceWriter):
         kinds = {f.name: _kind(f.dataType) for f in self.schema.fields if f.name != FILE_COLUMN}
         is_array = {f.name: isinstance(f.dataType, ArrayType) for f in self.schema.fields}
         written, stream, current = [], None, None
+
+        def finish():
+            stream.close()
+            if self.keep_finished:
+                filesys.move(*written[-1])
+
         try:
             for row in iterator:
                 values = dict(zip(names, row))
                 target = values[FILE_COLUMN]
                 if target != current:
                     if stream is not None:
-                        stream.close()
+                        finish()
                     temp_path = f"{temp}/{len(written):06d}"
                     written.append((temp_path, f"{folder}/{target}"))
                     stream = filesys.open_output_stream(temp_path)
@@ -180,6 +196,8 @@ class RecordWriter(DataSourceWriter):
                     else:
                         features[name] = (kind, list(v) if is_array[name] else [v])
                 stream.write(frame(encode_example(features)))
+            if stream is not None:
+                finish()
         finally:
             if stream is not None:
                 stream.close()
@@ -193,7 +211,8 @@ class RecordWriter(DataSourceWriter):
                 if final_path in finals:
                     raise RecordError(f"{final_path} was written by two tasks")
                 finals.add(final_path)
-                filesys.move(temp_path, final_path)
+                if not self.keep_finished:
+                    filesys.move(temp_path, final_path)
         for name in self.expected:
             path = f"{folder}/{name}"
             if path not in finals:
@@ -230,12 +249,13 @@ def register(spark) -> None:
     spark.dataSource.register(RecordDataSource)
 
 
-def write_records(df, folder: str, expected_files: list[str] | None = None, order_by: list[str] | None = None) -> None:
+def write_records(df, folder: str, expected_files: list[str] | None = None, order_by: list[str] | None = None,
+                  keep_finished: bool = False) -> None:
     """Write ``df`` (with a ``_file`` column) as record files below ``folder``.
 
     Rows are range-partitioned on the file name, so each file is written by exactly one
     task, then sorted by file name and ``order_by`` within the partition; ``order_by``
-    columns are not written.
+    columns are not written. ``keep_finished`` needs an ``order_by`` without ties.
     """
     spark = df.sparkSession
     register(spark)
@@ -249,6 +269,7 @@ def write_records(df, folder: str, expected_files: list[str] | None = None, orde
      .option("path", folder)
      .option("expected_files", json.dumps(sorted(expected_files or [])))
      .option("job_id", uuid.uuid4().hex)
+     .option("keep_finished", str(keep_finished).lower())
      .save())
 
 
