@@ -1,7 +1,6 @@
 import numpy as np
 import pytest
 
-from xrayflow.plans import chest_dataset as CD
 from xrayflow.plans import feeds, image_jobs
 
 

@@ -34,10 +34,15 @@ def shard_file_names(name: str, shards: dict[str, int]) -> list[tuple[str, int,
 def accepted_manifest(manifest: DataFrame, files: DataFrame, names: list[str],
                       images_root: str = CHEST_IMAGES) -> DataFrame:
     """Manifest images with ``labels``, decoded ``height`` and ``width``, or a ``reason``."""
-    v = FD.manifest_versions(manifest)
-    ok_labels = FD.labels_ok(F.col("_label_texts"), F.col("_all_filled"), names)
     probed = (I.probe(files.where(F.col("path").startswith(images_root)).select("path", "content"))
               .select("path", "decoded", "height", "width"))
+    return with_reasons(manifest, probed, names, images_root)
+
+
+def with_reasons(manifest: DataFrame, probed: DataFrame, names: list[str], images_root: str = CHEST_IMAGES) -> DataFrame:
+    """:func:`accepted_manifest` for files that are already ``probed (path, decoded, height, width)``."""
+    v = FD.manifest_versions(manifest)
+    ok_labels = FD.labels_ok(F.col("_label_texts"), F.col("_all_filled"), names)
     joined = v.join(probed, F.concat(F.lit(images_root), v["image_index"]) == probed["path"], "left")
     reason = (F.when(F.col("n_versions") > 1, F.lit("conflicting_rows"))
               .when(F.col("path").isNull(), F.lit("missing_file"))

@@ -19,8 +19,8 @@ from xrayflow.functions.columns import argmax, safe_ratio, uniform01
 from xrayflow.operators import features as FT
 from xrayflow.operators import images as I
 from xrayflow.operators import labels as L
-from xrayflow.plans.chest_dataset import accepted_manifest
-from xrayflow.plans.common import CHEST_IMAGES, MAX_BROADCAST_PATHS, output_folder, stage
+from xrayflow.plans.chest_dataset import with_reasons
+from xrayflow.plans.common import CHEST_IMAGES, output_folder, stage
 from xrayflow.tables import read_table
 
 # Seed of the train/eval holdout; about this share of rows is held out for evaluation.
@@ -29,8 +29,8 @@ HOLDOUT_SHARE = 0.15
 NUM_CLASSES = 14
 
 
-def holdout(key: str, seed=HOLDOUT_SEED, share: float = HOLDOUT_SHARE):
-    return F.when(uniform01(seed, key) < share, F.lit("eval")).otherwise(F.lit("train"))
+def holdout(*keys: str, seed=HOLDOUT_SEED, share: float = HOLDOUT_SHARE):
+    return F.when(uniform01(seed, *keys) < share, F.lit("eval")).otherwise(F.lit("train"))
 
 
 def _nominal(column: str, k: int):
@@ -70,52 +70,38 @@ def fit_classifier(spark: SparkSession, tables: str, output: str | None = None,
     return spark.read.parquet(f"{out}/scores")
 
 
-def chest_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Accepted chest images with their 15 labels and four intensity features."""
+def chest_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Accepted chest images with their 15 labels and four intensity features.
+
+    Each stored image is decoded once: the statistics table that gives the features also tells which
+    files can be decoded."""
     names = L.names_in_order(L.scheme_entries(read_table(spark, tables, "label_dictionary"), "findings"))
-    files = read_table(spark, tables, "image_files").select("path", "content")
-    checked = accepted_manifest(read_table(spark, tables, "finding_manifest"), files, names)
+    files = read_table(spark, tables, "image_files").where(F.col("path").startswith(CHEST_IMAGES))
+    stats = stage(I.image_statistics(files.select("path", "content")).select("path", "gen_mean", "gen_stddev", "height", "width"),
+                  f"{output_folder(spark, output, 'chest_features')}/statistics")
+    probed = files.select("path").join(stats.select("path", "height", "width"), "path", "left").withColumn("decoded", F.col("height").isNotNull())
+    checked = with_reasons(read_table(spark, tables, "finding_manifest"), probed, names)
     accepted = checked.where(F.col("reason").isNull()).select("image_index", "path", "labels")
-    # Rejected images are few: up to a checked count their paths are broadcast and only
-    # they are skipped, so image bytes are decoded where they are stored instead of being
-    # shuffled for a join (files without a manifest row are decoded, then dropped below).
-    rejected = checked.where(F.col("reason").isNotNull() & F.col("path").isNotNull()).select("path")
-    chest = files.where(F.col("path").startswith(CHEST_IMAGES))
-    if rejected.limit(MAX_BROADCAST_PATHS + 1).count() <= MAX_BROADCAST_PATHS:
-        to_decode = chest.join(F.broadcast(rejected), "path", "left_anti")
-    else:
-        to_decode = chest.join(accepted.select("path"), "path", "left_semi")
-    stats = I.image_statistics(to_decode)
-    return (accepted.join(stats.select("path", "gen_mean", "gen_stddev", "height", "width"), "path")
+    return (accepted.join(stats, "path")
             .select("image_index", "labels",
                     F.array("gen_mean", "gen_stddev", F.col("height").cast("double"),
                             F.col("width").cast("double")).alias("x")))
 
 
-def fit_multilabel(spark: SparkSession, tables: str, output: str | None = None, reg_param: float = 0.0,
-                   max_iter: int = 100, parallel_fits: int = 4) -> DataFrame:
-    """15 independent sigmoid outputs on per-image intensity features, with a seeded holdout.
+def fit_sigmoid_outputs(data: DataFrame, k: int, folder: str, reg_param: float, max_iter: int, parallel_fits: int) -> DataFrame:
+    """``data (labels, features, split, ...)`` with ``probs``: one independent sigmoid output per label.
 
-    One binomial model per finding is fitted on the stored training features and saved
-    under ``models/{i}``; pooled accuracy, precision, recall and loss per split go to
-    ``metrics``. Returns each image's probabilities and 0/1 predictions.
-    """
-    out = output_folder(spark, output, "multilabel")
-    # Features come from decoding every accepted image; they are written once, so the many
-    # passes of the fits (and a lost executor) re-read a small table instead of decoding again.
-    features = stage(chest_features(spark, tables).select("image_index", "labels", "x",
-                                                          holdout("image_index").alias("split")),
-                     f"{out}/features")
-    data = (features.select("image_index", "labels", array_to_vector("x").alias("features"), "split")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    One binomial model per label is fitted on the train rows and saved under ``folder/{i}``. Without train
+    rows all probabilities are one half."""
     train = data.where(F.col("split") == "train")
-    k = 15
+    if not train.limit(1).count():
+        return data.withColumn("probs", F.array_repeat(F.lit(0.5), k))
 
     def fit(i: int):
         label = F.element_at("labels", i + 1).cast("double").alias("label")
         model = LogisticRegression(family="binomial", regParam=reg_param, maxIter=max_iter).fit(
             train.select("features", label))
-        model.write().overwrite().save(f"{out}/models/{i}")
+        model.write().overwrite().save(f"{folder}/{i}")
         return model
 
     # The fits are independent Spark jobs over the cached features; running a few at once
@@ -127,19 +113,43 @@ def fit_multilabel(spark: SparkSession, tables: str, output: str | None = None,
         scored = (model.setProbabilityCol(f"_p{i}").setPredictionCol(f"_y{i}").setRawPredictionCol(f"_r{i}")
                   .transform(scored).withColumn(f"p{i}", vector_to_array(F.col(f"_p{i}"))[1])
                   .drop(f"_p{i}", f"_y{i}", f"_r{i}"))
-    probs = F.array(*[F.col(f"p{i}") for i in range(k)])
-    result = scored.select("image_index", "split", "labels", probs.alias("probs")).withColumn(
+    return scored.withColumn("probs", F.array(*[F.col(f"p{i}") for i in range(k)])).drop(*[f"p{i}" for i in range(k)])
+
+
+def log_loss(prob, true):
+    """Cross-entropy of a probability, finite for 0 and 1."""
+    clipped = F.least(F.greatest(prob, F.lit(1e-15)), F.lit(1 - 1e-15))
+    return -F.when(true, F.log(clipped)).otherwise(F.log(1 - clipped))
+
+
+def fit_multilabel(spark: SparkSession, tables: str, output: str | None = None, reg_param: float = 0.0,
+                   max_iter: int = 100, parallel_fits: int = 4) -> DataFrame:
+    """15 independent sigmoid outputs on per-image intensity features, with a seeded holdout.
+
+    One binomial model per finding is fitted on the stored training features and saved
+    under ``models/{i}``; pooled accuracy, precision, recall and loss per split go to
+    ``metrics``. Returns each image's probabilities and 0/1 predictions.
+    """
+    out = output_folder(spark, output, "multilabel")
+    # Features come from decoding every accepted image; they are written once, so the many
+    # passes of the fits (and a lost executor) re-read a small table instead of decoding again.
+    features = stage(chest_features(spark, tables, out).select("image_index", "labels", "x",
+                                                          holdout("image_index").alias("split")),
+                     f"{out}/features")
+    data = (features.select("image_index", "labels", array_to_vector("x").alias("features"), "split")
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    scored = fit_sigmoid_outputs(data, 15, f"{out}/models", reg_param, max_iter, parallel_fits)
+    result = scored.select("image_index", "split", "labels", "probs").withColumn(
         "pred", F.transform("probs", lambda p: F.when(p >= 0.5, F.lit(1.0)).otherwise(F.lit(0.0))))
     result.write.mode("overwrite").parquet(f"{out}/scores")
     result = spark.read.parquet(f"{out}/scores")
     data.unpersist()
     cells = result.select("split", F.explode(F.arrays_zip("labels", "probs", "pred")).alias("c"))
     y, p, yhat = F.col("c.labels") == 1.0, F.col("c.probs"), F.col("c.pred") == 1.0
-    clipped = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
     (cells.groupBy("split")
      .agg(F.count(F.lit(1)).alias("n_cells"), F.count_if(y == yhat).alias("hits"),
           F.count_if(y & yhat).alias("tp"), F.count_if(~y & yhat).alias("fp"), F.count_if(y & ~yhat).alias("fn"),
-          F.avg(-F.when(y, F.log(clipped)).otherwise(F.log(1 - clipped))).alias("loss"))
+          F.avg(log_loss(p, y)).alias("loss"))
      .select("split", "n_cells", safe_ratio(F.col("hits"), F.col("n_cells")).alias("accuracy"),
              safe_ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
              safe_ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"), "loss")
