@@ -30,6 +30,7 @@ def test_visible_text():
     assert visible_text(html) == "T & U One two thr ee éé"
     assert visible_text(None) is None
     assert visible_text("<p></p>") == ""
+    assert visible_text("<p>seen</p><!-- never closed <p>hidden</p>") == "seen"
 
 
 def test_sections():
@@ -44,3 +45,22 @@ def test_page_jobs_cover_every_page(spark, sf001):
     assert P.clean_html(spark, sf001).count() == pages.count()
     sections = P.extract_page_sections(spark, sf001)
     assert sections.select("page_id").distinct().count() == pages.count()
+
+
+def test_section_rules_follow_site_and_title(spark):
+    # Made-up pages: the rule names a domain, not the end of a host name.
+    html = "<title>{}</title><h1>Head</h1>"
+    pages = spark.createDataFrame([(1, "https://example.com/a", html.format("News")), (2, "https://m.example.com/", html.format("News")),
+                                   (3, "https://notexample.com/", html.format("News")), (4, "https://example.com/b", html.format("Shop"))],
+                                  "page_id long, url string, html string")
+    rule = P.SectionRule("headline", "h1", site="example.com", title="^News")
+    assert sorted(r.page_id for r in P.extract_sections(pages, [rule]).collect()) == [1, 2]
+
+
+def test_rejected_tag_rows_are_kept_whole(spark, odd, tmp_path):
+    D.build_document_records(spark, odd, output=str(tmp_path / "d"))
+    rejects = spark.read.parquet(str(tmp_path / "d" / "rejects"))
+    tags = spark.read.parquet(f"{odd}/document_tags.parquet").select("path", *D.TAG_COLUMNS)
+    tagged = rejects.where("reason <> 'no_tags'").drop("reason")
+    assert tagged.count() > 0 and tagged.exceptAll(tags.select(*tagged.columns)).count() == 0
+    assert rejects.where("reason = 'no_tags'").select("path").distinct().count() == rejects.where("reason = 'no_tags'").count()

@@ -269,3 +269,73 @@ def test_folder_records_same_with_and_without_broadcast(spark, odd, tmp_path, mo
         out[limit] = sorted((r._file, r["image/class/id"], bytes(r["image/encoded"]))
                             for r in read_records(spark, f"{folder}/records/*.tfrecord", schema).collect())
     assert out[0] == out[1_000_000] and len(out[0]) > 0
+
+
+def stored_images(spark, folder):
+    files = {r.path: bytes(r.content) for r in spark.read.parquet(f"{folder}/image_files.parquet").select("path", "content").collect()}
+    return files, {path: px for path, content in files.items() if (px := try_decode_png(content)) is not None}
+
+
+def test_checks_and_statistics_against_numpy(spark, odd, tmp_path):
+    files, images = stored_images(spark, odd)
+    pngs = {path for path in files if path.endswith(".png")}
+    shape = lambda px: px.shape if px.ndim == 3 else (*px.shape, 1)
+    scanned = {r.path: (r.height, r.width, r.channels, r.decoded) for r in J.scan_decoded_images(spark, odd).collect()}
+    assert scanned == {p: (*shape(images[p]), True) if p in images else (-1, -1, -1, False) for p in pngs}
+
+    def reason(path):
+        if not files[path]:
+            return "empty"
+        return "undecodable" if path not in images else "too_small" if min(images[path].shape[:2]) < 16 else None
+
+    checked = J.validate_images(spark, odd, output=str(tmp_path / "v"))
+    assert {r.path: (r.valid, r.reason) for r in checked.collect()} == {p: (reason(p) is None, reason(p)) for p in pngs}
+    rejects = {r.path: r.reason for r in spark.read.parquet(str(tmp_path / "v" / "rejects")).collect()}
+    assert rejects == {p: reason(p) for p in pngs if reason(p)} and len(set(rejects.values())) > 1
+
+    for r in J.channel_stats(spark, odd).collect():
+        values = images[r.path].reshape(*shape(images[r.path]))[:, :, r.channel] / 255
+        assert r.mean == pytest.approx(values.mean()) and r.stddev == pytest.approx(values.std(), abs=1e-9)
+    spread = {r.path: (r.mean, r.mad) for r in J.image_mean_mad(spark, odd).collect()}
+    assert spread.keys() == images.keys()
+    for path, (mean, mad) in spread.items():
+        values = to_rgb(images[path]) / 255
+        assert mean == pytest.approx(values.mean()) and mad == pytest.approx(abs(values - values.mean()).mean(), abs=1e-9)
+    sizes = np.array([shape(px) for px in images.values()], float)
+    for r in J.describe_images(spark, odd).collect():
+        v = sizes[:, ("height", "width", "channels").index(r.measure)]
+        assert (r["count"], r.min, r.max) == (len(v), v.min(), v.max())
+        assert r.mean == pytest.approx(v.mean()) and r.stddev == pytest.approx(v.std(ddof=1))
+
+
+def test_pixels_of_image_jobs_against_numpy(spark, odd):
+    _, images = stored_images(spark, odd)
+    scaled = {r.path: np.array(r.data) for r in J.scale_to_unit(spark, odd).collect()}
+    assert scaled.keys() == images.keys()
+    assert all(np.allclose(scaled[p], to_rgb(px).reshape(-1) / 255, atol=1e-7) for p, px in images.items())
+    cut = J.random_crop(spark, odd).collect()
+    assert len(cut) == len(images)
+    for r in cut:
+        box = to_rgb(images[r.path])[r.off_y:r.off_y + 12, r.off_x:r.off_x + 12]
+        assert box.shape == (12, 12, 3) and list(r.data) == box.reshape(-1).tolist()
+    mean, std = np.array([123.68, 116.779, 103.939]) / 255, np.array([58.393, 57.12, 57.375]) / 255
+    for r in J.preprocess_images(spark, odd).collect():
+        px = to_rgb(images[r.path]) / 255
+        h, w = px.shape[:2]
+        ys, xs = np.arange(24) * h / 24, np.arange(24) * w / 24
+        y0, x0 = np.floor(ys).astype(int), np.floor(xs).astype(int)
+        y1, x1, fy, fx = np.minimum(y0 + 1, h - 1), np.minimum(x0 + 1, w - 1), (ys - y0)[:, None, None], (xs - x0)[None, :, None]
+        top = px[y0][:, x0] * (1 - fx) + px[y0][:, x1] * fx
+        low = px[y1][:, x0] * (1 - fx) + px[y1][:, x1] * fx
+        want = (top * (1 - fy) + low * fy - mean) / std
+        assert np.allclose(np.array(r.data), want.reshape(-1), atol=1e-4)
+
+
+def test_split_summary_averages_the_folder_rows(spark, odd):
+    groups = {}
+    for r in J.build_folder_dataset(spark, odd).collect():
+        groups.setdefault((r.split, r.label_name), []).append((r.gen_mean, r.gen_stddev if "gen_stddev" in r else r.gen_var ** 0.5))
+    got = {(r.split, r.label_name): (r.n, r.avg_mean, r.avg_stddev) for r in J.split_class_summary(spark, odd).collect()}
+    assert got.keys() == groups.keys()
+    for key, rows in groups.items():
+        assert got[key] == pytest.approx((len(rows), *np.mean(rows, axis=0)))

@@ -76,3 +76,21 @@ def test_an_empty_sentence_survives_the_csv_file(spark, tmp_path):
         str(tmp_path / "report_files.parquet"))
     got = R.write_csv_examples(spark, str(tmp_path), output=str(tmp_path / "out")).collect()
     assert sorted(tuple(r) for r in got) == [("", "1"), ('b "c", d', "0")]
+
+
+def write_reports(spark, folder, lines):
+    """A made-up report file."""
+    spark.createDataFrame([("a.txt", "sentence\tlabel\n" + "".join(f"{line}\t1\n" for line in lines))], "path string, content string"
+                          ).write.parquet(f"{folder}/report_files.parquet")
+    return str(folder)
+
+
+def test_csv_keeps_odd_sentences(spark, tmp_path):
+    lines = ["\\N", "", '""', 'say "hi", now', " both ends ", "null", "\\", 'ends with \\"', "a\tb"]
+    got = R.write_csv_examples(spark, write_reports(spark, tmp_path, lines)).collect()
+    assert sorted(r.sentence for r in got) == sorted(lines) and {r.label for r in got} == {"1"}
+
+
+def test_sentences_end_at_any_white_space(spark, tmp_path):
+    tables = write_reports(spark, tmp_path, ["One.\u00a0Two!\u3000 Three? Four.Five"])
+    assert [r.sentence for r in R.split_sentences(spark, tables).orderBy("line_no", "pos").collect()] == ["One.", "Two!", "Three?", "Four.Five\t1"]

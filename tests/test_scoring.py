@@ -59,3 +59,9 @@ def test_training_feed_laws(spark, sf001, tmp_path):
     assert all(v == 16 for b, v in sizes.items() if b < max(sizes))
     for e in (0, 1):
         assert {r.key for r in feed if r.epoch == e} == keys
+
+
+def test_a_class_without_centroid_never_wins():
+    centroids = np.array([[0.0, 0.0], [np.nan, np.nan], [1.0, 1.0]])
+    scores = SC.nearest_mean_classifier(centroids)()(np.array([[0.0, 0.1], [5.0, 5.0]], np.float32))
+    assert scores.argmax(1).tolist() == [0, 2] and (scores[:, 1] < -1e20).all()

@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
@@ -36,6 +38,20 @@ def test_late_and_redelivered_scores_count_once(spark, odd, tmp_path):
     assert assert_same_rows(got, run_metrics.STREAM_RUN_METRICS_SQL, odd) > 0
 
 
+def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
+    # Made-up scores: two days, then a late one for the first day, each in a run of its own.
+    day = lambda d: dt.datetime(2026, 3, d, 12)
+    out, last = str(tmp_path / "metrics"), {}
+    for rows in ([(1, day(1), 0), (2, day(2), 0)], [(3, day(1), 1)]):
+        spark.createDataFrame([(i, "r", label, [1.0] + [0.0] * 13, at) for i, at, label in rows],
+                              "score_id long, run_id string, label_id long, logits array<float>, scored_at timestamp"
+                              ).coalesce(1).write.mode("append").parquet(str(tmp_path / "class_logits.parquet"))
+        got = {r.day.day: (r.n, r.accuracy) for r in run_metrics.stream_run_metrics(spark, str(tmp_path), output=out).collect()}
+        files = {p.parent.name: p.name for p in (tmp_path / "metrics" / "daily").glob("day=*/*.parquet")}
+        changed, last = {d for d in files if files[d] != last.get(d)}, files
+    assert got == {1: (2, 0.5), 2: (1, 1.0)} and changed == {"day=2026-03-01"}
+
+
 def test_ingest_reads_folder_tables_and_new_files(spark, odd, tmp_path):
     files, out = spark.read.parquet(f"{odd}/image_files.parquet"), str(tmp_path / "ingest")
     spark.read.parquet(f"{odd}/label_dictionary.parquet").write.parquet(str(tmp_path / "label_dictionary.parquet"))

@@ -47,6 +47,14 @@ class _VisibleText(HTMLParser):
         self.parts.append(" ")
 
 
+def _parse(parser: HTMLParser, html: str) -> None:
+    parser.feed(html)
+    if parser.rawdata.startswith("<!--"):
+        # A comment that is never closed reaches to the end of the page.
+        parser.rawdata = ""
+    parser.close()
+
+
 def collapse(text: str) -> str:
     """Each run of whitespace to one space, both ends trimmed."""
     return " ".join(text.split())
@@ -57,8 +65,7 @@ def visible_text(html: str | None) -> str | None:
     if html is None:
         return None
     parser = _VisibleText()
-    parser.feed(html)
-    parser.close()
+    _parse(parser, html)
     return collapse("".join(parser.parts))
 
 
@@ -127,8 +134,7 @@ def page_sections(html: str | None, selectors) -> tuple[str, list[tuple[int, str
     if html is None:
         return "", []
     parser = _Sections(selectors)
-    parser.feed(html)
-    parser.close()
+    _parse(parser, html)
     title = collapse("".join(parser.title_parts))
     return title, [(i, collapse("".join(parts))) for i, parts in parser.found]
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from xrayflow.functions.columns import (argmax, has_logits, max_softmax, safe_ratio, softmax,
                                         softmax_cross_entropy)
+from xrayflow.operators.ordering import earlier_rows
 
 NUM_CLASSES = 14
 
@@ -106,15 +107,14 @@ def best_epoch(metrics: DataFrame) -> DataFrame:
 def running_metrics(scored: DataFrame) -> DataFrame:
     """Cumulative accuracy, precision and recall of each run after each (epoch, batch) update.
 
-    Scores are first reduced to counts per update, so the running window covers one row
-    per batch of a run, not one row per score.
+    Scores are first reduced to counts per update. Running totals go over ranges of updates, so a
+    long run is shared by many tasks.
     """
     per_update = (scored.groupBy("run_id", "epoch", "batch_id")
                   .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("correct")).alias("hits"), *_positive_counts()))
-    upto = (Window.partitionBy("run_id").orderBy("epoch", "batch_id")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = per_update.select("run_id", "epoch", "batch_id",
-                            *[F.sum(c).over(upto).alias(c) for c in ("n", "hits", "tp", "fp", "fn")])
+    counts = ("n", "hits", "tp", "fp", "fn")
+    before = earlier_rows(per_update, ["run_id"], ["epoch", "batch_id"], totals={f"_{c}": F.col(c) for c in counts})
+    cum = before.select("run_id", "epoch", "batch_id", *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in counts])
     return cum.select("run_id", "epoch", "batch_id", "n",
                       safe_ratio(F.col("hits"), F.col("n")).alias("accuracy"),
                       safe_ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),

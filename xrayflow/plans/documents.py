@@ -65,23 +65,23 @@ def build_document_records(spark: SparkSession, tables: str, output: str | None
 
     Writes ``records/{name}_all.tfrecord`` (bytes, four tags, URL as the file name feature;
     sharded by size with ``"auto"``),
-    ``rejects`` (path and reason) and returns the accepted rows.
+    ``rejects`` (files and whole tag rows, with a reason) and returns the accepted rows.
     """
     out = output_folder(spark, output, "document_records")
-    files = read_table(spark, tables, "document_files").select("path", "length", "content")
-    tags = _tag_versions(read_table(spark, tables, "document_tags").select("path", *TAG_COLUMNS))
-    joined = files.join(tags, "path", "full_outer")
+    files = read_table(spark, tables, "document_files")
+    tag_rows = read_table(spark, tables, "document_tags").select("path", *TAG_COLUMNS)
+    joined = files.select("path", "length").join(_tag_versions(tag_rows), "path", "full_outer")
     reason = (F.when(F.col("length").isNull(), F.lit("no_file"))
               .when(F.col("n_versions").isNull(), F.lit("no_tags"))
               .when(F.col("n_versions") > 1, F.lit("conflicting_tags")))
-    labelled = stage(joined.select("path", *TAG_COLUMNS, "length", "content", reason.alias("reason")),
-                     f"{out}/stage")
-    labelled.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(
-        f"{out}/rejects")
+    labelled = stage(joined.select("path", *TAG_COLUMNS, "length", reason.alias("reason")), f"{out}/stage")
+    rejected = labelled.where(F.col("reason").isNotNull()).select("path", "reason")
+    rejected.join(tag_rows, "path", "left").write.mode("overwrite").parquet(f"{out}/rejects")
     accepted = labelled.where(F.col("reason").isNull())
     counts = shard_counts(accepted.withColumn("split", F.lit("all")), ["all"], shards)
     target = shard_file_column(name, counts, split_col="split")
-    write_records(accepted.withColumn("split", F.lit("all")).select(target.alias("_file"),
+    with_bytes = accepted.join(files.select("path", "content"), "path")
+    write_records(with_bytes.withColumn("split", F.lit("all")).select(target.alias("_file"),
                                   F.col("content").alias("image/encoded"),
                                   *[F.col(c).alias(f"image/class/{c}") for c in ("repo", "typo", "spec", "origin")],
                                   F.col("url").alias("image/filename"), "path"),

@@ -33,7 +33,7 @@ def clean_html(spark: SparkSession, tables: str) -> DataFrame:
 @dataclass(frozen=True)
 class SectionRule:
     """Take the text of ``tag`` elements (optionally with ``attribute`` holding ``value``)
-    from pages whose host ends with ``site`` ('*' for any) and whose title matches ``title``."""
+    from pages whose host is ``site`` or lies below it ('*' for any) and whose title matches ``title``."""
     section: str
     tag: str
     attribute: str | None = None
@@ -77,7 +77,7 @@ def extract_sections(pages: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
             rows = []
             for i, text in found:
                 r = rules[i]
-                if r.site != "*" and not host.endswith(r.site):
+                if r.site != "*" and host != r.site and not host.endswith(f".{r.site}"):
                     continue
                 if r.title is not None and not re.search(r.title, title):
                     continue

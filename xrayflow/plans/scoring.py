@@ -88,14 +88,16 @@ def score_images(images: DataFrame, make_predict_fn: Callable, names: list[tuple
 
 
 def nearest_mean_classifier(centroids: np.ndarray, temperature: float = 1.0) -> Callable:
-    """A classifier factory scoring ``-||x - centroid_c||^2 / (temperature * dims)`` per class."""
+    """A classifier factory scoring ``-||x - centroid_c||^2 / (temperature * dims)`` per class. A class whose
+    centroid is not a number has probability 0."""
     def make():
-        c = centroids.astype(np.float32)
+        absent = np.isnan(centroids).any(axis=1)
+        c = np.where(absent[:, None], 0, centroids).astype(np.float32)
         c_sq = (c * c).sum(axis=1)
 
         def predict(x: np.ndarray) -> np.ndarray:
             d = (x * x).sum(axis=1)[:, None] - 2.0 * x @ c.T + c_sq[None, :]
-            return (-d / (temperature * c.shape[1])).astype(np.float32)
+            return np.where(absent, np.float32(-1e30), -d / (temperature * c.shape[1])).astype(np.float32)
         return predict
     return make
 
@@ -104,7 +106,7 @@ def class_centroids(spark: SparkSession, tables: str, size: int = INPUT_SIZE) ->
     """Mean preprocessed training image of each of the 14 body-part classes.
 
     Class means come from the per-pixel moments job; only 14 vectors of ``size*size*3``
-    values reach the driver, as Arrow columns. A class with no training image gets an all-zero centroid.
+    values reach the driver, as Arrow columns. A class with no training image gets NaNs.
     """
     dictionary = read_table(spark, tables, "label_dictionary")
     entries = L.scheme_entries(dictionary, "body_part")
@@ -113,7 +115,7 @@ def class_centroids(spark: SparkSession, tables: str, size: int = INPUT_SIZE) ->
         F.col("class_id").cast("string").alias("cls"), "content")
     moments = I.pixel_moments(train, size, "cls").select(F.col("cls").cast("int").alias("cls"), "y", "x", "c", "mean")
     table = moments.toArrow()
-    out = np.zeros((len(entries), size, size, 3))
+    out = np.full((len(entries), size, size, 3), np.nan)
     index = tuple(table.column(name).to_numpy() for name in ("cls", "y", "x", "c"))
     out[index] = table.column("mean").to_numpy()
     return imaging.normalize_channels(out.reshape(-1, size, size, 3)).reshape(len(entries), -1)
