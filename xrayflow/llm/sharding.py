@@ -72,8 +72,10 @@ def propagate_labels(nodes: DataFrame, shards: int, share: int) -> DataFrame:
         spread = F.ceil(F.col("size") / F.lit(share)).cast("int")
         # Groups that spread go by size alone: they need full shards.
         widest = F.array_sort(F.transform("votes", lambda v: F.struct(v["n"], v["tie"], v["shard"])))
-        homes = votes.where(F.col("size") >= least).select(
-            "link", F.when(spread > 1, F.slice(widest, F.lit(1), spread)["shard"]).otherwise(F.array(F.col("votes")[0]["shard"])).alias("homes"))
+        # Stored, so that the documents of a large group come to the join in a shuffle of their own, which
+        # can be split.
+        homes = store(votes.where(F.col("size") >= least).select(
+            "link", F.when(spread > 1, F.slice(widest, F.lit(1), spread)["shard"]).otherwise(F.array(F.col("votes")[0]["shard"])).alias("homes")), "shard-homes")
         choice = F.col("homes")[F.pmod(F.xxhash64("row", F.lit(step)), F.size("homes")).cast("int")]
         wish = F.when(F.array_contains("homes", F.col("shard")), F.col("shard")).otherwise(choice)
         # Members of a group move together, those of a spread group one by one.
