@@ -24,10 +24,10 @@ def channel_means(act: Column, positions: Column, channels: Column) -> Column:
         / positions)
 
 
-def global_avg_pool(maps: DataFrame) -> DataFrame:
-    """One vector per map: the spatial mean of each channel."""
+def global_avg_pool(maps: DataFrame, keep=("map_id", "class_id")) -> DataFrame:
+    """The ``keep`` columns and one vector per map, ``pooled``: the spatial mean of each channel."""
     positions = F.col("height") * F.col("width")
-    return complete(maps).select("map_id", "class_id",
+    return complete(maps).select(*keep,
                                  channel_means(F.col("activations"), positions, F.col("channels")).alias("pooled"))
 
 
@@ -40,17 +40,23 @@ def weighted_channel_sum(act: Column, weights: Column, positions: Column, channe
                               * F.element_at(weights, k + 1).cast("double")))
 
 
-def activation_maps(maps: DataFrame, weights: DataFrame) -> DataFrame:
-    """Class activation map per feature map: the weighted channel sum divided by its maximum.
+def class_evidence(maps: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per feature map, ``s``: the sum of its channels at each position, weighted for its class.
 
-    Negative values are kept; a map whose maximum is 0 gets a null map. The class weight
-    table has one row per class and is joined by ``class_id``.
+    The class weight table has one row per class and is joined by ``class_id``.
     """
     joined = complete(maps).join(weights.select("class_id", F.col("weights")), "class_id")
     joined = joined.where(F.size("weights") == F.col("channels"))
     s = weighted_channel_sum(F.col("activations"), F.col("weights"),
                              F.col("height") * F.col("width"), F.col("channels"))
-    with_sum = joined.select("map_id", "image_path", "class_id", "height", "width", s.alias("s"))
+    return joined.select("map_id", "image_path", "class_id", "height", "width", s.alias("s"))
+
+
+def activation_maps(maps: DataFrame, weights: DataFrame) -> DataFrame:
+    """Class activation map per feature map: its :func:`class_evidence` divided by the maximum.
+
+    Negative values are kept; a map whose maximum is 0 gets a null map.
+    """
     top = F.array_max("s")
-    return with_sum.select("map_id", "image_path", "class_id", "height", "width",
+    return class_evidence(maps, weights).select("map_id", "image_path", "class_id", "height", "width",
                            F.when(top != 0, F.transform("s", lambda v: v / top)).alias("cam"))

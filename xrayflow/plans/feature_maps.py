@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from xrayflow.functions.arrow_stage import map_rows
 from xrayflow.operators import features as FT
+from xrayflow.operators import images as I
 from xrayflow.tables import read_table
 
 
@@ -40,3 +44,52 @@ SELECT map_id, image_path, class_id,
        CASE WHEN list_max(s) <> 0 THEN list_transform(s, lambda v: v / list_max(s)) END AS cam
 FROM s
 """
+
+
+# Positions with at least this share of a map's largest evidence are hot.
+HOT_SHARE = 0.2
+# Values closer than this share of the largest one are equal.
+TIE = 1e-9
+
+
+def hottest_region(s: np.ndarray) -> np.ndarray | None:
+    """``(row, column)`` of the largest value of ``s`` and of all hot ones joined to it through shared sides,
+    or None if no value is above 0. Of equal values the first counts."""
+    top = s.max()
+    if not top > 0:
+        return None
+    hot = s >= (HOT_SHARE - TIE) * top
+    first = np.unravel_index(np.argmax(s >= (1 - TIE) * top), s.shape)
+    region, edge = {first}, [first]
+    while edge:
+        y, x = edge.pop()
+        for near in ((y - 1, x), (y + 1, x), (y, x - 1), (y, x + 1)):
+            if near not in region and 0 <= near[0] < s.shape[0] and 0 <= near[1] < s.shape[1] and hot[near]:
+                region.add(near)
+                edge.append(near)
+    return np.array(sorted(region))
+
+
+def locate_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """The box, in image pixels, around the region that spoke most for each feature map's class.
+
+    Maps without positive evidence, and those whose image is not stored or can't be decoded, have no box.
+    Only images with a map are decoded, each once, and only their sizes leave that step."""
+    maps = read_table(spark, tables, "feature_maps")
+    files = read_table(spark, tables, "image_files").select("path", "content")
+    mapped = files.join(maps.select(F.col("image_path").alias("path")).distinct(), "path", "left_semi")
+    sizes = I.probe(mapped).where("decoded").select(F.col("path").alias("image_path"), F.col("height").alias("image_height"),
+                                                    F.col("width").alias("image_width"))
+
+    def kernel(row):
+        region = hottest_region(np.array(row["s"], dtype=float).reshape(row["height"], row["width"]))
+        if region is not None:
+            (y0, x0), (y1, x1) = region.min(axis=0), region.max(axis=0) + 1
+            yield {**row, "cells": len(region), "y0": int(y0), "x0": int(x0), "y1": int(y1), "x1": int(x1)}
+
+    regions = map_rows(FT.class_evidence(maps, read_table(spark, tables, "cam_weights")), kernel,
+                       "map_id long, image_path string, class_id long, height int, width int, cells int, y0 int, x0 int, y1 int, x1 int")
+    pixels = lambda edge, side: (F.col(edge) * F.col(f"image_{side}") / F.col(side)).cast("double")
+    return regions.join(sizes, "image_path").select(
+        "map_id", "image_path", "class_id", "cells", pixels("y0", "height").alias("top"), pixels("x0", "width").alias("left"),
+        pixels("y1", "height").alias("bottom"), pixels("x1", "width").alias("right"))
