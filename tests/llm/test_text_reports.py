@@ -160,3 +160,14 @@ def test_empty_benchmark(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r)[:4] for r in benchmark_overlap(documents(spark, [(1, "a b")]), none).collect()] == [(1, 2, 0, [])]
     assert benchmark_overlap(documents(spark, []), none).count() == 0
+
+
+@pytest.mark.parametrize("find", [find_personal_data, find_secrets])
+def test_one_text_with_very_many_matches(spark, find):
+    """A made-up log with an address and a key on each of 20,000 lines."""
+    line = "10.0.0.1 call 030 1234-4455 token=abcdefgh12 é\n"
+    row = find(documents(spark, [(1, line * 20_000), (2, "none")])).where("doc_id = 1").first()
+    rank = "ip" if find is find_personal_data else "assign"
+    known = [s for s in row["spans"] if s.kind == rank]
+    at = line.index("10." if rank == "ip" else "token")
+    assert [s.start for s in known] == [at + i * len(line) for i in range(20_000)]

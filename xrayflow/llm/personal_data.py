@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xrayflow.llm.staging import store
-from xrayflow.llm.text_columns import SPANS, as_spans, with_matches
+from xrayflow.llm.text_columns import SPANS, as_spans, with_matches, with_touching
 
 KINDS = ("email", "ip", "card", "phone")
 # Possessive repeats: these patterns never need to go back, whatever the length of a text.
@@ -88,14 +88,13 @@ PROPOSED = "array<struct<start:int,end:int,form:int,known:int,words:int,size:int
 
 def _proposals(kind: str) -> Column:
     """Loose matches apart from all fixed ones, with their votes and a class of length."""
-    apart = lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-
     def judged(x):
         form, known, words = _votes(kind, x)
         return F.struct(x["start"].alias("start"), x["end"].alias("end"), form.alias("form"), known.alias("known"), words.alias("words"),
                         F.least(F.floor(F.length(x["value"]) / 6), F.lit(5)).cast("int").alias("size"))
 
-    return F.transform(F.filter(f"loose_{kind}", apart), judged).cast(PROPOSED)
+    apart = F.filter(with_touching(f"loose_{kind}", "base"), lambda x: F.size(x["spans"]) == 0)
+    return F.transform(apart, lambda x: judged(x["match"])).cast(PROPOSED)
 
 
 def estimate_labelers(counts: dict[tuple[int, int, int], int], steps: int = 50) -> dict[tuple[int, int, int], float]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xrayflow.llm.staging import store
-from xrayflow.llm.text_columns import SPANS, as_spans, with_matches
+from xrayflow.llm.text_columns import SPANS, as_spans, with_matches, with_touching
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -46,9 +46,9 @@ def fit_string_model(docs: DataFrame, max_rows: int = 20_000) -> list[float]:
     of the text. Every pair counts once more in both models, so without samples all ratios are 0."""
     texts = docs.select(F.col("text").cast("string").alias("text")).where("text is not null").withColumn(
         "secret", F.col("text").rlike(f"{ACCESS_KEY}|{HEX}|{ASSIGNMENT}")).withColumn("rank", F.xxhash64("text"))
-    # Only hashes are ordered; the texts of the chosen ones follow by a semi-join.
+    # Only hashes are ordered; those chosen, twice ``max_rows`` at most, pick their texts where these are read.
     chosen = [texts.where(F.col("secret") == kind).select("rank").distinct().orderBy("rank").limit(max_rows) for kind in (True, False)]
-    sample = _with_formats(texts.join(chosen[0].unionAll(chosen[1]), "rank", "left_semi").dropDuplicates(["rank"]))
+    sample = _with_formats(texts.join(F.broadcast(chosen[0].unionAll(chosen[1])), "rank", "left_semi").dropDuplicates(["rank"]))
     # Of assigned values only long ones with a digit: others are often words.
     assigned = F.filter(F.transform("assign", lambda x: F.regexp_extract(x["value"], ASSIGNMENT, 1)), lambda v: v.rlike("[0-9]") & (F.length(v) >= 16))
     secrets = F.concat(assigned, *[F.transform(c, lambda x: x["value"]) for c in ("access", "hex")])
@@ -85,8 +85,8 @@ def _beside_known(found: str) -> Column:
     def piece(x, start, end):
         return F.struct(start.alias("start"), end.alias("end"), F.substring(x["value"], start - x["start"] + 1, end - start).alias("value"))
 
-    touching = lambda x: F.filter("known_spans", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    matches = F.transform(found, lambda x: F.struct(x["start"], x["end"], x["value"], touching(x).alias("known")))
+    matches = F.transform(with_touching(found, "known_spans"), lambda x: F.struct(
+        x["match"]["start"].alias("start"), x["match"]["end"].alias("end"), x["match"]["value"].alias("value"), x["spans"].alias("known")))
     return F.flatten(F.transform(matches, lambda x: F.when(F.size(x["known"]) > 0, pieces(x)).otherwise(F.array(piece(x, x["start"], x["end"])))))
 
 

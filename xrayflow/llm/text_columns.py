@@ -46,6 +46,15 @@ def covered(spans: Column) -> Column:
 
 FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
+# Long arrays are worked on in blocks of this many entries, where each entry would else look at all others.
+BLOCK = 256
+
+
+def in_blocks(entries: str | Column) -> Column:
+    """The array cut into arrays of at most :data:`BLOCK` entries."""
+    starts = F.when(F.size(entries) > 0, F.sequence(F.lit(1), F.size(entries), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.slice(entries, i, F.lit(BLOCK)))
+
 
 def with_matches(frame: DataFrame, name: str, text: str, pattern: str, possible: Column) -> DataFrame:
     """``frame`` with an array column ``name`` of the leftmost non-overlapping matches of ``pattern``.
@@ -53,7 +62,7 @@ def with_matches(frame: DataFrame, name: str, text: str, pattern: str, possible:
     Each has its place in code points (end exclusive), its text and the text between it and the
     match before. ``possible`` is a cheap test that holds for every text with a match. Patterns may
     start with ``\\G`` to begin right after the match before."""
-    pieces, values = f"_{name}_pieces", f"_{name}_values"
+    pieces, values, parts, blocks = (f"_{name}_{c}" for c in ("pieces", "values", "parts", "blocks"))
     frame = frame.withColumn(pieces, F.when(possible, F.split(text, pattern, -1)))
     frame = frame.withColumn(values, F.when(F.size(pieces) > 1, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))))
 
@@ -63,9 +72,29 @@ def with_matches(frame: DataFrame, name: str, text: str, pattern: str, possible:
         one = F.struct(start.alias("start"), end.alias("end"), x[values].alias("value"), x[pieces].alias("before"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
 
+    # Places are counted from the start of each block first, and then moved by the length of the blocks before.
     start = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found"))
-    all_ = F.aggregate(F.arrays_zip(pieces, values), start, step, lambda s: F.filter(s["found"], lambda x: x["value"].isNotNull()))
-    return frame.withColumn(name, F.when(F.col(values).isNotNull(), all_).otherwise(F.array().cast(FOUND))).drop(pieces, values)
+    frame = frame.withColumn(parts, F.when(F.col(values).isNotNull(), F.arrays_zip(pieces, values)))
+    frame = frame.withColumn(blocks, F.transform(in_blocks(parts), lambda b: F.aggregate(b, start, step)))
+    offsets = F.aggregate(blocks, F.array(F.lit(0)), lambda s, b: F.concat(s, F.array(F.element_at(s, -1) + b["at"])))
+    moved = F.zip_with(blocks, F.slice(offsets, 1, F.size(blocks)), lambda b, by: F.transform(b["found"], lambda x: F.struct(
+        (x["start"] + by).alias("start"), (x["end"] + by).alias("end"), x["value"].alias("value"), x["before"].alias("before"))))
+    return frame.withColumn(name, F.filter(F.flatten(moved), lambda x: x["value"].isNotNull()).cast(FOUND)).drop(pieces, values, parts, blocks)
+
+
+def with_touching(found: str, spans: str) -> Column:
+    """Each entry ``x`` of ``found`` as ``(match, spans)``, with the ``spans`` that share a place with it.
+
+    ``found`` is sorted and free of overlaps, so a block of it needs only the spans between its ends."""
+    touch = lambda s, start, end: (s["start"] < end) & (start < s["end"])
+
+    def block(b):
+        near = F.filter(spans, lambda s: touch(s, b[0]["start"], F.element_at(b, -1)["end"]))
+        # An array of one binds ``near``, so that it is worked out once per block.
+        return F.flatten(F.transform(F.array(near), lambda near: F.transform(b, lambda x: F.struct(
+            x.alias("match"), F.filter(near, lambda s: touch(s, x["start"], x["end"])).alias("spans")))))
+
+    return F.flatten(F.transform(in_blocks(found), block))
 
 
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
