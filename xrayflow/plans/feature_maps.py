@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from xrayflow.functions.arrow_stage import map_rows
 from xrayflow.operators import features as FT
 from xrayflow.operators import images as I
+from xrayflow.operators.neighbours import similar_vectors
+from xrayflow.plans.common import BONE_ROOT
 from xrayflow.tables import read_table
 
 
@@ -93,3 +95,15 @@ def locate_findings(spark: SparkSession, tables: str) -> DataFrame:
     return regions.join(sizes, "image_path").select(
         "map_id", "image_path", "class_id", "cells", pixels("y0", "height").alias("top"), pixels("x0", "width").alias("left"),
         pixels("y1", "height").alias("bottom"), pixels("x1", "width").alias("right"))
+
+
+def similar_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """The five feature maps of other patients that are most like each map, by the cosine of their pooled vectors.
+
+    Maps whose path names no patient folder, and those with an all-zero vector, neither ask nor answer."""
+    patient = F.regexp_extract("image_path", f"^{BONE_ROOT}[^/]*/[^/]*/([^/]+)/", 1).alias("owner")
+    pooled = FT.global_avg_pool(read_table(spark, tables, "feature_maps"), keep=(F.col("map_id").alias("id"), patient)).where("owner <> ''")
+    length = F.sqrt(F.aggregate("pooled", F.lit(0.0), lambda s, x: s + x * x))
+    unit = F.zip_with("pooled", F.array_repeat("length", F.size("pooled")), lambda x, n: x / n)
+    vectors = pooled.withColumn("length", length).where("length > 0").select("id", "owner", unit.alias("v"))
+    return similar_vectors(vectors).select(F.col("id").alias("map_id"), "rank", "neighbour_id", "similarity")
