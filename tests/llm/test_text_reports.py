@@ -74,6 +74,16 @@ def test_quality_limits_follow_the_source(spark):
     assert [r.doc_id for r in got.where("not kept").collect()] == [1000]
 
 
+def test_small_sources_lean_on_their_language(spark):
+    """Made-up texts: signs in a source of one text are judged by the other texts of its language."""
+    rnd = random.Random(2)
+    text = lambda sign: " ".join(f"word{rnd.randrange(10**6)}{sign}" for _ in range(40))
+    rows = [(i, text("$" if i % 2 else ""), "de" if i % 2 else "en", "a") for i in range(400)]
+    rows += [(1000, text("$"), "en", "new"), (1001, text("$"), "de", "new"), (1002, text(""), "en", None)]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r.doc_id for r in got.where("not kept").collect()] == [1000]
+
+
 def test_personal_data_formats(spark):
     rows = marked_texts()
     got = {r.doc_id: [(s.start, s.kind, s.end) for s in r.base] for r in find_personal_data(documents(spark, rows)).collect()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xrayflow.llm.staging import store
@@ -33,58 +33,60 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     }).drop("_words", "_lines", "_windows", "_placed")
 
 
-# Measures with limits, each with the least spread that a group is taken to have. Without it, one
-# sign in a source of plain prose would be enough to reject a text.
-LEAST_SPREAD = {"symbols_per_word": 0.03, "word_length": 0.5, "repeated_lines_per_word": 0.02}
-# A text is out of line beyond this many interquartile ranges from its group's median.
-SPREADS = 4
-# Groups with fewer texts take the limits of their language, small languages those of all texts.
-LEAST_GROUP = 200
+# Counts that are judged by how many of them a text has per word.
+COUNTS = {"symbols": "n_symbols", "letters": "word_chars", "repeated_lines": "n_dup_lines"}
+# Rates between these quantiles of a group are usual there.
+OUTER = (0.1, 0.9)
+# A text is out of line this many standard deviations of a chance count beyond the usual rates.
+DEVIATIONS = 5
+# A group's own quantiles weigh as much as its language's once it has this many texts.
+PRIOR_TEXTS = 50
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
-    """``lang``, ``source`` and the lowest and highest usual value of each measure.
-
-    Every group has one quantile sketch per measure, filled by each task and then merged. The
-    sketches of a language are merged from those of its sources, so texts are read once."""
-    names = list(LEAST_SPREAD)
-    sketches = store(measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in names]), "quality-sketches")
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in names]]
-    rename = lambda df, prefix: df.select(*[c for c in df.columns if c == "lang"],
-                                          *[F.col(c).alias(prefix + c) for c in ("n", *names)])
-    by_lang = rename(sketches.groupBy("lang").agg(*merged), "lang_").withColumnRenamed("lang", "of_lang")
-    everything = rename(sketches.agg(*merged), "all_")
+    """``lang``, ``source`` and the lowest and highest usual rate of each count.
+
+    Every group has one quantile sketch per rate, filled by each task and then merged. The
+    sketches of a language are merged from those of its sources, so texts are read once. The
+    fewer texts a group has, the more its limits lean on its language, and those on all texts."""
+    names = list(COUNTS)
+    sketches = store(measured.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(m).alias(m) for m in names]), "quality-sketches")
+    merged = [F.kll_merge_agg_double(m).alias(m) for m in names]
+    by_lang = sketches.groupBy(F.col("lang").alias("of_lang")).agg(*merged).withColumnsRenamed({m: f"lang_{m}" for m in names})
+    everything = sketches.agg(*merged).withColumnsRenamed({m: f"all_{m}" for m in names})
     # ``everything`` is one row, ``by_lang`` one row per language.
-    table = (sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(everything)))
-    limits = []
-    for m in names:
-        sketch = (F.when(F.col("n") >= LEAST_GROUP, F.col(m)).when(F.col("lang_n") >= LEAST_GROUP, F.col(f"lang_{m}"))
-                  .otherwise(F.col(f"all_{m}")))
-        low, middle, high = (F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
-                             for q in (0.25, 0.5, 0.75))
-        reach = SPREADS * F.greatest(high - low, F.lit(LEAST_SPREAD[m]))
-        limits += [(middle - reach).alias(f"least_{m}"), (middle + reach).alias(f"most_{m}")]
-    return store(table.select("lang", "source", *limits), "quality-limits")
+    table = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(everything))
+
+    def usual(measure: str, share: float) -> Column:
+        rate = None
+        for level in (f"all_{measure}", f"lang_{measure}", measure):
+            n = F.kll_sketch_get_n_double(level)
+            own = F.when(n > 0, F.kll_sketch_get_quantile_double(level, F.lit(share)))
+            rate = own if rate is None else F.coalesce((n * own + PRIOR_TEXTS * rate) / (n + PRIOR_TEXTS), rate)
+        return rate
+
+    return store(table.select("lang", "source", *[usual(m, share).alias(f"{side}_{m}") for m in names
+                                                  for side, share in zip(("least", "most"), OUTER)]), "quality-limits")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Measures and verdict for every whole text of ``docs (doc_id, text, lang, source)``.
 
     ``base_failed`` marks texts of fewer than ten words and texts where more than a fifth of the
-    words stand in a repeated run of five. The others are ``kept`` unless a measure is far out of
-    line with the texts of the same language and source. A null or empty text fails. Null languages
-    and sources form groups of their own, repeated rows are judged alike, further columns are
-    ignored and an empty table gives an empty result."""
-    rate = lambda n: F.when(F.col("n_words") > 0, F.col(n) / F.col("n_words"))
-    measured = store(measure_texts(docs.select("doc_id", "text", "lang", "source")).drop("text").withColumns({
-        "symbols_per_word": rate("n_symbols"), "word_length": rate("word_chars"),
-        "repeated_lines_per_word": rate("n_dup_lines")}), "quality-measures")
+    words stand in a repeated run of five. The others are ``kept`` unless they have far more or fewer
+    symbols, letters or repeated lines than a text of their length would have by chance at the rates
+    usual for their language and source. A null or empty text fails. Null languages and sources form
+    groups of their own, repeated rows are judged alike, further columns are ignored and an empty
+    table gives an empty result."""
+    rates = {m: F.when(F.col("n_words") > 0, F.col(n) / F.col("n_words")) for m, n in COUNTS.items()}
+    measured = store(measure_texts(docs.select("doc_id", "text", "lang", "source")).drop("text").withColumns(rates), "quality-measures")
     limits = adaptive_limits(measured).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     usual = F.lit(True)
-    for m in LEAST_SPREAD:
-        usual &= F.coalesce(F.col(m).between(F.col(f"least_{m}"), F.col(f"most_{m}")), F.lit(True))
+    for m, n in COUNTS.items():
+        least, most = (F.col(f"{side}_{m}") * F.col("n_words") for side in ("least", "most"))
+        # A count that is expected to be ``c`` varies by about the root of ``c``.
+        usual &= F.coalesce(F.col(n).between(least - DEVIATIONS * F.sqrt(least + 1), most + DEVIATIONS * F.sqrt(most + 1)), F.lit(True))
     same_group = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     return measured.join(limits, same_group, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
