@@ -6,7 +6,8 @@ import corpus_pipeline
 import pytest
 
 from xrayflow.llm.main_text import extract_main_text
-from xrayflow.llm.toxicity import _choose_terms, fit_toxicity, score_toxicity
+from xrayflow.llm.toxicity import (MISSPELLED_FROM, LexiconAutomaton, ToxicityModel, _choose_terms, fit_toxicity,
+                                   score_toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score int"
 
@@ -53,6 +54,55 @@ def test_more_labels_help_rare_terms():
     assert _choose_terms([["grumblewort"]] * 2990 + [["snorfle"]] * 10, 0.1) == ["grumblewort", "snorfle"]
 
 
+def edits(a, b):
+    """Plain edit distance."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_automaton_equals_edit_distance():
+    rnd = random.Random(4)
+    word = lambda: "".join(rnd.choice("abc") for _ in range(rnd.randrange(1, 9)))
+    terms = sorted({word() for _ in range(12)})
+    automaton = LexiconAutomaton(terms)
+    for w in (word() for _ in range(3000)):
+        near = [t for t in terms if edits(w, t) <= (len(t) >= MISSPELLED_FROM)]
+        assert automaton.match(w) == (0 if not near else 1 if w in terms else 2), w
+
+
+def test_quoted_terms_count_less(spark):
+    """Made-up sentences with an invented insult."""
+    direct = ["you grumblewort", 'the 5" pipe, you grumblewort, and a 3" one', "it's the dogs' fault, you grumblewort, isn't it",
+              '"fine", you grumblewort, "fine"', 'an open " mark\n\nyou grumblewort "']
+    quoted = ['he wrote "you grumblewort" once', "he wrote 'you aren't a grumblewort' once", "“you\ngrumblewort”, it said",
+              "«grumblewort» is a word", "„grumblewort“ is a word", '"you are\na grumblewort," it said']
+    docs = spark.createDataFrame(list(enumerate(direct + quoted)), "doc_id long, text string")
+    hits = {r.doc_id: r.hits for r in score_toxicity(docs, ToxicityModel(["grumblewort"], (-3.0, 4.0, 4.0))).collect()}
+    assert [hits[i] for i in range(len(hits))] == [1.0] * len(direct) + [0.25] * len(quoted)
+
+
+def test_beginnings_that_several_words_share(spark):
+    """An invented language joins its insult with other words; one such word alone is harmless."""
+    rnd = random.Random(8)
+    joined = lambda n: " ".join("snorf" + prose(rnd, 1) for _ in range(n))
+    rows = [(i, f"{prose(rnd)} {joined(4 if i % 4 == 0 else i % 2)}") for i in range(240)]
+    docs = spark.createDataFrame([*rows, (1000, prose(rnd) + " " + joined(3)), (1001, prose(rnd) + " " + joined(1))], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(240)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+    assert min(scores[0], scores[4], scores[1000]) > 0.3 > max(scores[1], scores[2], scores[1001])
+
+
+def test_toxicity_of_an_empty_table_and_a_very_long_text(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
+    long = spark.createDataFrame([(1, "fine words " * 300_000 + "you grumblewort")], "doc_id long, text string")
+    assert score_toxicity(long, ToxicityModel(["grumblewort"], (-3.0, 4.0, 4.0))).head().hits == 1.0
+
+
 def test_stages_decide_as_told(spark, tables):
     docs, left = spark.read.parquet(f"{tables}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES:

@@ -1,7 +1,8 @@
 """Toxicity scores from a learned lexicon that also finds misspelled terms.
 
-Terms are words, or beginnings shared by many words, that stand out in texts labelled toxic. The
-terms form a trie. Its intersection with a Levenshtein automaton of one edit is built state by
+Terms are words, or beginnings shared by many words, that stand out in texts labelled toxic. Some
+beginnings stand out only where several words of one text share them: languages that join words
+spell one insult in many ways. The terms form a trie. Its intersection with a Levenshtein automaton of one edit is built state by
 state as words are read, so most words leave it after two or three letters. Hits are
 weighed by their surroundings: a term inside a quotation counts a quarter of one used
 directly. A logistic curve over the weighed hits gives the score.
@@ -11,6 +12,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,11 +27,17 @@ from xrayflow.llm.word_hashes import text_slices
 from xrayflow.session import ship_package
 
 WORD = re.compile(r"\w(?:[\w@$*!]*\w)?")
-QUOTE_MARKS = re.compile("[\"“”„«»]")
+# Quotations begin before a word and end after one, so inch marks and apostrophes begin none. They may
+# run over lines, but not over an empty line.
+QUOTATION = re.compile(r"""(?<!\w)"(?=\S)(?:[^"\n]|\n(?!\s*\n))*+"(?!\w)
+                         | (?<!\w)'(?=\S)(?:[^'\n]|(?<=\w)'(?=\w)|\n(?!\s*\n))*+'(?!\w)
+                         | “[^“”]*+” | „[^„“”]*+[“”] | «[^«»]*+» | »[^«»]*+« | ‘(?:[^‘’]|(?<=\w)’(?=\w))*+’""", re.VERBOSE)
 QUOTED_WEIGHT = 0.25
 # Shorter terms must be spelled exactly: one edit would make too many other words of them.
 MISSPELLED_FROM = 5
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 4, 8
+# So many different words of a text must share a beginning that ends in ``+``.
+FAMILY = 3
 REMEMBERED = 500_000
 # A word that has nothing to do with toxicity stands in toxic texts alone no more often than this.
 CHANCE = 1e-6
@@ -38,13 +47,16 @@ class LexiconAutomaton:
     """Reads words through the terms' trie with at most one edit; states are made on demand.
 
     A term that ends in ``*`` accepts every word with that beginning, and one that ends in ``=``
-    only itself; both must be spelled exactly."""
+    only itself; both must be spelled exactly. Beginnings that end in ``+`` are left to :meth:`family`."""
 
     def __init__(self, terms: list[str]):
+        self.families = {t[:-1] for t in terms if t.endswith("+")}
         self.children: list[dict[str, int]] = [{}]
         self.whole: dict[int, int] = {}
         self.begins: set[int] = set()
         for term in terms:
+            if term.endswith("+"):
+                continue
             node = 0
             for letter in term.rstrip("*="):
                 if letter not in self.children[node]:
@@ -88,6 +100,10 @@ class LexiconAutomaton:
         ends = {edits for node, edits in state if node in self.whole and (not edits or self.whole[node] >= MISSPELLED_FROM)}
         return 0 if not ends else 1 if 0 in ends else 2
 
+    def family(self, word: str) -> str | None:
+        """The shortest beginning of ``word`` that counts where several words share it."""
+        return next((word[:n] for n in range(SHORTEST_BEGINNING, LONGEST_BEGINNING + 1) if word[:n] in self.families), None)
+
 
 @dataclass
 class ToxicityModel:
@@ -106,6 +122,7 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]) -> DataF
         automaton = LexiconAutomaton(model.terms)
         known: set[str] = set()
         found: dict[str, int] = {}
+        families: dict[str, str] = {}
         for batch in batches:
             exact, near, misspelled = np.zeros(len(batch)), np.zeros(len(batch)), [[] for _ in range(len(batch))]
             for row, part in text_slices(batch):
@@ -116,15 +133,23 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]) -> DataF
                         kind = automaton.match(word)
                         if kind:
                             found[word] = kind
+                        if family := automaton.family(word):
+                            families[word] = family
                     known |= words
-                    if not found.keys().isdisjoint(words):
-                        marks = [m.start() for m in QUOTE_MARKS.finditer(text)]
+                    hits = {word: found[word] for word in found.keys() & words}
+                    related = families.keys() & words
+                    if len(related) >= FAMILY:
+                        sizes = Counter(families[word] for word in related)
+                        hits = {word: 1 for word in related if sizes[families[word]] >= FAMILY} | hits
+                    if hits:
+                        quotations = [m.span() for m in QUOTATION.finditer(text)]
+                        starts = [start for start, _ in quotations]
                         for hit in WORD.finditer(text):
-                            kind = found.get(hit[0])
+                            kind = hits.get(hit[0])
                             if kind:
-                                line = text.rfind("\n", 0, hit.start())
-                                opened = np.searchsorted(marks, hit.start()) - np.searchsorted(marks, line)
-                                weight = QUOTED_WEIGHT if opened % 2 else 1.0
+                                before = bisect(starts, hit.start())
+                                quoted = before and hit.start() < quotations[before - 1][1]
+                                weight = QUOTED_WEIGHT if quoted else 1.0
                                 if kind == 1:
                                     exact[i] += weight
                                 else:
@@ -143,6 +168,13 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]) -> DataF
     return docs.select(*keep, hits(F.col("text")).alias(name)).select(*keep, f"{name}.*")
 
 
+def _candidates(text: str) -> list[str]:
+    """The different words of a text and their beginnings, each as a term that would match the text."""
+    words = set(re.findall(r"\w{3,40}", text.lower()))
+    starts = Counter(w[:n] for w in words for n in range(SHORTEST_BEGINNING, min(len(w), LONGEST_BEGINNING) + 1))
+    return [*words, *(s + "*" for s in starts), *(s + "+" for s, n in starts.items() if n >= FAMILY)]
+
+
 def _choose_terms(texts: list[list[str]], rate: float) -> list[str]:
     """Terms that explain toxic texts, the one that explains most first.
 
@@ -152,25 +184,28 @@ def _choose_terms(texts: list[list[str]], rate: float) -> list[str]:
     words under a chosen beginning come with it: unlike the beginning, they may be misspelled.
 
     A term needs no more texts than rule out chance, where a share ``rate`` of all texts is toxic:
-    the more labels there are, the rarer the terms that are learned."""
+    the more labels there are, the rarer the terms that are learned. Few labels would not give any term
+    that way, so a smaller share of the texts is enough then, but not for beginnings that end in ``+``."""
     holders: dict[str, set[int]] = {}
     for i, terms in enumerate(texts):
         for term in terms:
             holders.setdefault(term, set()).add(i)
-    words = [t for t in holders if not t.endswith("*")]
+    words = [t for t in holders if t[-1] not in "*+"]
     explained = np.zeros(len(texts))
-    chosen, least = [], max(3.0, min(len(texts) / 150, math.log(CHANCE) / math.log(rate)))
+    sure = math.log(CHANCE) / math.log(rate)
+    chosen, least = [], max(3.0, min(len(texts) / 150, sure))
+    holders = {t: at for t, at in holders.items() if not t.endswith("+") or len(at) >= sure}
     while holders:
         gains = {t: float((1 / (1 + explained[list(at)])).sum()) for t, at in holders.items()}
         holders = {t: at for t, at in holders.items() if gains[t] >= least}
         if not holders:
             break
-        best = max(holders, key=lambda t: (round(gains[t], 6), not t.endswith("*"), len(t), t))
+        best = max(holders, key=lambda t: (round(gains[t], 6), t[-1] not in "*+", len(t), t))
         chosen.append(best)
         explained[list(holders.pop(best))] += 1
-        stem = best.rstrip("*")
+        stem = best.rstrip("*+")
         holders = {t: at for t, at in holders.items()
-                   if not (best.endswith("*") and t.startswith(stem))}
+                   if not (best.endswith("*") and t.startswith(stem) or best.endswith("+") and t.endswith("+") and stem.startswith(t[:-1]))}
     stems = tuple(t[:-1] for t in chosen if t.endswith("*"))
     return sorted({*chosen, *(w for w in words if w.startswith(stems))})
 
@@ -207,23 +242,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     if not toxic or not clean:
         rate = (toxic + 0.1) / (toxic + clean + 1)
         return ToxicityModel(weights=(math.log(rate / (1 - rate)), 0.0, 0.0))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]{3,40}"), F.lit(0)))
-    cuts = lambda w: F.transform(F.sequence(F.lit(SHORTEST_BEGINNING), F.least(F.length(w), F.lit(LONGEST_BEGINNING))),
-                                 lambda n: F.concat(F.substring(w, F.lit(1), n), F.lit("*")))
-    starts = F.flatten(F.transform(F.filter(F.col("words"), lambda w: F.length(w) >= SHORTEST_BEGINNING), cuts))
-    terms = (sample.select("toxic", words.alias("words"))
-             .select("toxic", F.explode(F.array_distinct(F.concat("words", starts))).alias("term"))
+    ship_package(docs.sparkSession)
+    spelled = sample.select("toxic", F.udf(_candidates, "array<string>", useArrow=True)("text").alias("terms"))
+    terms = (spelled.select("toxic", F.explode("terms").alias("term"))
              .groupBy("term").agg(F.sum("toxic").cast("long").alias("hits"), F.count("*").alias("all"))
              .where(f"hits >= 3 and (hits + 0.5) / {toxic + 1} > 20 * (all - hits + 0.5) / {clean + 1}"))
     good = terms.select("term").orderBy(F.desc("hits"), "term").limit(max_rows)
-    held = (sample.where("toxic = 1").select(F.monotonically_increasing_id().alias("row"), words.alias("words"))
-            .select("row", F.explode(F.array_distinct(F.concat("words", starts))).alias("term"))
+    held = (spelled.where("toxic = 1").select(F.monotonically_increasing_id().alias("row"), "terms")
+            .select("row", F.explode("terms").alias("term"))
             .join(F.broadcast(good), "term").groupBy("row").agg(F.collect_list("term").alias("terms")))
     chosen = _choose_terms([r.terms for r in held.collect()], toxic / (toxic + clean))
     # Terms that clean texts hold in a misspelled form are neighbours of usual words: no edits for them.
     usual = (_hits(sample.where("toxic = 0"), ToxicityModel(chosen), ("toxic",))
              .select(F.explode("misspelled").alias("word")).distinct().limit(max_rows).collect())
-    crowded = {t for t in chosen if not t.endswith("*")
+    crowded = {t for t in chosen if t[-1] not in "*+"
                and (alone := LexiconAutomaton([t])) and any(alone.match(r.word) == 2 for r in usual)}
     model = ToxicityModel([t + "=" if t in crowded else t for t in chosen])
     hits = _hits(sample, model, ("toxic",))
