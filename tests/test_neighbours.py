@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from oracle import tables_dir
 
+from xrayflow.functions.arrow_stage import map_partitions
 from xrayflow.operators.neighbours import similar_vectors
 from xrayflow.plans import feature_maps as M
 
@@ -30,6 +31,31 @@ def test_neighbours_are_exact(spark):
     assert sum(got[key][0] == want[key][0] for key in got) >= 0.99 * len(got)
 
 
+def test_small_cells_and_blocks_lose_no_neighbour(spark, monkeypatch):
+    """Made-up vectors in many cells, one of them crowded, so that cells are ruled out and cut into several blocks."""
+    monkeypatch.setattr("xrayflow.operators.neighbours.BLOCK", 20)
+    rnd = np.random.default_rng(6)
+    vectors = [*rnd.normal(size=(400, 3)), *([5, 0, 0] + 0.1 * rnd.normal(size=(200, 3)))]
+    rows = [(i, f"p{i % 70}" if i < 500 else "busy", (v / np.linalg.norm(v)).tolist()) for i, v in enumerate(vectors)]
+    found = similar_vectors(spark.createDataFrame(rows, "id long, owner string, v array<double>"), cell=25)
+    got, want = {(r.id, r.rank): (r.neighbour_id, r.similarity) for r in found.collect()}, nearest(rows)
+    assert got.keys() == want.keys()
+    assert [g[1] for g in got.values()] == pytest.approx([want[key][1] for key in got], abs=1e-9)
+    assert sum(got[key][0] == want[key][0] for key in got) >= 0.99 * len(got)
+
+
+def test_python_gets_wide_rows_in_small_batches(spark):
+    """Rows of a megabyte each: a worker's memory must not grow with the rows that fit Spark's own batches."""
+    def size(rows):
+        for _ in rows:
+            yield {"size": rows.gi_frame.f_locals["batch"].nbytes}
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    wide = spark.range(0, 20, 1, 1).selectExpr("cast(repeat('x', 1000000) as binary) as content", "id")
+    sizes = [r["size"] for r in map_partitions(wide, size, "size long").collect()]
+    assert len(sizes) == 20 and max(sizes) < 8_000_000
+
+
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
 def test_similar_cases(spark, scale):
     paths = {r.map_id: r.image_path for r in spark.read.parquet(f"{tables_dir(scale)}/feature_maps.parquet").select("map_id", "image_path").collect()}

@@ -15,8 +15,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from xrayflow.session import ship_package
+
 OUTPUT_BATCH_ROWS = 256
 
+# Rows go to Python workers in batches of about this size: several copies of a batch exist at once, in
+# the JVM and in every worker, and Spark's own limit of 64 MB would fill an executor with them.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Lower the session's limit on the bytes of an Arrow batch to :data:`BATCH_BYTES`."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def arrow_stage(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` for a function that yields columns by name; they are cast to ``schema``."""
+    ship_package(df.sparkSession)
+    bound_batches(df)
+    out = _parse_datatype_string(schema)
+    arrow = to_arrow_schema(out)
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in run(source):
+            arrays = [columns[f.name] if isinstance(columns[f.name], pa.Array) else pa.array(columns[f.name], f.type)
+                      for f in arrow]
+            yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, arrow)], schema=arrow)
+
+    return df.mapInArrow(batches, out)
+
 
 def _column(values: list, field: pa.Field) -> pa.Array:
     kind = field.type
@@ -45,8 +72,8 @@ def map_partitions(df: DataFrame, fn: Callable[[Iterator[dict]], Iterable[dict]]
     as dicts keyed by the names of ``schema``; list-typed outputs may be NumPy arrays. It
     may keep state across the rows of its partition, for example a partial aggregate.
     """
-    from xrayflow.session import ship_package
     ship_package(df.sparkSession)
+    bound_batches(df)
     out_schema = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
     arrow_schema = to_arrow_schema(out_schema)
     names = out_schema.fieldNames()

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xrayflow.llm.staging import bound_batches
+from xrayflow.functions.arrow_stage import bound_batches
 from xrayflow.session import ship_package
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xrayflow.llm.staging import arrow_stage
+from xrayflow.functions.arrow_stage import arrow_stage
 from xrayflow.llm.word_hashes import text_slices
 
 MARKUP = re.compile(

@@ -27,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from xrayflow.functions.arrow_stage import arrow_stage
 from xrayflow.llm.components import connected_components
-from xrayflow.llm.staging import arrow_stage, free_name, store
+from xrayflow.llm.staging import free_name, store
 from xrayflow.llm.word_hashes import Words, fits, mix, sequence_hashes, words_of
 
 # Seven minima a band: a pair at similarity 0.8 shares none of 48 bands once in 80,000 times.

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xrayflow.llm.staging import arrow_stage, store
+from xrayflow.functions.arrow_stage import arrow_stage
+from xrayflow.llm.staging import store
 from xrayflow.llm.word_hashes import fits, sequence_hashes, words_of
 
 # Words whose hashes are dealt out together.

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from xrayflow.llm.staging import arrow_stage
+from xrayflow.functions.arrow_stage import arrow_stage
 from xrayflow.llm.word_hashes import text_slices
 
 # The byte-level pre-tokenizer: contractions, words, numbers, other signs, white space.

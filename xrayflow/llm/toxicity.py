@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xrayflow.llm.staging import bound_batches, free_name, store
+from xrayflow.functions.arrow_stage import bound_batches
+from xrayflow.llm.staging import free_name, store
 from xrayflow.llm.word_hashes import text_slices
 from xrayflow.session import ship_package
 

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xrayflow.llm.staging import arrow_stage, free_name, store
+from xrayflow.functions.arrow_stage import arrow_stage
+from xrayflow.llm.staging import free_name, store
 
 # An entry c becomes floor(SCALE * c) + OFFSET.
 SCALE, OFFSET = 64, 1_000_000

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from xrayflow.llm.staging import arrow_stage
+from xrayflow.functions.arrow_stage import arrow_stage
 from xrayflow.llm.token_counts import byte_characters, read_definition, special_pattern
 from xrayflow.llm.word_hashes import text_slices
 
