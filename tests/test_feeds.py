@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from xrayflow.plans import feeds, image_jobs
+from xrayflow.plans.common import shard_counts
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +40,10 @@ def test_multilabel_feed_covers_each_epoch(spark, sf001, tmp_path, preprocessed)
     again = feeds.multilabel_training_feed(spark, sf001, output=str(tmp_path / "again")).select("filename", "pos", "flipped").collect()
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert sorted((r.filename, r.pos, r.flipped) for r in rows) == sorted(map(tuple, again))
+
+
+def test_many_small_images_get_several_shards(spark):
+    """45,000 made-up images of ten bytes: one shard would leave all of them to one task."""
+    images = spark.range(45_000).selectExpr("if(id < 44000, 'train', 'eval') as split", "10L as length")
+    assert shard_counts(images, ["train", "eval", "other"], "auto") == {"train": 3, "eval": 1, "other": 1}
+    assert shard_counts(images, ["train", "eval"], 1) == {"train": 1, "eval": 1}

@@ -12,7 +12,7 @@ from xrayflow.functions.png import to_rgb, try_decode_png
 from xrayflow.operators import images as I
 from xrayflow.operators import ordering as O
 from xrayflow.plans.chest_dataset import RECORD_SUFFIX, build_manifest_dataset
-from xrayflow.plans.common import output_folder, stage
+from xrayflow.plans.common import TARGET_SHARD_RECORDS, output_folder, stage
 from xrayflow.plans.image_jobs import folder_labels
 from xrayflow.plans.scoring import INPUT_SIZE, training_feed
 from xrayflow.sources.record_source import read_records, write_records
@@ -20,7 +20,7 @@ from xrayflow.tables import read_table
 
 BATCH_SIZE = 16
 # Records per file of the ordered evaluation set.
-FILE_RECORDS = 100_000
+FILE_RECORDS = TARGET_SHARD_RECORDS
 
 
 def write_in_order(rows: DataFrame, folder: str, name: str, file_records: int = FILE_RECORDS) -> None:

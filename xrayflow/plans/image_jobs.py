@@ -206,7 +206,7 @@ def build_folder_dataset(spark: SparkSession, tables: str, output: str | None =
     """Binary-labelled train and eval records with eight statistics per image.
 
     Writes ``records`` (encoded bytes and label id; ``shards`` files per split, or about
-    one per 256 MB of images with ``"auto"``; one shard keeps the unsharded name),
+    one per 256 MB or 20,000 images with ``"auto"``; one shard keeps the unsharded name),
     ``stats/{name}_{split}_stats[_{shard}-of-{n}].tfrecord`` (one statistics record per
     image, sharded like the images), ``rejects``
     (path and reason) and ``rows``; returns the rows.

@@ -19,8 +19,8 @@ from xrayflow.operators import images as I
 from xrayflow.operators import labels as L
 from xrayflow.operators import ordering as O
 from xrayflow.plans.bone_tree import composite_labels
-from xrayflow.plans.common import output_folder
-from xrayflow.session import ship_package
+from xrayflow.plans.common import output_folder, stage
+from xrayflow.session import new_work_dir, ship_package
 from xrayflow.sources.record_source import read_records
 from xrayflow.tables import read_table
 
@@ -133,16 +133,18 @@ FEED_SEED = 3
 
 
 def training_feed(records: DataFrame, epochs: int, batch_size: int, training: bool, size: int = INPUT_SIZE,
-                  seed=FEED_SEED, label: str = "class_id", label_type: str = "long") -> DataFrame:
+                  seed=FEED_SEED, label: str = "class_id", label_type: str = "long", keys: DataFrame | None = None) -> DataFrame:
     """Records ``(key, encoded)`` with a ``label`` column of ``label_type``, shuffled per epoch, repeated, preprocessed and batched.
 
-    The per-epoch orders are computed on keys alone; the encoded bytes are joined to them
-    once at the end, so they cross the network once whatever the number of epochs, and
-    decoded pixels never do. Positions run across epochs (``epoch * n + pos``), so, as with
+    The per-epoch orders are computed on keys alone: on ``keys (key)`` if given, which must be those of
+    ``records``, else on a stored copy. The encoded bytes are joined to them once at the end, so they cross
+    the network and are decoded once whatever the number of epochs, and decoded pixels never cross it. Positions run across epochs (``epoch * n + pos``), so, as with
     a repeat-then-batch pipeline, a batch may span two epochs; the last batch may be short.
     Training adds a seeded left-right flip, told by ``flipped``.
     """
-    ordered = O.repeat_epochs(records.select("key"), "key", seed, epochs)
+    if keys is None:
+        keys = stage(records.select("key"), f"{new_work_dir(records.sparkSession, 'feed')}/keys")
+    ordered = O.repeat_epochs(keys, "key", seed, epochs)
     ordered = ordered.withColumn("step", F.col("epoch") * F.col("group_size") + F.col("pos"))
     ordered = ordered.withColumn("batch_id", O.batch_of(F.col("step"), batch_size))
     flip = O.coin(seed, F.concat_ws(":", "key", F.col("epoch").cast("string")), "flip") if training else F.lit(False)
@@ -153,15 +155,14 @@ def training_feed(records: DataFrame, epochs: int, batch_size: int, training: bo
         if px is None:
             return
         small = imaging.resize_bilinear(imaging.scale_to_unit(to_rgb(px)), size, size)
-        if row["flip"]:
-            small = imaging.flip_left_right(small)
-        yield {"key": row["key"], "epoch": row["epoch"], "step": row["step"], "batch_id": row["batch_id"],
-               label: row[label], "flipped": row["flip"],
-               "data": imaging.normalize_channels(small).reshape(-1).astype(np.float32)}
-
-    with_bytes = ordered.select("key", "epoch", "step", "batch_id", "flip").join(
-        records.select("key", label, F.col("encoded").alias("content")), "key")
-    return map_rows(with_bytes.select("key", "epoch", "step", "batch_id", label, "flip", "content"), kernel,
+        for place in row["places"]:
+            pixels = imaging.flip_left_right(small) if place["flipped"] else small
+            yield {"key": row["key"], label: row[label], **place, "data": imaging.normalize_channels(pixels).reshape(-1).astype(np.float32)}
+
+    # One row per record, so that each is decoded once for all epochs.
+    places = ordered.groupBy("key").agg(F.collect_list(F.struct("epoch", "step", "batch_id", F.col("flip").alias("flipped"))).alias("places"))
+    with_bytes = places.join(records.select("key", label, F.col("encoded").alias("content")), "key")
+    return map_rows(with_bytes.select("key", "places", label, "content"), kernel,
                     f"key string, epoch int, step long, batch_id long, {label} {label_type}, flipped boolean, data array<float>")
 
 
@@ -171,8 +172,9 @@ def training_feed_job(spark: SparkSession, tables: str, epochs: int = 2, batch_s
     from xrayflow.plans.image_jobs import build_folder_dataset
     out = output_folder(spark, output, "training_feed")
     build_folder_dataset(spark, tables, output=out)
-    records = read_records(spark, f"{out}/records/bone_train*.tfrecord",
-                           "`image/encoded` binary, `image/class/id` long, _file string, _index long")
-    keyed = records.select(F.concat_ws(":", "_file", F.col("_index").cast("string")).alias("key"),
-                           F.col("`image/encoded`").alias("encoded"), F.col("`image/class/id`").alias("class_id"))
-    return training_feed(keyed, epochs, batch_size, training=True).drop("flipped")
+    pattern, key = f"{out}/records/bone_train*.tfrecord", F.concat_ws(":", "_file", F.col("_index").cast("string")).alias("key")
+    records = read_records(spark, pattern, "`image/encoded` binary, `image/class/id` long, _file string, _index long")
+    keyed = records.select(key, F.col("`image/encoded`").alias("encoded"), F.col("`image/class/id`").alias("class_id"))
+    # Without other columns, records are counted and not decoded.
+    keys = read_records(spark, pattern, "_file string, _index long").select(key)
+    return training_feed(keyed, epochs, batch_size, training=True, keys=keys).drop("flipped")
