@@ -1,12 +1,14 @@
 """Toxicity, main text and the pipeline stages on small texts made up for the test."""
 
 import random
+import tracemalloc
 
 import corpus_pipeline
+import pyarrow as pa
 import pytest
 
 from xrayflow.llm.main_text import extract_main_text
-from xrayflow.llm.toxicity import (MISSPELLED_FROM, LexiconAutomaton, ToxicityModel, _choose_terms, fit_toxicity,
+from xrayflow.llm.toxicity import (MISSPELLED_FROM, LexiconAutomaton, ToxicityModel, _candidates, _choose_terms, _spelled, fit_toxicity,
                                    score_toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score int"
@@ -96,6 +98,17 @@ def test_beginnings_that_several_words_share(spark):
     assert min(scores[0], scores[4], scores[1000]) > 0.3 > max(scores[1], scores[2], scores[1001])
 
 
+def test_terms_of_many_texts_are_not_held_as_strings_at_once():
+    """Made-up texts of 3 MB in one batch: their terms would take some 80 MB as Python strings."""
+    texts = pa.array([" ".join(f"w{i * 1000 + j:07d}" for j in range(1000)) for i in range(350)])
+    tracemalloc.start()
+    found = list(_spelled(iter([texts, texts[:0]])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(f) for f in found] == [350, 0] and sorted(found[0][7].as_py()) == sorted(_candidates(texts[7].as_py()))
+    assert peak < 30_000_000
+
+
 def test_toxicity_of_an_empty_table_and_a_very_long_text(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0

@@ -39,7 +39,8 @@ MISSPELLED_FROM = 5
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 4, 8
 # So many different words of a text must share a beginning that ends in ``+``.
 FAMILY = 3
-REMEMBERED = 500_000
+# Words after which a task forgets those not met since it last did so: texts hold new words without end.
+REMEMBERED = 250_000
 # A word that has nothing to do with toxicity stands in toxic texts alone no more often than this.
 CHANCE = 1e-6
 
@@ -122,6 +123,7 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]) -> DataF
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = LexiconAutomaton(model.terms)
         known: set[str] = set()
+        older: set[str] = set()
         found: dict[str, int] = {}
         families: dict[str, str] = {}
         for batch in batches:
@@ -130,13 +132,14 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]) -> DataF
                 for i, text in enumerate(part.to_pylist(), start=row):
                     text = text.lower()
                     words = set(WORD.findall(text))
-                    for word in words - known:
+                    fresh = words - known
+                    for word in fresh - older:
                         kind = automaton.match(word)
                         if kind:
                             found[word] = kind
                         if family := automaton.family(word):
                             families[word] = family
-                    known |= words
+                    known |= fresh
                     hits = {word: found[word] for word in found.keys() & words}
                     related = families.keys() & words
                     if len(related) >= FAMILY:
@@ -157,7 +160,9 @@ def _hits(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]) -> DataF
                                     near[i] += weight
                                     misspelled[i].append(hit[0])
                 if len(known) > REMEMBERED:
-                    known.clear()
+                    older, known = known, set()
+                    found = {word: found[word] for word in found.keys() & older}
+                    families = {word: families[word] for word in families.keys() & older}
             yield pa.StructArray.from_arrays([pa.array(exact), pa.array(near), pa.array(misspelled, pa.list_(pa.string()))],
                                              ["exact", "near", "misspelled"])
 
@@ -176,6 +181,13 @@ def _candidates(text: str) -> list[str]:
     return [*words, *(s + "*" for s in starts), *(s + "+" for s, n in starts.items() if n >= FAMILY)]
 
 
+def _spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The candidates of each text. Only those of one slice of texts exist as Python strings at a time."""
+    kind = pa.list_(pa.string())
+    for batch in batches:
+        yield pa.concat_arrays([pa.array([], kind), *(pa.array([_candidates(t) for t in part.to_pylist()], kind) for _, part in text_slices(batch))])
+
+
 def _choose_terms(texts: list[list[str]], rate: float) -> list[str]:
     """Terms that explain toxic texts, the one that explains most first.
 
@@ -244,7 +256,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
         rate = (toxic + 0.1) / (toxic + clean + 1)
         return ToxicityModel(weights=(math.log(rate / (1 - rate)), 0.0, 0.0))
     ship_package(docs.sparkSession)
-    spelled = sample.select("toxic", F.udf(_candidates, "array<string>", useArrow=True)("text").alias("terms"))
+    bound_batches(docs)
+    spelled = sample.select("toxic", F.arrow_udf(_spelled, "array<string>")("text").alias("terms"))
     terms = (spelled.select("toxic", F.explode("terms").alias("term"))
              .groupBy("term").agg(F.sum("toxic").cast("long").alias("hits"), F.count("*").alias("all"))
              .where(f"hits >= 3 and (hits + 0.5) / {toxic + 1} > 20 * (all - hits + 0.5) / {clean + 1}"))
