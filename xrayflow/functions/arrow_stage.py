@@ -21,7 +21,7 @@ OUTPUT_BATCH_ROWS = 256
 
 # Rows go to Python workers in batches of about this size: several copies of a batch exist at once, in
 # the JVM and in every worker, and Spark's own limit of 64 MB would fill an executor with them.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def bound_batches(df: DataFrame) -> None:
@@ -41,6 +41,8 @@ def arrow_stage(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
             arrays = [columns[f.name] if isinstance(columns[f.name], pa.Array) else pa.array(columns[f.name], f.type)
                       for f in arrow]
             yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, arrow)], schema=arrow)
+        # Spark keeps idle workers for later tasks: they must not keep this one's memory.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(batches, out)
 
