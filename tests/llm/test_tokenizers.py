@@ -65,6 +65,33 @@ def test_memory_grows_with_the_length_of_a_word():
     assert peak < 200e6
 
 
+def invented_words(seed, count):
+    rnd = random.Random(seed)
+    return " ".join("".join(rnd.choices("abdegiklmnorstu", k=rnd.randrange(4, 10))) for _ in range(count))
+
+
+def word_encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return WordEncoder(file.read())
+
+
+def test_words_are_merged_together():
+    """Invented words: each takes less than one Python call, however many merges it needs."""
+    encoder, text, calls = word_encoder(), invented_words(1, 50_000), 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        ids = next(encoder.encode([text]))
+    finally:
+        sys.setprofile(None)
+    assert ids == library("word_bpe_49k.json").encode(text, add_special_tokens=False).ids
+    assert calls < 50_000
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     assert count_tokens(empty).count() == 0

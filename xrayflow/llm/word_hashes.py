@@ -63,8 +63,8 @@ class Words:
         return np.diff(self.first)
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of about :data:`SLICE_BYTES` and at most :data:`SLICE_TEXTS` texts, with
+def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of about ``size`` bytes and at most :data:`SLICE_TEXTS` texts, with
     the row each one starts at."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -75,7 +75,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Arr
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, min(start + SLICE_TEXTS, int(np.searchsorted(ends, before + SLICE_BYTES, side="right"))))
+        stop = max(start + 1, min(start + SLICE_TEXTS, int(np.searchsorted(ends, before + size, side="right"))))
         yield start, texts.slice(start, stop - start)
         start = stop
 
