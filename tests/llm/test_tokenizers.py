@@ -92,6 +92,19 @@ def test_words_are_merged_together():
     assert calls < 50_000
 
 
+def test_words_of_earlier_texts_take_no_memory():
+    """Invented words: as strings in a dictionary, those of all texts would take over 20 MB."""
+    encoder = word_encoder()
+    tracemalloc.start()
+    try:
+        for seed in range(10):
+            next(encoder.encode([invented_words(seed, 20_000)]))
+        left = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert left < 2e6
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     assert count_tokens(empty).count() == 0
